@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import quality
 from marketlens.plans import inputs
+from marketlens.plans.duckdb_sql import TYPED_BARS_CTE, trade_date_sql
 from marketlens.sources.bars import bars_in_range as in_range
 
 
@@ -28,3 +29,27 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_rejects(inputs.raw_bars(spark, data_dir))
+
+
+# DuckDB restatements, used to check the jobs.
+LOAD_BARS_SQL = f"""WITH {TYPED_BARS_CTE} SELECT * FROM bars"""
+
+BARS_IN_RANGE_SQL = f"""WITH {TYPED_BARS_CTE}
+SELECT * FROM bars WHERE Date BETWEEN DATE '2024-01-02' AND DATE '2024-01-31'"""
+
+DUPLICATE_BAR_REPORT_SQL = f"""WITH dated AS (SELECT *, {trade_date_sql('Date')} AS day FROM daily_bars),
+kept AS (SELECT * FROM dated WHERE Ticker IS NOT NULL AND day IS NOT NULL)
+SELECT Ticker, day AS Date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT (Date, Ticker, Company_Name, Sector, Industry, Open, High, Low, Close, Adj_Close, Volume)) AS BIGINT) AS variants,
+       min(Close) FILTER (WHERE NOT isnan(Close)) AS close_min,
+       max(Close) FILTER (WHERE NOT isnan(Close)) AS close_max
+FROM kept GROUP BY Ticker, day HAVING count(*) > 1"""
+
+COMPANY_NAME_VARIANTS_SQL = """WITH counts AS (
+  SELECT Ticker, Company_Name, count(*) AS n FROM daily_bars WHERE Ticker IS NOT NULL GROUP BY ALL)
+SELECT Ticker, CAST(count(Company_Name) AS BIGINT) AS names, CAST(sum(n) AS BIGINT) AS rows,
+       arg_min(Company_Name, (-n, Company_Name)) FILTER (WHERE Company_Name IS NOT NULL) AS top_name
+FROM counts GROUP BY Ticker HAVING count(Company_Name) > 1"""
+
+BAR_DATE_REJECTS_SQL = f"""SELECT Date, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT Ticker) AS BIGINT) AS tickers
+FROM daily_bars WHERE {trade_date_sql('Date')} IS NULL GROUP BY Date"""

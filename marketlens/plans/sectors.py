@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import sectors as ops
 from marketlens.operators.series import price_series
 from marketlens.plans import inputs
+from marketlens.plans.duckdb_sql import ROLLUP_CTE, SERIES_CTE, TYPED_BARS_CTE
 from marketlens.session import build_session, work_dir
 from marketlens.sources.bars import load_bars
 from marketlens.sources.rollup_csv import (export_sorted_csv, read_rollup_csv,
@@ -119,3 +120,47 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# DuckDB restatements, used to check the jobs.
+SECTOR_DAILY_ROLLUP_SQL = f"""WITH {ROLLUP_CTE}
+SELECT Date_Only, Sector, Avg_Close_Price, Total_Volume FROM rollup"""
+
+_SUMMARY = """SELECT {keys}Sector, avg(Avg_Close_Price) AS Avg_Close_Price,
+       CAST(coalesce(sum(Total_Volume), 0) AS BIGINT) AS Total_Volume,
+       coalesce(sum(Total_Volume), 0) / 1e9 AS Total_Volume_Billion
+FROM {source} WHERE Sector IS NOT NULL AND Date_Only IS NOT NULL {cond} GROUP BY ALL"""
+
+SECTOR_SUMMARY_SQL = f"""WITH {ROLLUP_CTE}
+{_SUMMARY.format(keys='', source='rollup', cond='')}"""
+
+SECTOR_SUMMARY_RANGE_SQL = f"""WITH {ROLLUP_CTE}
+{_SUMMARY.format(keys='', source='rollup', cond="AND Date_Only BETWEEN DATE '2023-10-01' AND DATE '2024-03-31'")}"""
+
+SECTOR_SUMMARY_BY_MONTH_SQL = f"""WITH {ROLLUP_CTE},
+monthly AS (SELECT *, CAST(date_trunc('month', Date_Only) AS DATE) AS month FROM rollup)
+{_SUMMARY.format(keys='month, ', source='monthly', cond='')}"""
+
+_LEADERSHIP = """WITH {rollup},
+kept AS (SELECT * FROM rollup WHERE Sector IS NOT NULL AND Date_Only IS NOT NULL),
+flagged AS (SELECT *, Avg_Close_Price = max(Avg_Close_Price) OVER (PARTITION BY Date_Only) AS top_price,
+                   Total_Volume = max(Total_Volume) OVER (PARTITION BY Date_Only) AS top_volume FROM kept)
+SELECT {keys}Sector, CAST(count(*) FILTER (WHERE top_price) AS BIGINT) AS days_top_price,
+       CAST(count(*) FILTER (WHERE top_volume) AS BIGINT) AS days_top_volume,
+       CAST(count(*) AS BIGINT) AS days
+FROM flagged GROUP BY ALL"""
+
+SECTOR_LEADERSHIP_SQL = _LEADERSHIP.format(rollup=ROLLUP_CTE, keys="")
+SECTOR_LEADERSHIP_BY_YEAR_SQL = _LEADERSHIP.format(rollup=ROLLUP_CTE, keys="CAST(year(Date_Only) AS INTEGER) AS year, ")
+
+ROLLUP_CSV_ROUNDTRIP_SQL = SECTOR_DAILY_ROLLUP_SQL
+
+TICKER_SECTORS_SQL_CTE = """ticker_sector AS (
+  SELECT Ticker, arg_min(Sector, (-n, Sector)) AS Sector
+  FROM (SELECT Ticker, Sector, count(*) AS n FROM bars WHERE Ticker IS NOT NULL AND Sector IS NOT NULL GROUP BY ALL)
+  GROUP BY Ticker)"""
+
+SECTOR_DAILY_WITH_LIVE_SQL = f"""WITH {SERIES_CTE},
+{TICKER_SECTORS_SQL_CTE}
+SELECT s.Date AS Date_Only, t.Sector, avg(s.Close) AS Avg_Close_Price, CAST(sum(s.Volume) AS BIGINT) AS Total_Volume
+FROM series s LEFT JOIN ticker_sector t USING (Ticker) GROUP BY ALL"""

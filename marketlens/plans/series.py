@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import series as ops
 from marketlens.operators.quality import ticker_coverage as coverage
 from marketlens.plans import inputs
+from marketlens.plans.duckdb_sql import SERIES_CTE, STORE_TICKS_CTE, TYPED_BARS_CTE
 
 
 def price_series(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
@@ -64,3 +65,43 @@ def ticker_picklist(spark: SparkSession, data_dir: str, preferred: str = ops.DEF
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(inputs.bars(spark, data_dir))
+
+
+# DuckDB restatements, used to check the jobs.
+PRICE_SERIES_SQL = f"""WITH {SERIES_CTE}
+SELECT Ticker, Date, Open, High, Low, Close, Volume, is_live, seq FROM series"""
+
+OHLC_SERIES_SQL = f"""WITH {SERIES_CTE}
+SELECT Ticker, Date, Open, High, Low, Close FROM series"""
+
+CLOSE_SERIES_SQL = f"""WITH {SERIES_CTE}
+SELECT Ticker, Date, Close FROM series"""
+
+PRICE_SPIKE_FLAGS_SQL = f"""WITH {SERIES_CTE},
+closes AS (SELECT Ticker, Date, Close,
+                  lag(Date) OVER (PARTITION BY Ticker ORDER BY Date) AS prev_date,
+                  lag(Close) OVER (PARTITION BY Ticker ORDER BY Date) AS prev_close
+           FROM series WHERE Close IS NOT NULL),
+changes AS (SELECT *, CASE WHEN prev_close = 0 THEN NULL ELSE Close / prev_close - 1 END AS change
+            FROM closes WHERE prev_date IS NOT NULL)
+SELECT Ticker, Date, prev_date, prev_close, Close, change FROM changes WHERE abs(change) >= 0.10"""
+
+LIVE_STATUS_SQL = f"""WITH {STORE_TICKS_CTE},
+tickers AS (SELECT DISTINCT Ticker FROM daily_bars WHERE Ticker IS NOT NULL),
+counts AS (SELECT Ticker, count(*) AS n FROM store_ticks GROUP BY Ticker)
+SELECT t.Ticker, CAST(coalesce(c.n, 0) AS BIGINT) AS live_rows,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN 'live'
+            WHEN (SELECT count(*) FROM store_ticks) > 0 THEN 'none_for_ticker' ELSE 'no_stream' END AS status
+FROM tickers t LEFT JOIN counts c USING (Ticker)"""
+
+TICKER_COVERAGE_SQL = f"""WITH {TYPED_BARS_CTE}
+SELECT Ticker, min(Date) AS first_date, max(Date) AS last_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT Date) AS BIGINT) AS dates
+FROM bars WHERE Ticker IS NOT NULL GROUP BY Ticker"""
+
+TICKER_PICKLIST_SQL = f"""WITH {TYPED_BARS_CTE},
+firsts AS (SELECT Ticker, min(Date) AS first_date FROM bars WHERE Ticker IS NOT NULL GROUP BY Ticker),
+numbered AS (SELECT *, CAST(row_number() OVER (ORDER BY first_date ASC NULLS LAST, Ticker) AS BIGINT) AS position FROM firsts)
+SELECT Ticker, first_date, position,
+       CASE WHEN (SELECT count(*) FROM firsts WHERE Ticker = 'AAPL') > 0 THEN Ticker = 'AAPL' ELSE position = 1 END AS is_default
+FROM numbered"""

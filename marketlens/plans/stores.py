@@ -21,6 +21,9 @@ from marketlens.plans import inputs
 from marketlens.plans.feed import history_per_key
 from marketlens.plans.sectors import rollup_with_sectors
 from marketlens.session import work_dir
+from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE, TYPED_BARS_CTE
+from marketlens.plans.feed import HISTORY_PER_KEY_CTE
+from marketlens.plans.sectors import TICKER_SECTORS_SQL_CTE
 
 STORE_COLUMNS = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "source", "seq"]
 ROLLUP_COLUMNS = ["Date_Only", "Sector", "Avg_Close_Price", "Total_Volume"]
@@ -109,3 +112,22 @@ def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = merge_live_bars(spark, bar_target, current_live_bars(inputs.messages(spark, data_dir)))
     refresh_rollup_days(spark, rollup_target, read_store(spark, bar_target), bars, incoming.select("Date"))
     return spark.read.parquet(rollup_target).select(*ROLLUP_COLUMNS)
+
+
+# DuckDB restatements, used to check the jobs.
+_UPSERT_CTES = f"""{TYPED_BARS_CTE},
+{DECODED_MESSAGES_CTE},
+{HISTORY_PER_KEY_CTE},
+store AS (
+  SELECT Ticker, Date, Open, High, Low, Close, Volume, 'live' AS source, seq FROM current_live
+  UNION ALL
+  SELECT h.Ticker, h.Date, h.Open, h.High, h.Low, h.Close, h.Volume, 'history', CAST(NULL AS BIGINT)
+  FROM history h ANTI JOIN current_live l ON h.Ticker = l.Ticker AND h.Date = l.Date)"""
+
+UPSERT_BAR_HISTORY_SQL = f"""WITH {_UPSERT_CTES}
+SELECT * FROM store"""
+
+INCREMENTAL_ROLLUP_MERGE_SQL = f"""WITH {_UPSERT_CTES},
+{TICKER_SECTORS_SQL_CTE}
+SELECT s.Date AS Date_Only, t.Sector, avg(s.Close) AS Avg_Close_Price, CAST(sum(s.Volume) AS BIGINT) AS Total_Volume
+FROM store s LEFT JOIN ticker_sector t USING (Ticker) GROUP BY ALL"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.series import keep_winner
 from marketlens.plans import inputs
+from marketlens.plans.duckdb_sql import STORE_TICKS_CTE
 from marketlens.session import work_dir
 from marketlens.sources.tick_store import bad_lines, scan_tick_lines
 
@@ -40,3 +41,16 @@ def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_dir(spark, "compact-ticks")
     compact_store(scan_tick_store(spark, data_dir), target)
     return spark.read.parquet(target).select(*COMPACT_COLUMNS)
+
+
+# DuckDB restatements, used to check the jobs.
+SCAN_TICK_STORE_SQL = f"""WITH {STORE_TICKS_CTE} SELECT * FROM store_ticks"""
+
+TICK_STORE_BAD_LINES_SQL = f"""WITH {STORE_TICKS_CTE}
+SELECT file_name, line_no, batch_id, CASE WHEN j IS NULL THEN 'not_json' ELSE 'no_date' END AS reason
+FROM store_parsed WHERE j IS NULL OR Date IS NULL"""
+
+COMPACT_TICK_STORE_SQL = f"""WITH {STORE_TICKS_CTE}
+SELECT Ticker, Date, Open, High, Low, Close, Volume, seq, ingest_ts FROM store_ticks WHERE Ticker IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Ticker, Date ORDER BY seq DESC NULLS LAST, Close DESC NULLS LAST,
+    Volume DESC NULLS LAST, Open DESC NULLS LAST, High DESC NULLS LAST, Low DESC NULLS LAST) = 1"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.dates import iso_date
 from marketlens.functions.numbers import nan_to_null
@@ -33,9 +34,7 @@ def decode_ticks(messages: DataFrame, keep=("seq", "ingest_ts")) -> DataFrame:
 def dated_ticks(messages: DataFrame, keep=("seq", "ingest_ts"), extra_fields=()) -> DataFrame:
     """Decoded ticks with ``Date`` as a date; records without a Ticker or an
     ISO ``Date`` are dropped.  ``extra_fields`` are further text fields to take."""
-    schema = TICK_SCHEMA
-    for name in extra_fields:
-        schema = schema.add(name, "string")
+    schema = T.StructType(list(TICK_SCHEMA.fields) + [T.StructField(n, T.StringType()) for n in extra_fields])
     d = decode_fields(payload_text(F.col("value")), schema)
     cols = [iso_date(d["Date"]).alias("Date"), d["Ticker"].alias("Ticker")]
     cols += [nan_to_null(d[p]).alias(p) for p in ("Open", "High", "Low", "Close")]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import STORED_TICK_SCHEMA
+from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.session import build_session, use_utc, work_dir
 from marketlens.sources.feed import decode_ticks, feed_stream, kafka_feed_stream
 from marketlens.sources.tables import read_table
@@ -114,3 +115,10 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# DuckDB restatement of the store's rows, used to check the jobs.
+INGEST_TICKS_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT Date_text AS Date, Ticker, Open, High, Low, Close, Volume, seq, ingest_ts FROM decoded"""
+
+INGEST_TICKS_RESTART_SQL = INGEST_TICKS_SQL

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.sectors import sector_daily
+from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.schemas import MESSAGE_SCHEMA
 from marketlens.session import work_dir
 from marketlens.sources.feed import dated_ticks, feed_stream
@@ -120,3 +121,16 @@ def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
               .option("path", f"{out}/messages"))
     run_available(writer)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/messages")
+
+
+# DuckDB restatements of the final results, used to check the streams.
+LIVE_LATEST_BARS_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT Ticker, Date, Open, High, Low, Close, Volume, seq, ingest_ts FROM current_live"""
+
+LIVE_SECTOR_DAILY_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT Date AS Date_Only, CASE WHEN Sector = '' THEN NULL ELSE Sector END AS Sector,
+       avg(Close) AS Avg_Close_Price, CAST(sum(Volume) AS BIGINT) AS Total_Volume
+FROM current_live GROUP BY ALL"""
+
+DEDUP_REDELIVERED_MESSAGES_SQL = """SELECT seq, topic, shard, msg_offset, key, value, ingest_ts FROM bar_messages
+QUALIFY row_number() OVER (PARTITION BY seq) = 1"""

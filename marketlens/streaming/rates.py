@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.payload import decode_fields, payload_text
+from marketlens.plans.duckdb_sql import json_object_sql, json_text_sql
 from marketlens.session import work_dir
 from marketlens.sources.feed import feed_stream
 from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
@@ -104,3 +105,27 @@ def approx_heavy_tickers(spark: SparkSession, data_dir: str, min_share: float =
     table = _run_versioned(spark, ticker_counts_stream(_feed(spark, data_dir), "1 hour"), "heavy-tickers")
     counts = table.latest(spark, ("window_start", "Ticker"), "window_start timestamp, Ticker string, ticks bigint")
     return heavy_tickers(counts, min_share)
+
+
+# DuckDB restatements of the final results, used to check the streams.
+TICK_RATE_SQL = """SELECT date_trunc('second', ingest_ts) AS window_start, CAST(count(*) AS BIGINT) AS ticks
+FROM bar_messages GROUP BY 1"""
+
+_TICKERS_CTE = f"""tickers AS (
+  SELECT ingest_ts, {json_text_sql(json_object_sql('decode(value)'), 'Ticker')} AS Ticker FROM bar_messages)"""
+
+MOST_ACTIVE_TICKERS_SQL = f"""WITH {_TICKERS_CTE},
+counts AS (SELECT date_trunc('minute', ingest_ts) AS window_start, Ticker, count(*) AS ticks
+           FROM tickers WHERE Ticker IS NOT NULL GROUP BY ALL)
+SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY ticks DESC, Ticker) AS INTEGER) AS rank,
+       Ticker, CAST(ticks AS BIGINT) AS ticks
+FROM counts QUALIFY rank <= 5"""
+
+EXACT_DISTINCT_TICKERS_PER_MINUTE_SQL = f"""WITH {_TICKERS_CTE}
+SELECT date_trunc('minute', ingest_ts) AS window_start, CAST(count(DISTINCT Ticker) AS DOUBLE) AS tickers_est
+FROM tickers GROUP BY 1"""
+
+EXACT_TICKER_SHARES_PER_HOUR_SQL = f"""WITH {_TICKERS_CTE},
+counts AS (SELECT date_trunc('hour', ingest_ts) AS window_start, Ticker, count(*) AS n
+           FROM tickers WHERE Ticker IS NOT NULL GROUP BY ALL)
+SELECT window_start, Ticker, n / sum(n) OVER (PARTITION BY window_start) AS share FROM counts"""
