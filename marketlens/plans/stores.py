@@ -29,8 +29,18 @@ STORE_COLUMNS = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "so
 ROLLUP_COLUMNS = ["Date_Only", "Sector", "Avg_Close_Price", "Total_Volume"]
 
 
-def _overwrite_partitions(df: DataFrame, target: str, part_col: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _clustered(df: DataFrame, part_col: str, key: str) -> DataFrame:
+    """Contiguous partition-column ranges per task (few files per partition),
+    with ``key`` splitting a large partition value across tasks."""
+    return df.repartitionByRange(part_col, key)
+
+
+def _write_partitioned(df: DataFrame, target: str, part_col: str, key: str) -> None:
+    _clustered(df, part_col, key).write.mode("overwrite").partitionBy(part_col).parquet(target)
+
+
+def _overwrite_partitions(df: DataFrame, target: str, part_col: str, key: str) -> None:
+    (_clustered(df, part_col, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(part_col).parquet(target))
 
 
@@ -38,7 +48,7 @@ def write_history_store(history: DataFrame, target: str) -> str:
     """Store one-per-key history bars as the initial bar table (partitioned by month)."""
     rows = history.select("Ticker", "Date", "Open", "High", "Low", "Close", "Volume",
                           F.lit("history").alias("source"), F.lit(None).cast("long").alias("seq"))
-    rows.withColumn("month", month_start("Date")).write.mode("overwrite").partitionBy("month").parquet(target)
+    _write_partitioned(rows.withColumn("month", month_start("Date")), target, "month", "Ticker")
     return target
 
 
@@ -57,8 +67,8 @@ def merge_live_bars(spark: SparkSession, target: str, live: DataFrame) -> DataFr
     merged = keep_winner(ranked, rank_fields=("is_live", "seq", "Close", "Volume", "Open", "High", "Low"),
                          carry=("source", "month"))
     staging = work_dir(spark, "bar-merge-staging")
-    merged.select(*STORE_COLUMNS, "month").write.mode("overwrite").partitionBy("month").parquet(staging)
-    _overwrite_partitions(spark.read.parquet(staging), target, "month")
+    _write_partitioned(merged.select(*STORE_COLUMNS, "month"), staging, "month", "Ticker")
+    _overwrite_partitions(spark.read.parquet(staging), target, "month", "Ticker")
     return incoming
 
 
@@ -75,7 +85,7 @@ def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_rollup_store(rollup: DataFrame, target: str) -> str:
-    rollup.withColumn("month", month_start("Date_Only")).write.mode("overwrite").partitionBy("month").parquet(target)
+    _write_partitioned(rollup.withColumn("month", month_start("Date_Only")), target, "month", "Date_Only")
     return target
 
 
@@ -93,8 +103,8 @@ def refresh_rollup_days(spark: SparkSession, rollup_target: str, bar_store: Data
     kept = (spark.read.parquet(rollup_target).join(months, "month", "left_semi")
                  .join(days, "Date_Only", "left_anti"))
     staging = work_dir(spark, "rollup-merge-staging")
-    kept.unionByName(fresh).select(*ROLLUP_COLUMNS, "month").write.mode("overwrite").partitionBy("month").parquet(staging)
-    _overwrite_partitions(spark.read.parquet(staging), rollup_target, "month")
+    _write_partitioned(kept.unionByName(fresh).select(*ROLLUP_COLUMNS, "month"), staging, "month", "Date_Only")
+    _overwrite_partitions(spark.read.parquet(staging), rollup_target, "month", "Date_Only")
 
 
 def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,31 +27,35 @@ def decode_ticks(messages: DataFrame, keep=("seq", "ingest_ts")) -> DataFrame:
 
     Nothing is validated or dropped; works on batch and streaming frames.
     """
-    d = decode_fields(payload_text(F.col("value")), TICK_SCHEMA)
-    return messages.select(*[d[name].alias(name) for name in TICK_FIELDS], *keep)
+    parsed = messages.select(decode_fields(payload_text(F.col("value")), TICK_SCHEMA).alias("_d"), *keep)
+    return parsed.select(*[F.col("_d")[name].alias(name) for name in TICK_FIELDS], *keep)
 
 
 def dated_ticks(messages: DataFrame, keep=("seq", "ingest_ts"), extra_fields=()) -> DataFrame:
     """Decoded ticks with ``Date`` as a date; records without a Ticker or an
     ISO ``Date`` are dropped.  ``extra_fields`` are further text fields to take."""
     schema = T.StructType(list(TICK_SCHEMA.fields) + [T.StructField(n, T.StringType()) for n in extra_fields])
-    d = decode_fields(payload_text(F.col("value")), schema)
+    parsed = messages.select(decode_fields(payload_text(F.col("value")), schema).alias("_d"), *keep)
+    d = F.col("_d")
     cols = [iso_date(d["Date"]).alias("Date"), d["Ticker"].alias("Ticker")]
     cols += [nan_to_null(d[p]).alias(p) for p in ("Open", "High", "Low", "Close")]
     cols += [d["Volume"].alias("Volume")]
     cols += [d[name].alias(name) for name in extra_fields]
-    return (messages.select(*cols, *keep)
-                    .where(F.col("Ticker").isNotNull() & F.col("Date").isNotNull()))
+    return (parsed.select(*cols, *keep)
+                  .where(F.col("Ticker").isNotNull() & F.col("Date").isNotNull()))
 
 
-def record_checks(messages: DataFrame) -> DataFrame:
+def record_checks(messages: DataFrame, extra=()) -> DataFrame:
     """Transport columns plus the payload facts the quarantine rules need."""
     text = payload_text(F.col("value"))
-    d = decode_fields(text, "Date string, Ticker string")
-    return messages.select(
-        *TRANSPORT,
+    parsed = messages.select(
+        *TRANSPORT, *extra,
         F.col("value").isNull().alias("null_value"),
         is_json_object(text).alias("is_object"),
+        decode_fields(text, "Date string, Ticker string").alias("_d"))
+    d = F.col("_d")
+    return parsed.select(
+        *TRANSPORT, *extra, "null_value", "is_object",
         d["Date"].alias("raw_date"),
         iso_date(d["Date"]).alias("Date"),
         d["Ticker"].alias("Ticker"),

@@ -40,12 +40,18 @@ def read_store_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """All lines parsed, before any row is dropped; adds ``is_object``."""
+    """All lines parsed, before any row is dropped; adds ``is_object``.
+
+    The line is parsed once into a struct column and expanded in a second
+    projection, so each line is parsed once rather than once per field.
+    """
     text = F.col(line_col)
-    d = F.from_json(text, TICK_LINE_FIELDS)
-    return lines.select(
+    parsed = lines.select(*[F.col(c) for c in keep], is_json_object(text).alias("is_object"),
+                          F.from_json(text, TICK_LINE_FIELDS).alias("_d"))
+    d = F.col("_d")
+    return parsed.select(
         *[F.col(c) for c in keep],
-        is_json_object(text).alias("is_object"),
+        F.col("is_object"),
         d["Date"].alias("raw_date"),
         iso_date(d["Date"]).alias("Date"),
         d["Ticker"].alias("Ticker"),
