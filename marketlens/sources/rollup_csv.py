@@ -27,10 +27,14 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+# On read, a quoted empty field comes back as this marker and is turned into
+# "" afterwards, so that it stays apart from an empty (null) field.
+EMPTY_MARKER = "\u0000empty\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -71,8 +75,10 @@ def export_sorted_csv(rollup: DataFrame, path: str) -> str:
 def read_rollup_csv(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """Read a stored rollup folder with the declared types; missing gives no rows."""
     try:
-        return spark.read.schema(ROLLUP_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+        raw = spark.read.schema(ROLLUP_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
     except AnalysisException as exc:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return empty(spark, ROLLUP_SCHEMA)
         raise
+    sector = F.col("Sector")
+    return raw.withColumn("Sector", F.when(sector == F.lit(EMPTY_MARKER), F.lit("")).otherwise(sector))
