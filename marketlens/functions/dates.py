@@ -56,3 +56,21 @@ def month_start(c: Column | str) -> Column:
 def trailing_window_start(newest: Column, oldest: Column, days: int = 7) -> Column:
     """Start of the default range: ``days`` before the newest date, not before the oldest."""
     return F.greatest(F.date_sub(newest, days), oldest)
+
+
+def trade_year(c: Column | str) -> Column:
+    """Calendar year of a trade date."""
+    return F.year(_col(c))
+
+
+def iso_date_text(c: Column | str) -> Column:
+    """A date as ``YYYY-MM-DD`` text."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def year_range(c: Column | str, first: int, last: int) -> Column:
+    """Dates in calendar years ``first`` to ``last``, written as a date range so it
+    stays a plain comparison (and can reach a file scan)."""
+    import datetime as _dt
+    d = _col(c)
+    return (d >= F.lit(_dt.date(first, 1, 1))) & (d < F.lit(_dt.date(last + 1, 1, 1)))

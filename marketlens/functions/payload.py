@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import iso_date_text
 from marketlens.functions.numbers import nan_to_null
 from marketlens.schemas import TICK_SCHEMA
 
@@ -39,7 +40,7 @@ def encode_bar(date: Column, row_cols: dict[str, Column]) -> Column:
     ``Date`` is ``YYYY-MM-DD``; text fields send null as ``""``; a null or NaN
     number is left out of the object; ``Volume`` stays an integer.
     """
-    fields = [F.date_format(date, "yyyy-MM-dd").alias("Date")]
+    fields = [iso_date_text(date).alias("Date")]
     for name in TEXT_FIELDS:
         fields.append(F.coalesce(row_cols[name], F.lit("")).alias(name))
     for name in NUMBER_FIELDS:

@@ -76,6 +76,11 @@ def top_k(stats: DataFrame, k: int = 10, group_cols=(), keys=("Ticker", "Company
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def date_bounds(df: DataFrame, date_col: str = "Date") -> DataFrame:
+    """One row: the oldest and newest non-null date (``min_date``, ``max_date``)."""
+    return df.agg(F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date"))
+
+
 def trailing_range(rows: DataFrame, days: int = 7, date_col: str = "Date") -> DataFrame:
     """Rows dated from ``max(newest - days, oldest)`` to the newest date.
 
@@ -83,9 +88,9 @@ def trailing_range(rows: DataFrame, days: int = 7, date_col: str = "Date") -> Da
     filter needs no join and no driver round trip.
     """
     dated = rows.where(F.col(date_col).isNotNull())
-    bounds = dated.select(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
-    newest = bounds.select("hi").scalar()
-    oldest = bounds.select("lo").scalar()
+    bounds = date_bounds(dated, date_col)
+    newest = bounds.select("max_date").scalar()
+    oldest = bounds.select("min_date").scalar()
     start = trailing_window_start(newest, oldest, days)
     return dated.where((F.col(date_col) >= start) & (F.col(date_col) <= newest))
 

@@ -11,11 +11,10 @@ partition order, and a hot ticker spreads over several tasks.
 from __future__ import annotations
 
 import argparse
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import year_range
 from marketlens.functions.payload import encode_bar
 from marketlens.plans import inputs
 from marketlens.session import build_session, work_dir
@@ -27,9 +26,7 @@ def bar_messages(bars: DataFrame, years=(2024, 2026)) -> DataFrame:
 
     The year test is a date range so it stays a plain comparison.
     """
-    lo = _dt.date(years[0], 1, 1)
-    hi = _dt.date(years[1] + 1, 1, 1)
-    kept = bars.where((F.col("Date") >= F.lit(lo)) & (F.col("Date") < F.lit(hi)))
+    kept = bars.where(year_range("Date", years[0], years[1]))
     value = encode_bar(F.col("Date"), {c: F.col(c) for c in kept.columns})
     return kept.select(F.col("Ticker").alias("key"), value.alias("value"), F.col("Date"))
 
