@@ -104,3 +104,27 @@ def test_replaying_messages_changes_nothing(spark):
     once = sorted(tuple(r) for r in current_live_bars(msgs).collect())
     twice = sorted(tuple(r) for r in current_live_bars(msgs.unionByName(msgs)).collect())
     assert once == twice
+
+
+def test_range_summaries_equal_walking_the_days(spark):
+    from marketlens.operators.requests import range_days
+    rows = [("2024-01-02", "A", "A", "S1", "I", 1.0, 1.0, 1.0, 10.0, 1.0, 5),
+            ("2024-01-05", "A", "A", "S1", "I", 1.0, 1.0, 1.0, 20.0, 1.0, None),
+            ("2024-01-05", "B", "B", "S2", "I", 1.0, 1.0, 1.0, None, 1.0, 7),
+            ("2024-01-09", "B", "B", "S2", "I", 1.0, 1.0, 1.0, 4.0, 1.0, 3),
+            ("2024-01-09", "C", "C", None, "I", 1.0, 1.0, 1.0, 4.0, 1.0, 3)]
+    rollup = sectors.sector_daily(typed_bars(bars_df(spark, rows)))
+    spans = [("2023-12-01", "2023-12-31"), ("2023-12-01", "2024-01-02"), ("2024-01-03", "2024-01-04"),
+             ("2024-01-02", "2024-01-09"), ("2024-01-05", "2024-01-05"), ("2024-01-06", "2024-02-01"),
+             ("2024-02-01", "2024-03-01"), ("2020-01-01", "2030-01-01")]
+    ranges = spark.createDataFrame([(D.fromisoformat(a), D.fromisoformat(b)) for a, b in spans],
+                                   "range_start date, range_end date")
+    fast = sectors.range_summaries(ranges, sectors.running_totals(rollup))
+    walked = sectors.sector_summary_by(
+        rollup.join(range_days(ranges, "Date_Only"), "Date_Only"), "range_start", "range_end")
+    key = lambda r: (r.range_start, r.range_end, r.Sector)
+    got, want = sorted(fast.collect(), key=key), sorted(walked.collect(), key=key)
+    assert [key(r) for r in got] == [key(r) for r in want]
+    for a, b in zip(got, want):
+        assert a.Total_Volume == b.Total_Volume
+        assert (a.Avg_Close_Price is None and b.Avg_Close_Price is None) or a.Avg_Close_Price == pytest.approx(b.Avg_Close_Price)
