@@ -89,9 +89,15 @@ def sector_leadership_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sector_leadership(inputs.rollup(spark, data_dir), by_year=True)
 
 
-def rollup_with_sectors(series: DataFrame, bars: DataFrame) -> DataFrame:
-    """Daily rollup over a keyed bar series, each ticker under its usual sector."""
-    sectors = ops.ticker_sectors(bars)
+def rollup_with_sectors(series: DataFrame, bars: DataFrame | None = None,
+                        sectors: DataFrame | None = None) -> DataFrame:
+    """Daily rollup over a keyed bar series, each ticker under its usual sector.
+
+    Pass ``sectors`` (from ``ticker_sectors``) to reuse one ticker map; it has
+    one row per ticker, so the join is left to adaptive execution to broadcast.
+    """
+    if sectors is None:
+        sectors = ops.ticker_sectors(bars)
     tagged = series.join(sectors, "Ticker", "left")
     return ops.sector_daily(tagged)
 

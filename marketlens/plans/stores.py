@@ -11,11 +11,13 @@ writes the same rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_start
 from marketlens.operators.feed import current_live_bars
+from marketlens.operators.sectors import ticker_sectors
 from marketlens.operators.series import keep_winner
 from marketlens.plans import inputs
 from marketlens.plans.feed import history_per_key
@@ -29,18 +31,23 @@ STORE_COLUMNS = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "so
 ROLLUP_COLUMNS = ["Date_Only", "Sector", "Avg_Close_Price", "Total_Volume"]
 
 
-def _clustered(df: DataFrame, part_col: str, key: str) -> DataFrame:
-    """Contiguous partition-column ranges per task (few files per partition),
-    with ``key`` splitting a large partition value across tasks."""
-    return df.repartitionByRange(part_col, key)
+def _clustered(df: DataFrame, part_col: str) -> DataFrame:
+    """Rows grouped by the partition column before a partitioned write.
+
+    The ``rebalance`` hint shuffles by ``part_col`` and lets adaptive
+    execution size the output from measured bytes: a large month is split
+    over several tasks and small ones are merged, so there are few files per
+    partition and no oversized task.
+    """
+    return df.hint("rebalance", part_col)
 
 
-def _write_partitioned(df: DataFrame, target: str, part_col: str, key: str) -> None:
-    _clustered(df, part_col, key).write.mode("overwrite").partitionBy(part_col).parquet(target)
+def _write_partitioned(df: DataFrame, target: str, part_col: str) -> None:
+    _clustered(df, part_col).write.mode("overwrite").partitionBy(part_col).parquet(target)
 
 
-def _overwrite_partitions(df: DataFrame, target: str, part_col: str, key: str) -> None:
-    (_clustered(df, part_col, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_partitions(df: DataFrame, target: str, part_col: str) -> None:
+    (_clustered(df, part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(part_col).parquet(target))
 
 
@@ -48,15 +55,15 @@ def write_history_store(history: DataFrame, target: str) -> str:
     """Store one-per-key history bars as the initial bar table (partitioned by month)."""
     rows = history.select("Ticker", "Date", "Open", "High", "Low", "Close", "Volume",
                           F.lit("history").alias("source"), F.lit(None).cast("long").alias("seq"))
-    _write_partitioned(rows.withColumn("month", month_start("Date")), target, "month", "Ticker")
+    _write_partitioned(rows.withColumn("month", month_start("Date")), target, "month")
     return target
 
 
 def merge_live_bars(spark: SparkSession, target: str, live: DataFrame) -> DataFrame:
     """Upsert current live bars into the bar table by (Ticker, Date).
 
-    Returns the live rows as merged (with their month), for callers that need
-    to know which days changed.
+    ``live`` is read twice (for the touched months and for the merge), so
+    callers should persist it.  Returns the live rows as merged, with their month.
     """
     incoming = live.select("Ticker", "Date", "Open", "High", "Low", "Close", "Volume",
                            F.lit("live").alias("source"), F.col("seq").cast("long"),
@@ -67,8 +74,8 @@ def merge_live_bars(spark: SparkSession, target: str, live: DataFrame) -> DataFr
     merged = keep_winner(ranked, rank_fields=("is_live", "seq", "Close", "Volume", "Open", "High", "Low"),
                          carry=("source", "month"))
     staging = work_dir(spark, "bar-merge-staging")
-    _write_partitioned(merged.select(*STORE_COLUMNS, "month"), staging, "month", "Ticker")
-    _overwrite_partitions(spark.read.parquet(staging), target, "month", "Ticker")
+    _write_partitioned(merged.select(*STORE_COLUMNS, "month"), staging, "month")
+    _overwrite_partitions(spark.read.parquet(staging), target, "month")
     return incoming
 
 
@@ -80,31 +87,36 @@ def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after merging the feed's current bars into the stored history."""
     target = work_dir(spark, "bar-history")
     write_history_store(history_per_key(inputs.bars(spark, data_dir)), target)
-    merge_live_bars(spark, target, current_live_bars(inputs.messages(spark, data_dir)))
+    live = current_live_bars(inputs.messages(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merge_live_bars(spark, target, live)
+    finally:
+        live.unpersist()
     return read_store(spark, target)
 
 
 def write_rollup_store(rollup: DataFrame, target: str) -> str:
-    _write_partitioned(rollup.withColumn("month", month_start("Date_Only")), target, "month", "Date_Only")
+    _write_partitioned(rollup.withColumn("month", month_start("Date_Only")), target, "month")
     return target
 
 
 def refresh_rollup_days(spark: SparkSession, rollup_target: str, bar_store: DataFrame,
-                        bars: DataFrame, touched_days: DataFrame) -> None:
+                        sectors: DataFrame, touched_days: DataFrame) -> None:
     """Recompute the rollup for ``touched_days`` only and replace those days in place.
 
     Untouched days of a touched month are carried over from the stored rollup;
     untouched months are not read or written.
     """
     days = touched_days.select(F.col("Date").alias("Date_Only")).distinct()
-    fresh = rollup_with_sectors(bar_store.join(days.withColumnRenamed("Date_Only", "Date"), "Date", "left_semi"), bars)
+    fresh = rollup_with_sectors(bar_store.join(days.withColumnRenamed("Date_Only", "Date"), "Date", "left_semi"),
+                                sectors=sectors)
     fresh = fresh.withColumn("month", month_start("Date_Only"))
     months = days.select(month_start("Date_Only").alias("month")).distinct()
     kept = (spark.read.parquet(rollup_target).join(months, "month", "left_semi")
                  .join(days, "Date_Only", "left_anti"))
     staging = work_dir(spark, "rollup-merge-staging")
-    _write_partitioned(kept.unionByName(fresh).select(*ROLLUP_COLUMNS, "month"), staging, "month", "Date_Only")
-    _overwrite_partitions(spark.read.parquet(staging), rollup_target, "month", "Date_Only")
+    _write_partitioned(kept.unionByName(fresh).select(*ROLLUP_COLUMNS, "month"), staging, "month")
+    _overwrite_partitions(spark.read.parquet(staging), rollup_target, "month")
 
 
 def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +129,17 @@ def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = inputs.bars(spark, data_dir)
     bar_target = work_dir(spark, "bar-store")
     rollup_target = work_dir(spark, "rollup-store")
-    write_history_store(history_per_key(bars), bar_target)
-    write_rollup_store(rollup_with_sectors(read_store(spark, bar_target), bars), rollup_target)
-    incoming = merge_live_bars(spark, bar_target, current_live_bars(inputs.messages(spark, data_dir)))
-    refresh_rollup_days(spark, rollup_target, read_store(spark, bar_target), bars, incoming.select("Date"))
+    # One row per ticker, reused by both rollup passes.
+    sectors = ticker_sectors(bars).persist(StorageLevel.MEMORY_AND_DISK)
+    live = current_live_bars(inputs.messages(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_history_store(history_per_key(bars), bar_target)
+        write_rollup_store(rollup_with_sectors(read_store(spark, bar_target), sectors=sectors), rollup_target)
+        merge_live_bars(spark, bar_target, live)
+        refresh_rollup_days(spark, rollup_target, read_store(spark, bar_target), sectors, live.select("Date"))
+    finally:
+        sectors.unpersist()
+        live.unpersist()
     return spark.read.parquet(rollup_target).select(*ROLLUP_COLUMNS)
 
 

@@ -33,11 +33,11 @@ def current_ticks(ticks: DataFrame) -> DataFrame:
 def compact_store(ticks: DataFrame, target: str) -> str:
     """Write the current ticks as a table partitioned by Date (never by ticker).
 
-    Range-partitioning on (Date, Ticker) first gives each task a contiguous
-    run of dates, so the table gets about one file per date rather than one
-    per task and date, and a busy date is still split across tasks by ticker.
+    The ``rebalance`` hint groups rows by Date with output partitions sized by
+    adaptive execution, so the table gets about one file per date rather than
+    one per task and date, and a busy date is still split across tasks.
     """
-    rows = current_ticks(ticks).repartitionByRange("Date", "Ticker")
+    rows = current_ticks(ticks).hint("rebalance", "Date")
     rows.write.mode("overwrite").partitionBy("Date").parquet(target)
     return target
 

@@ -100,11 +100,10 @@ def kafka_feed_stream(spark: SparkSession, servers: str, topic: str,
     )
 
 
-def stage_feed_files(messages: DataFrame, folder: str, files: int) -> str:
-    """Write feed records as ``files`` Parquet files split by ``seq`` range.
+def land_feed_files(messages: DataFrame, folder: str, files: int) -> str:
+    """Add feed records to a landing folder as ``files`` Parquet files split by ``seq`` range.
 
-    Used to replay a feed table as files arriving over time.
+    Replays a feed table as files arriving over time; existing files stay.
     """
-    (messages.repartitionByRange(files, "seq")
-             .write.mode("overwrite").parquet(folder))
+    messages.repartitionByRange(files, "seq").write.mode("append").parquet(folder)
     return folder

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.schemas import STORED_TICK_SCHEMA
 from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.session import build_session, use_utc, work_dir
-from marketlens.sources.feed import decode_ticks, feed_stream, kafka_feed_stream
+from marketlens.sources.feed import decode_ticks, feed_stream, kafka_feed_stream, land_feed_files
 from marketlens.sources.tables import read_table
 from marketlens.streaming.sinks import run_available
 
@@ -82,9 +82,9 @@ def restart_check(spark: SparkSession, messages: DataFrame, out: str) -> DataFra
     split = messages.select(F.percentile_approx("seq", 0.5)).first()[0]
     first = messages.where(F.col("seq") <= F.lit(split))
     rest = messages.where(~(F.col("seq") <= F.lit(split)) | F.col("seq").isNull())
-    first.repartitionByRange(2, "seq").write.mode("append").parquet(landing)
+    land_feed_files(first, landing, 2)
     run_available(tick_writer(feed_stream(spark, landing, max_files_per_trigger=1), store, ckpt))
-    rest.repartitionByRange(2, "seq").write.mode("append").parquet(landing)
+    land_feed_files(rest, landing, 2)
     for _ in range(2):
         run_available(tick_writer(feed_stream(spark, landing, max_files_per_trigger=1), store, ckpt))
     return read_store(spark, store)

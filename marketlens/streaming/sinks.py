@@ -38,7 +38,7 @@ class VersionedTable:
 
     def writer(self):
         """A ``foreachBatch`` function that stores each micro-batch."""
-        return lambda batch, batch_id: self.write_batch(batch, batch_id)
+        return self.write_batch
 
     def versions(self, spark: SparkSession) -> DataFrame | None:
         try:
