@@ -55,3 +55,38 @@ def test_dedup_keeps_one_row_per_seq(spark, sf001):
 def test_tick_rate_conserves_records(spark, sf001):
     total = rates.tick_rate(spark, sf001).groupBy().sum("ticks").first()[0]
     assert total == messages(spark, sf001).count()
+
+
+def test_live_bars_service_refreshes_and_survives_restart(spark, sf001):
+    import time
+    from marketlens.sources.feed import feed_stream, land_feed_files
+    from marketlens.streaming.live import CURRENT_SCHEMA, start_live_latest_bars
+    from marketlens.streaming.sinks import VersionedTable
+
+    base = work_dir(spark, "live-service-test")
+    landing, ckpt = f"{base}/landing", f"{base}/checkpoint"
+    table = VersionedTable(f"{base}/bars")
+    msgs = messages(spark, sf001)
+    split = msgs.selectExpr("percentile_approx(seq, 0.5)").first()[0]
+    land_feed_files(msgs.where(f"seq <= {split}"), landing, 2)
+
+    def run_until_idle():
+        q = start_live_latest_bars(feed_stream(spark, landing, max_files_per_trigger=1), table, ckpt, refresh="1 second")
+        try:
+            deadline = time.time() + 120
+            while time.time() < deadline:
+                q.processAllAvailable()
+                p = q.lastProgress
+                if p is not None and p["numInputRows"] == 0:
+                    break
+        finally:
+            q.stop()
+
+    run_until_idle()
+    first = table.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA).count()
+    land_feed_files(msgs.where(f"seq > {split}"), landing, 2)
+    run_until_idle()
+    final = table.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA)
+    batch = current_live_bars(msgs)
+    assert 0 < first <= final.count()
+    assert same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in batch.collect()]) is None
