@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import series as ops
 from marketlens.operators.quality import ticker_coverage as coverage
+from marketlens.operators.sectors import ticker_sectors
 from marketlens.plans import inputs
 from marketlens.plans.duckdb_sql import SERIES_CTE, STORE_TICKS_CTE, TYPED_BARS_CTE
 
@@ -33,18 +34,49 @@ def spike_flags(series: DataFrame, threshold: float = 0.10) -> DataFrame:
     The window is per ticker; a ticker has at most one row per date, so a
     partition is bounded by the calendar, not by the data volume.
     """
-    closes = series.where(F.col("Close").isNotNull()).select("Ticker", "Date", "Close")
-    w = Window.partitionBy("Ticker").orderBy("Date")
-    prev = closes.select(
-        "Ticker", "Date", "Close",
-        F.lag("Date").over(w).alias("prev_date"),
-        F.lag("Close").over(w).alias("prev_close"))
-    change = F.try_divide(F.col("Close"), F.col("prev_close")) - F.lit(1)
-    flagged = prev.where(F.col("prev_date").isNotNull()).withColumn("change", change)
+    flagged = daily_returns(series).withColumnRenamed("ret", "change")
     return (flagged.where(F.abs(F.col("change")) >= F.lit(threshold))
                    .select("Ticker", "Date", "prev_date", "prev_close", "Close", "change"))
 
 
+def daily_returns(series: DataFrame) -> DataFrame:
+    """Each non-null close against the ticker's previous non-null close.
+
+    ``ret`` is ``Close / prev_close - 1``, null when the previous close is 0;
+    rows without a previous close are left out.
+    """
+    closes = series.where(F.col("Close").isNotNull()).select("Ticker", "Date", "Close")
+    w = Window.partitionBy("Ticker").orderBy("Date")
+    prev = closes.select("Ticker", "Date", "Close",
+                         F.lag("Date").over(w).alias("prev_date"),
+                         F.lag("Close").over(w).alias("prev_close"))
+    return (prev.where(F.col("prev_date").isNotNull())
+                .withColumn("ret", F.try_divide(F.col("Close"), F.col("prev_close")) - F.lit(1)))
+
+
+def breadth(returns: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per day and non-null sector: tickers with a return, advancing and
+    declining counts, and the mean return."""
+    tagged = returns.join(sectors, "Ticker").where(F.col("Sector").isNotNull() & F.col("ret").isNotNull())
+    return tagged.groupBy(F.col("Date").alias("Date_Only"), "Sector").agg(
+        F.count(F.lit(1)).cast("long").alias("tickers"),
+        F.count_if(F.col("ret") > 0).cast("long").alias("advancing"),
+        F.count_if(F.col("ret") < 0).cast("long").alias("declining"),
+        F.avg("ret").alias("avg_return"))
+
+
+def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily market breadth per sector over the merged history and live series.
+
+    Average close favours high-priced tickers; returns and advance/decline
+    counts show which sector leads on a scale-free basis.  Each ticker counts
+    under its most frequent sector in the bar file.
+    """
+    bars = inputs.bars(spark, data_dir)
+    series = ops.price_series(bars, inputs.live_ticks(spark, data_dir))
+    return breadth(daily_returns(series), ticker_sectors(bars))
+
+
 def price_spike_flags(spark: SparkSession, data_dir: str, threshold: float = 0.10) -> DataFrame:
     return spike_flags(price_series(spark, data_dir), threshold)
 
@@ -105,3 +137,20 @@ numbered AS (SELECT *, CAST(row_number() OVER (ORDER BY first_date ASC NULLS LAS
 SELECT Ticker, first_date, position,
        CASE WHEN (SELECT count(*) FROM firsts WHERE Ticker = 'AAPL') > 0 THEN Ticker = 'AAPL' ELSE position = 1 END AS is_default
 FROM numbered"""
+
+SECTOR_BREADTH_SQL = f"""WITH {SERIES_CTE},
+ticker_sector AS (
+  SELECT Ticker, arg_min(Sector, (-n, Sector)) AS Sector
+  FROM (SELECT Ticker, Sector, count(*) AS n FROM bars WHERE Ticker IS NOT NULL AND Sector IS NOT NULL GROUP BY ALL)
+  GROUP BY Ticker),
+rets AS (SELECT Ticker, Date, CASE WHEN prev_close = 0 THEN NULL ELSE Close / prev_close - 1 END AS ret
+         FROM (SELECT Ticker, Date, Close, lag(Close) OVER (PARTITION BY Ticker ORDER BY Date) AS prev_close,
+                      lag(Date) OVER (PARTITION BY Ticker ORDER BY Date) AS prev_date
+               FROM series WHERE Close IS NOT NULL)
+         WHERE prev_date IS NOT NULL)
+SELECT r.Date AS Date_Only, t.Sector, CAST(count(*) AS BIGINT) AS tickers,
+       CAST(count(*) FILTER (WHERE r.ret > 0) AS BIGINT) AS advancing,
+       CAST(count(*) FILTER (WHERE r.ret < 0) AS BIGINT) AS declining, avg(r.ret) AS avg_return
+FROM rets r JOIN ticker_sector t USING (Ticker)
+WHERE r.ret IS NOT NULL
+GROUP BY ALL"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.series import keep_winner
 from marketlens.plans import inputs
-from marketlens.plans.duckdb_sql import STORE_TICKS_CTE
+from marketlens.plans.duckdb_sql import STORE_TICKS_CTE, iso_date_sql, json_object_sql, json_text_sql
 from marketlens.session import work_dir
-from marketlens.sources.tick_store import bad_lines, scan_tick_lines
+from marketlens.sources.tick_store import bad_lines, file_health, scan_tick_lines
 
 COMPACT_COLUMNS = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "seq", "ingest_ts"]
 
@@ -22,6 +22,12 @@ def tick_store_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_lines(inputs.tick_lines(spark, data_dir))
 
 
+def tick_store_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store file, committed or not: lines, lines that pass, and lines dropped as
+    not JSON or without a date, to spot bad batches before they are compacted."""
+    return file_health(inputs.tick_lines(spark, data_dir))
+
+
 def current_ticks(ticks: DataFrame) -> DataFrame:
     """One tick per (Ticker, Date): highest seq, then the greatest (Close, Volume, Open, High, Low)."""
     with_ticker = ticks.where(ticks["Ticker"].isNotNull())
@@ -60,3 +66,12 @@ COMPACT_TICK_STORE_SQL = f"""WITH {STORE_TICKS_CTE}
 SELECT Ticker, Date, Open, High, Low, Close, Volume, seq, ingest_ts FROM store_ticks WHERE Ticker IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY Ticker, Date ORDER BY seq DESC NULLS LAST, Close DESC NULLS LAST,
     Volume DESC NULLS LAST, Open DESC NULLS LAST, High DESC NULLS LAST, Low DESC NULLS LAST) = 1"""
+
+TICK_STORE_FILE_HEALTH_SQL = f"""WITH store_all AS (
+  SELECT file_name, batch_id, committed, {json_object_sql('line')} AS j FROM tick_lines),
+parsed AS (SELECT *, {iso_date_sql(json_text_sql('j', 'Date'))} AS Date FROM store_all)
+SELECT file_name, max(batch_id) AS batch_id, bool_and(committed) AS committed, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE Date IS NOT NULL) AS BIGINT) AS dated,
+       CAST(count(*) FILTER (WHERE j IS NULL) AS BIGINT) AS not_json,
+       CAST(count(*) FILTER (WHERE j IS NOT NULL AND Date IS NULL) AS BIGINT) AS no_date
+FROM parsed GROUP BY file_name"""

@@ -91,3 +91,17 @@ def bad_lines(tick_lines: DataFrame) -> DataFrame:
 
 def empty_ticks(spark: SparkSession) -> DataFrame:
     return empty(spark, TICK_ROW_SCHEMA)
+
+
+def file_health(tick_lines: DataFrame) -> DataFrame:
+    """Per store file: its batch, commit state, lines, and how many pass or are dropped."""
+    parsed = parse_lines(tick_lines, keep=("file_name", "batch_id", "committed"))
+    not_json = ~F.col("is_object")
+    no_date = F.col("is_object") & F.col("Date").isNull()
+    return parsed.groupBy("file_name").agg(
+        F.max("batch_id").alias("batch_id"),
+        F.bool_and("committed").alias("committed"),
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count_if(F.col("Date").isNotNull()).cast("long").alias("dated"),
+        F.count_if(not_json).cast("long").alias("not_json"),
+        F.count_if(no_date).cast("long").alias("no_date"))

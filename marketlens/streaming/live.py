@@ -92,19 +92,32 @@ def latest_dates(table: VersionedTable, spark: SparkSession) -> DataFrame:
         "Date_Only", "Sector", "Avg_Close_Price", "Total_Volume")
 
 
+def sector_rollup_writer(stream: DataFrame, folder: str, checkpoint: str):
+    """The running sector rollup's stream writer: current bars (with the message's
+    Sector, an empty Sector being null) feeding ``SectorRollupUpdater``."""
+    use_rocksdb_state(stream.sparkSession)
+    current = current_bars_stream(stream, extra=("Sector",)).withColumn(
+        "Sector", F.when(F.col("Sector") != "", F.col("Sector")))
+    updater = SectorRollupUpdater(VersionedTable(f"{folder}/bars"), VersionedTable(f"{folder}/rollup"))
+    return (current.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(updater))
+
+
+def start_live_sector_daily(stream: DataFrame, folder: str, checkpoint: str, refresh: str = "3 seconds"):
+    """Keep the running sector rollup current; read it with ``read_live_sector_daily``."""
+    return sector_rollup_writer(stream, folder, checkpoint).trigger(processingTime=refresh).start()
+
+
+def read_live_sector_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_dates(VersionedTable(f"{folder}/rollup"), spark)
+
+
 def live_sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running daily sector rollup over the feed's current bars (an empty Sector is null)."""
     out = work_dir(spark, "live-sectors")
-    use_rocksdb_state(spark)
     stream = feed_stream(spark, data_dir, glob="bar_messages.parquet")
-    current = current_bars_stream(stream, extra=("Sector",)).withColumn(
-        "Sector", F.when(F.col("Sector") != "", F.col("Sector")))
-    rollup = VersionedTable(f"{out}/rollup")
-    updater = SectorRollupUpdater(VersionedTable(f"{out}/bars"), rollup)
-    writer = (current.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{out}/checkpoint").foreachBatch(updater))
-    run_available(writer)
-    return latest_dates(rollup, spark)
+    run_available(sector_rollup_writer(stream, out, f"{out}/checkpoint"))
+    return read_live_sector_daily(spark, out)
 
 
 def dedup_stream(stream: DataFrame) -> DataFrame:
