@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpoint_root
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -60,9 +62,7 @@ def global_position(df: DataFrame, order: list, out_col: str = "position") -> Da
     own rows and adds the count of all earlier partitions (a table with one
     row per partition).
     """
-    spark = df.sparkSession
-    from marketlens.session import checkpoint_root
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     sort_keys = [c for c in order]
     ranged = df.orderBy(*sort_keys).checkpoint(eager=True)
     tagged = ranged.withColumn("_pid", F.spark_partition_id())

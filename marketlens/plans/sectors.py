@@ -11,17 +11,15 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import sectors as ops
 from marketlens.operators.series import price_series
 from marketlens.plans import inputs
-from marketlens.plans.duckdb_sql import ROLLUP_CTE, SERIES_CTE, TYPED_BARS_CTE
+from marketlens.plans.duckdb_sql import ROLLUP_CTE, SERIES_CTE
 from marketlens.session import build_session, work_dir
 from marketlens.sources.bars import load_bars
 from marketlens.sources.rollup_csv import (export_sorted_csv, read_rollup_csv,
                                            write_rollup_csv, write_rollup_with_fallback)
-from marketlens.sources.tables import read_parquet
 
 ROLLUP_COLUMNS = ["Date_Only", "Sector", "Avg_Close_Price", "Total_Volume"]
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.operators import gainers, sectors
 from marketlens.operators.feed import current_live_bars

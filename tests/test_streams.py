@@ -1,7 +1,5 @@
 """Streaming jobs: restart exactly once, stream equals batch, approximate bounds."""
 
-import duckdb
-
 from marketlens.operators.feed import current_live_bars
 from marketlens.plans.inputs import messages
 from marketlens.streaming import live, rates
@@ -9,7 +7,6 @@ from marketlens.streaming.ingest import restart_check
 from marketlens.session import work_dir
 
 from compare import duck, same_rows
-from fixtures import messages_df
 
 
 def test_restart_loses_and_repeats_nothing(spark, sf001):
