@@ -44,9 +44,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always honoured.
-    Only when it is unset (a local run or a test) is a private folder created
-    and registered as the checkpoint folder.
+    On a cluster this setting must name shared storage; jobs refuse to run
+    without it rather than write intermediate tables to one machine's disk.
+    Only a local session with no setting (a test or a laptop run) gets a
+    private folder, which is then registered as its checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="marketlens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
