@@ -2,7 +2,8 @@
 
 * current bars: one row per (Ticker, Date), the highest ``seq`` winning, as
   an update-mode aggregate refreshed every few seconds;
-* a running daily sector rollup over those current bars;
+* a running daily sector rollup over those current bars, kept by adding each
+  bar's change (the old contribution retracted, the new one added);
 * the feed with redelivered copies removed, emitted as soon as a first copy
   arrives.
 
@@ -60,46 +61,111 @@ def live_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA)
 
 
+DELTA_SCHEMA = "Date date, Sector string, sign int, Close double, Volume bigint"
+DELTA_STATE_SCHEMA = "seq long, Sector string, Close double, Volume long"
+SNAPSHOT_SCHEMA = ("Date_Only date, Sector string, price_sum decimal(38,18), price_n long, "
+                   "volume_sum long, volume_n long, bars long")
+
+
+def bar_changes(key, batches, state):
+    """Per (Ticker, Date): when a record with a higher ``seq`` arrives, retract the
+    bar's previous contribution (sign -1) and add the new one (sign +1).
+
+    Replayed or redelivered records (``seq`` not above the stored one) emit
+    nothing.  The state is one small row per ticker-day.
+    """
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            top = pdf.loc[pdf["seq"].idxmax()]
+            if best is None or top["seq"] > best["seq"]:
+                best = top
+    out = []
+    if best is not None:
+        old = state.get if state.exists else None
+        if old is None or int(best["seq"]) > old[0]:
+            date = key[1]
+            if old is not None:
+                out.append((date, old[1], -1, old[2], old[3]))
+            sector = best["Sector"] if isinstance(best["Sector"], str) and best["Sector"] != "" else None
+            close = None if pd.isna(best["Close"]) else float(best["Close"])
+            volume = None if pd.isna(best["Volume"]) else int(best["Volume"])
+            out.append((date, sector, 1, close, volume))
+            state.update((int(best["seq"]), sector, close, volume))
+    yield pd.DataFrame(out, columns=["Date", "Sector", "sign", "Close", "Volume"]).astype(
+        {"sign": "int32", "Close": "float64", "Volume": "Int64"})
+
+
+def bar_change_stream(stream: DataFrame) -> DataFrame:
+    """Signed bar contributions from the feed (retract old, add new) per ticker-day."""
+    ticks = dated_ticks(stream, keep=("seq",), extra_fields=("Sector",)).select(
+        "Ticker", "Date", "seq", "Sector", "Close", "Volume")
+    return ticks.groupBy("Ticker", "Date").applyInPandasWithState(
+        bar_changes, DELTA_SCHEMA, DELTA_STATE_SCHEMA, "append", "NoTimeout")
+
+
 class SectorRollupUpdater:
-    """``foreachBatch`` handler: store changed current bars, then rebuild the
-    rollup rows of the dates they touch (whole dates, so a bar that moves to
-    another sector leaves no stale group behind)."""
-
-    def __init__(self, bars: VersionedTable, rollup: VersionedTable):
-        self.bars = bars
-        self.rollup = rollup
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            self.bars.write_batch(batch, batch_id)
-            touched = batch.select("Date").distinct()
-            current = (self.bars.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA + ", Sector string")
-                           .join(touched, "Date", "left_semi"))
-            self.rollup.write_batch(sector_daily(current), batch_id)
-        finally:
-            batch.unpersist()
-
-
-def latest_dates(table: VersionedTable, spark: SparkSession) -> DataFrame:
-    """Per date, the rollup rows of the last batch that rebuilt it."""
+    """``foreachBatch`` handler: add a batch's signed contributions to the previous
+    rollup snapshot and store the result as this batch's snapshot.
+
+    Sums are exact decimals and counts, so retractions leave no drift.  The
+    snapshot has one row per (date, sector): its size is bounded by the
+    calendar and the sector list, not by the feed.  A retried batch rebuilds
+    the same snapshot from the same predecessor.
+    """
+
+    def __init__(self, snapshots: VersionedTable):
+        self.snapshots = snapshots
+
+    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        rows = self.snapshots.versions(spark)
+        if rows is None:
+            return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+        rows = rows.where(F.col("batch_id") < batch_id)
+        last = rows.select(F.max("batch_id")).scalar()
+        return rows.where(F.col("batch_id") == last).drop("batch_id")
+
+    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
+        spark = deltas.sparkSession
+        sign = F.col("sign").cast("long")
+        price = F.col("Close").cast("decimal(38,18)")
+        change = deltas.groupBy(F.col("Date").alias("Date_Only"), "Sector").agg(
+            F.sum(F.when(F.col("Close").isNotNull(), price * sign)).alias("price_sum"),
+            F.sum(F.when(F.col("Close").isNotNull(), sign)).alias("price_n"),
+            F.sum(F.when(F.col("Volume").isNotNull(), F.col("Volume") * sign)).alias("volume_sum"),
+            F.sum(F.when(F.col("Volume").isNotNull(), sign)).alias("volume_n"),
+            F.sum(sign).alias("bars"))
+        merged = (self.previous(spark, batch_id).unionByName(change)
+                  .groupBy("Date_Only", "Sector").agg(
+                      F.coalesce(F.sum("price_sum"), F.lit(0)).cast("decimal(38,18)").alias("price_sum"),
+                      F.coalesce(F.sum("price_n"), F.lit(0)).cast("long").alias("price_n"),
+                      F.coalesce(F.sum("volume_sum"), F.lit(0)).cast("long").alias("volume_sum"),
+                      F.coalesce(F.sum("volume_n"), F.lit(0)).cast("long").alias("volume_n"),
+                      F.sum("bars").cast("long").alias("bars"))
+                  .where(F.col("bars") > 0))
+        self.snapshots.write_batch(merged, batch_id)
+
+
+def latest_snapshot(table: VersionedTable, spark: SparkSession) -> DataFrame:
+    """The rollup as of the last stored snapshot."""
     rows = table.versions(spark)
     if rows is None:
         return spark.createDataFrame([], ROLLUP_SCHEMA)
-    newest = rows.groupBy("Date_Only").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["Date_Only", "batch_id"]).select(
-        "Date_Only", "Sector", "Avg_Close_Price", "Total_Volume")
+    last = rows.select(F.max("batch_id")).scalar()
+    snap = rows.where(F.col("batch_id") == last)
+    return snap.select(
+        "Date_Only", "Sector",
+        F.when(F.col("price_n") > 0, F.col("price_sum").cast("double") / F.col("price_n")).alias("Avg_Close_Price"),
+        F.when(F.col("volume_n") > 0, F.col("volume_sum")).cast("long").alias("Total_Volume"))
 
 
 def sector_rollup_writer(stream: DataFrame, folder: str, checkpoint: str):
-    """The running sector rollup's stream writer: current bars (with the message's
-    Sector, an empty Sector being null) feeding ``SectorRollupUpdater``."""
+    """The running sector rollup's stream writer (message Sector, an empty one null)."""
     use_rocksdb_state(stream.sparkSession)
-    current = current_bars_stream(stream, extra=("Sector",)).withColumn(
-        "Sector", F.when(F.col("Sector") != "", F.col("Sector")))
-    updater = SectorRollupUpdater(VersionedTable(f"{folder}/bars"), VersionedTable(f"{folder}/rollup"))
-    return (current.writeStream.outputMode("update")
+    updater = SectorRollupUpdater(VersionedTable(f"{folder}/rollup"))
+    return (bar_change_stream(stream).writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint).foreachBatch(updater))
 
 
@@ -109,7 +175,7 @@ def start_live_sector_daily(stream: DataFrame, folder: str, checkpoint: str, ref
 
 
 def read_live_sector_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_dates(VersionedTable(f"{folder}/rollup"), spark)
+    return latest_snapshot(VersionedTable(f"{folder}/rollup"), spark)
 
 
 def live_sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,20 @@ def test_live_bars_service_refreshes_and_survives_restart(spark, sf001):
     batch = current_live_bars(msgs)
     assert 0 < first <= final.count()
     assert same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in batch.collect()]) is None
+
+
+def test_running_sector_rollup_retracts_replaced_bars(spark, data_root):
+    from marketlens.sources.feed import feed_stream, land_feed_files
+    from marketlens.streaming.live import LIVE_SECTOR_DAILY_SQL, read_live_sector_daily, sector_rollup_writer
+    from marketlens.streaming.sinks import run_available
+
+    folder = f"{data_root}/sf0.01"
+    base = work_dir(spark, "running-rollup-test")
+    land_feed_files(messages(spark, folder), f"{base}/landing", 4)
+    stream = feed_stream(spark, f"{base}/landing", max_files_per_trigger=1)
+    run_available(sector_rollup_writer(stream, f"{base}/out", f"{base}/checkpoint"))
+    snapshots = spark.read.parquet(f"{base}/out/rollup").select("batch_id").distinct().count()
+    assert snapshots == 4
+    got = [tuple(r) for r in read_live_sector_daily(spark, f"{base}/out").collect()]
+    want = duck(folder).sql(LIVE_SECTOR_DAILY_SQL).fetchall()
+    assert same_rows(got, want) is None
