@@ -49,10 +49,15 @@ def start_live_latest_bars(stream: DataFrame, table: VersionedTable, checkpoint:
     return writer.start()
 
 
+def current_bars_table(folder: str, compact_every: int = 100) -> VersionedTable:
+    """The stored current bars, compacted every ``compact_every`` micro-batches."""
+    return VersionedTable(folder, keys=("Ticker", "Date"), compact_every=compact_every)
+
+
 def live_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "live-bars")
     use_rocksdb_state(spark)
-    table = VersionedTable(f"{out}/bars")
+    table = current_bars_table(f"{out}/bars")
     writer = (current_bars_stream(feed_stream(spark, data_dir, glob="bar_messages.parquet"))
               .writeStream.outputMode("update")
               .option("checkpointLocation", f"{out}/checkpoint")

@@ -28,36 +28,82 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 class VersionedTable:
-    """A folder of per-batch versions of keyed rows."""
+    """A folder of per-batch versions of keyed rows, with optional compaction.
+
+    Each micro-batch's changed rows go to ``<path>/batch_id=N``.  With
+    ``keys`` and ``compact_every`` set, every ``compact_every`` batches the
+    current row per key is folded into a base table ``<path>_base/upto=N``;
+    readers then merge only the newest base with the versions written after
+    it, so the read cost stays bounded however long the stream runs.  Older
+    versions and bases are left in place for the operator to prune.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keys=None, compact_every: int | None = None):
         self.path = path.rstrip("/")
+        self.base_path = f"{self.path}_base"
+        self.keys = tuple(keys) if keys else None
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.keys and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
 
     def writer(self):
         """A ``foreachBatch`` function that stores each micro-batch."""
         return self.write_batch
 
-    def versions(self, spark: SparkSession) -> DataFrame | None:
+    @staticmethod
+    def _read(spark: SparkSession, path: str) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.path)
+            return spark.read.parquet(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
-    def latest(self, spark: SparkSession, keys, schema: str) -> DataFrame:
-        """The current row per key (the highest batch id), typed by ``schema``."""
+    def versions(self, spark: SparkSession) -> DataFrame | None:
+        """Every stored per-batch version, with its ``batch_id``."""
+        return self._read(spark, self.path)
+
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """Newest base (as versions stamped with its batch) plus the versions after it."""
         rows = self.versions(spark)
         if rows is None:
-            return spark.createDataFrame([], schema)
+            return None
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        bases = self._read(spark, self.base_path)
+        if bases is not None:
+            if upto is not None:
+                bases = bases.where(F.col("upto") <= upto)
+            newest = bases.select(F.max("upto")).first()[0]
+            if newest is not None:
+                base = bases.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
+                rows = base.unionByName(rows.where(F.col("batch_id") > newest))
+        return rows
+
+    def _latest_rows(self, rows: DataFrame, keys) -> DataFrame:
         fields = [c for c in rows.columns if c not in keys and c != "batch_id"]
         best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in fields])).alias("w")
-        out = rows.groupBy(*keys).agg(best).select(*keys, *[F.col("w")[c].alias(c) for c in fields])
+        return rows.groupBy(*keys).agg(best).select(*keys, F.col("w")["batch_id"].alias("batch_id"),
+                                                     *[F.col("w")[c].alias(c) for c in fields])
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Fold everything up to batch ``upto`` into a new base (idempotent for a retried batch)."""
+        rows = self._current(spark, upto)
+        if rows is None:
+            return
+        latest = self._latest_rows(rows, self.keys).drop("batch_id")
+        latest.write.mode("overwrite").parquet(f"{self.base_path}/upto={upto}")
+
+    def latest(self, spark: SparkSession, keys, schema: str) -> DataFrame:
+        """The current row per key (the highest batch id), typed by ``schema``."""
+        rows = self._current(spark)
+        if rows is None:
+            return spark.createDataFrame([], schema)
         names = [f.split()[0] for f in schema.split(",")]
-        return out.select(*names)
+        return self._latest_rows(rows, keys).select(*names)
 
 
 def run_available(writer) -> None:

@@ -104,3 +104,22 @@ def test_running_sector_rollup_retracts_replaced_bars(spark, data_root):
     got = [tuple(r) for r in read_live_sector_daily(spark, f"{base}/out").collect()]
     want = duck(folder).sql(LIVE_SECTOR_DAILY_SQL).fetchall()
     assert same_rows(got, want) is None
+
+
+def test_compaction_keeps_the_latest_rows(spark, data_root):
+    from marketlens.sources.feed import feed_stream, land_feed_files
+    from marketlens.streaming.live import CURRENT_SCHEMA, current_bars_stream
+    from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
+
+    folder = f"{data_root}/sf0.01"
+    base = work_dir(spark, "compaction-test")
+    land_feed_files(messages(spark, folder), f"{base}/landing", 5)
+    use_rocksdb_state(spark)
+    table = VersionedTable(f"{base}/bars", keys=("Ticker", "Date"), compact_every=2)
+    stream = feed_stream(spark, f"{base}/landing", max_files_per_trigger=1)
+    run_available(current_bars_stream(stream).writeStream.outputMode("update")
+                  .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(table.writer()))
+    assert spark.read.parquet(f"{base}/bars_base").select("upto").distinct().count() == 2
+    got = [tuple(r) for r in table.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA).collect()]
+    want = [tuple(r) for r in current_live_bars(messages(spark, folder)).collect()]
+    assert same_rows(got, want) is None
