@@ -1,0 +1,39 @@
+"""Per ticker-day change detection for the running sector rollup.
+
+This module runs inside Python workers and imports nothing from the package,
+so it is shipped to executors by value: a cluster needs only pandas, not an
+installed copy of this library.
+"""
+
+import pandas as pd
+
+
+def bar_changes(key, batches, state):
+    """Per (Ticker, Date): when a record with a higher ``seq`` arrives, retract the
+    bar's previous contribution (sign -1) and add the new one (sign +1).
+
+    Replayed or redelivered records (``seq`` not above the stored one) emit
+    nothing.  The state is one small row per ticker-day: (seq, Sector, Close,
+    Volume); an empty Sector counts as null.
+    """
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            top = pdf.loc[pdf["seq"].idxmax()]
+            if best is None or top["seq"] > best["seq"]:
+                best = top
+    out = []
+    if best is not None:
+        old = state.get if state.exists else None
+        if old is None or int(best["seq"]) > old[0]:
+            date = key[1]
+            if old is not None:
+                out.append((date, old[1], -1, old[2], old[3]))
+            sector = best["Sector"] if isinstance(best["Sector"], str) and best["Sector"] != "" else None
+            close = None if pd.isna(best["Close"]) else float(best["Close"])
+            volume = None if pd.isna(best["Volume"]) else int(best["Volume"])
+            out.append((date, sector, 1, close, volume))
+            state.update((int(best["seq"]), sector, close, volume))
+    if out:
+        yield pd.DataFrame(out, columns=["Date", "Sector", "sign", "Close", "Volume"]).astype(
+            {"sign": "int32", "Close": "float64", "Volume": "Int64"})

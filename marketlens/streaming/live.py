@@ -13,6 +13,7 @@ time, so state is keyed by ticker-day and kept in RocksDB.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.schemas import MESSAGE_SCHEMA
 from marketlens.session import work_dir
 from marketlens.sources.feed import dated_ticks, feed_stream
+from marketlens.streaming import changes
 from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
 
 BAR_FIELDS = ["Open", "High", "Low", "Close", "Volume", "seq", "ingest_ts"]
@@ -72,43 +74,13 @@ SNAPSHOT_SCHEMA = ("Date_Only date, Sector string, price_sum decimal(38,18), pri
                    "volume_sum long, volume_n long, bars long")
 
 
-def bar_changes(key, batches, state):
-    """Per (Ticker, Date): when a record with a higher ``seq`` arrives, retract the
-    bar's previous contribution (sign -1) and add the new one (sign +1).
-
-    Replayed or redelivered records (``seq`` not above the stored one) emit
-    nothing.  The state is one small row per ticker-day.
-    """
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            top = pdf.loc[pdf["seq"].idxmax()]
-            if best is None or top["seq"] > best["seq"]:
-                best = top
-    out = []
-    if best is not None:
-        old = state.get if state.exists else None
-        if old is None or int(best["seq"]) > old[0]:
-            date = key[1]
-            if old is not None:
-                out.append((date, old[1], -1, old[2], old[3]))
-            sector = best["Sector"] if isinstance(best["Sector"], str) and best["Sector"] != "" else None
-            close = None if pd.isna(best["Close"]) else float(best["Close"])
-            volume = None if pd.isna(best["Volume"]) else int(best["Volume"])
-            out.append((date, sector, 1, close, volume))
-            state.update((int(best["seq"]), sector, close, volume))
-    yield pd.DataFrame(out, columns=["Date", "Sector", "sign", "Close", "Volume"]).astype(
-        {"sign": "int32", "Close": "float64", "Volume": "Int64"})
-
-
 def bar_change_stream(stream: DataFrame) -> DataFrame:
     """Signed bar contributions from the feed (retract old, add new) per ticker-day."""
     ticks = dated_ticks(stream, keep=("seq",), extra_fields=("Sector",)).select(
         "Ticker", "Date", "seq", "Sector", "Close", "Volume")
+    cloudpickle.register_pickle_by_value(changes)
     return ticks.groupBy("Ticker", "Date").applyInPandasWithState(
-        bar_changes, DELTA_SCHEMA, DELTA_STATE_SCHEMA, "append", "NoTimeout")
+        changes.bar_changes, DELTA_SCHEMA, DELTA_STATE_SCHEMA, "append", "NoTimeout")
 
 
 class SectorRollupUpdater:
