@@ -3,7 +3,7 @@
 * current bars: one row per (Ticker, Date), the highest ``seq`` winning, as
   an update-mode aggregate refreshed every few seconds;
 * a running daily sector rollup over those current bars, kept by adding each
-  bar's change (the old contribution retracted, the new one added);
+  changed bar's contribution (the old bar retracted, the new one added);
 * the feed with redelivered copies removed, emitted as soon as a first copy
   arrives.
 
@@ -13,7 +13,6 @@ time, so state is keyed by ticker-day and kept in RocksDB.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,6 @@ from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.schemas import MESSAGE_SCHEMA
 from marketlens.session import work_dir
 from marketlens.sources.feed import dated_ticks, feed_stream
-from marketlens.streaming import changes
 from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
 
 BAR_FIELDS = ["Open", "High", "Low", "Close", "Volume", "seq", "ingest_ts"]
@@ -68,35 +66,31 @@ def live_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA)
 
 
-DELTA_SCHEMA = "Date date, Sector string, sign int, Close double, Volume bigint"
-DELTA_STATE_SCHEMA = "seq long, Sector string, Close double, Volume long"
 SNAPSHOT_SCHEMA = ("Date_Only date, Sector string, price_sum decimal(38,18), price_n long, "
                    "volume_sum long, volume_n long, bars long")
 
 
-def bar_change_stream(stream: DataFrame) -> DataFrame:
-    """Signed bar contributions from the feed (retract old, add new) per ticker-day."""
-    ticks = dated_ticks(stream, keep=("seq",), extra_fields=("Sector",)).select(
-        "Ticker", "Date", "seq", "Sector", "Close", "Volume")
-    cloudpickle.register_pickle_by_value(changes)
-    return ticks.groupBy("Ticker", "Date").applyInPandasWithState(
-        changes.bar_changes, DELTA_SCHEMA, DELTA_STATE_SCHEMA, "append", "NoTimeout")
-
-
 class SectorRollupUpdater:
-    """``foreachBatch`` handler: add a batch's signed contributions to the previous
-    rollup snapshot and store the result as this batch's snapshot.
+    """``foreachBatch`` handler for the running sector rollup.
+
+    The stream's update-mode aggregate hands over the new current bar of every
+    ticker-day that changed.  The handler looks up those keys' previous bars in
+    the stored current-bars table (its base is partitioned by Date, so the
+    lookup reads only the touched dates), turns them into signed contributions
+    (the old bar retracted, the new one added), adds them to the previous
+    rollup snapshot and stores this batch's snapshot, then stores the new bars.
 
     Sums are exact decimals and counts, so retractions leave no drift.  The
-    snapshot has one row per (date, sector): its size is bounded by the
-    calendar and the sector list, not by the feed.  A retried batch rebuilds
-    the same snapshot from the same predecessor.
+    snapshot has one row per (date, sector), bounded by the calendar and the
+    sector list.  A retried batch reads the same predecessors and rewrites the
+    same output.
     """
 
-    def __init__(self, snapshots: VersionedTable):
+    def __init__(self, bars: VersionedTable, snapshots: VersionedTable):
+        self.bars = bars
         self.snapshots = snapshots
 
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
+    def previous_snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
         rows = self.snapshots.versions(spark)
         if rows is None:
             return spark.createDataFrame([], SNAPSHOT_SCHEMA)
@@ -104,25 +98,38 @@ class SectorRollupUpdater:
         last = rows.select(F.max("batch_id")).scalar()
         return rows.where(F.col("batch_id") == last).drop("batch_id")
 
-    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        sign = F.col("sign").cast("long")
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            keys = batch.select("Ticker", "Date")
+            old = (self.bars.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA + ", Sector string", before=batch_id)
+                       .join(keys, ["Ticker", "Date"], "left_semi"))
+            signed = (old.select("Date", "Sector", "Close", "Volume", F.lit(-1).cast("long").alias("sign"))
+                         .unionByName(batch.select("Date", "Sector", "Close", "Volume",
+                                                   F.lit(1).cast("long").alias("sign"))))
+            self.snapshots.write_batch(self.add(spark, signed, batch_id), batch_id)
+            self.bars.write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def add(self, spark: SparkSession, signed: DataFrame, batch_id: int) -> DataFrame:
+        sign = F.col("sign")
         price = F.col("Close").cast("decimal(38,18)")
-        change = deltas.groupBy(F.col("Date").alias("Date_Only"), "Sector").agg(
+        change = signed.groupBy(F.col("Date").alias("Date_Only"), "Sector").agg(
             F.sum(F.when(F.col("Close").isNotNull(), price * sign)).alias("price_sum"),
             F.sum(F.when(F.col("Close").isNotNull(), sign)).alias("price_n"),
             F.sum(F.when(F.col("Volume").isNotNull(), F.col("Volume") * sign)).alias("volume_sum"),
             F.sum(F.when(F.col("Volume").isNotNull(), sign)).alias("volume_n"),
             F.sum(sign).alias("bars"))
-        merged = (self.previous(spark, batch_id).unionByName(change)
-                  .groupBy("Date_Only", "Sector").agg(
-                      F.coalesce(F.sum("price_sum"), F.lit(0)).cast("decimal(38,18)").alias("price_sum"),
-                      F.coalesce(F.sum("price_n"), F.lit(0)).cast("long").alias("price_n"),
-                      F.coalesce(F.sum("volume_sum"), F.lit(0)).cast("long").alias("volume_sum"),
-                      F.coalesce(F.sum("volume_n"), F.lit(0)).cast("long").alias("volume_n"),
-                      F.sum("bars").cast("long").alias("bars"))
-                  .where(F.col("bars") > 0))
-        self.snapshots.write_batch(merged, batch_id)
+        return (self.previous_snapshot(spark, batch_id).unionByName(change)
+                .groupBy("Date_Only", "Sector").agg(
+                    F.coalesce(F.sum("price_sum"), F.lit(0)).cast("decimal(38,18)").alias("price_sum"),
+                    F.coalesce(F.sum("price_n"), F.lit(0)).cast("long").alias("price_n"),
+                    F.coalesce(F.sum("volume_sum"), F.lit(0)).cast("long").alias("volume_sum"),
+                    F.coalesce(F.sum("volume_n"), F.lit(0)).cast("long").alias("volume_n"),
+                    F.sum("bars").cast("long").alias("bars"))
+                .where(F.col("bars") > 0))
 
 
 def latest_snapshot(table: VersionedTable, spark: SparkSession) -> DataFrame:
@@ -138,11 +145,15 @@ def latest_snapshot(table: VersionedTable, spark: SparkSession) -> DataFrame:
         F.when(F.col("volume_n") > 0, F.col("volume_sum")).cast("long").alias("Total_Volume"))
 
 
-def sector_rollup_writer(stream: DataFrame, folder: str, checkpoint: str):
+def sector_rollup_writer(stream: DataFrame, folder: str, checkpoint: str, compact_every: int = 100):
     """The running sector rollup's stream writer (message Sector, an empty one null)."""
     use_rocksdb_state(stream.sparkSession)
-    updater = SectorRollupUpdater(VersionedTable(f"{folder}/rollup"))
-    return (bar_change_stream(stream).writeStream.outputMode("append")
+    current = current_bars_stream(stream, extra=("Sector",)).withColumn(
+        "Sector", F.when(F.col("Sector") != "", F.col("Sector")))
+    bars = VersionedTable(f"{folder}/bars", keys=("Ticker", "Date"), compact_every=compact_every,
+                          base_partition="Date")
+    updater = SectorRollupUpdater(bars, VersionedTable(f"{folder}/rollup"))
+    return (current.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(updater))
 
 

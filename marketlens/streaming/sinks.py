@@ -38,11 +38,13 @@ class VersionedTable:
     versions and bases are left in place for the operator to prune.
     """
 
-    def __init__(self, path: str, keys=None, compact_every: int | None = None):
+    def __init__(self, path: str, keys=None, compact_every: int | None = None,
+                 base_partition: str | None = None):
         self.path = path.rstrip("/")
         self.base_path = f"{self.path}_base"
         self.keys = tuple(keys) if keys else None
         self.compact_every = compact_every
+        self.base_partition = base_partition
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
@@ -95,11 +97,15 @@ class VersionedTable:
         if rows is None:
             return
         latest = self._latest_rows(rows, self.keys).drop("batch_id")
-        latest.write.mode("overwrite").parquet(f"{self.base_path}/upto={upto}")
-
-    def latest(self, spark: SparkSession, keys, schema: str) -> DataFrame:
-        """The current row per key (the highest batch id), typed by ``schema``."""
-        rows = self._current(spark)
+        writer = latest.write.mode("overwrite")
+        if self.base_partition:
+            writer = writer.partitionBy(self.base_partition)
+        writer.parquet(f"{self.base_path}/upto={upto}")
+
+    def latest(self, spark: SparkSession, keys, schema: str, before: int | None = None) -> DataFrame:
+        """The current row per key (the highest batch id), typed by ``schema``;
+        with ``before``, as it stood before that batch was written."""
+        rows = self._current(spark, None if before is None else before - 1)
         if rows is None:
             return spark.createDataFrame([], schema)
         names = [f.split()[0] for f in schema.split(",")]

@@ -98,7 +98,7 @@ def test_running_sector_rollup_retracts_replaced_bars(spark, data_root):
     base = work_dir(spark, "running-rollup-test")
     land_feed_files(messages(spark, folder), f"{base}/landing", 4)
     stream = feed_stream(spark, f"{base}/landing", max_files_per_trigger=1)
-    run_available(sector_rollup_writer(stream, f"{base}/out", f"{base}/checkpoint"))
+    run_available(sector_rollup_writer(stream, f"{base}/out", f"{base}/checkpoint", compact_every=2))
     snapshots = spark.read.parquet(f"{base}/out/rollup").select("batch_id").distinct().count()
     assert snapshots == 4
     got = [tuple(r) for r in read_live_sector_daily(spark, f"{base}/out").collect()]
