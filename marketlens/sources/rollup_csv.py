@@ -40,6 +40,9 @@ CSV_READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
+    # Quoted fields may hold line breaks; the rollup is small, so reading
+    # each file whole costs nothing.
+    "multiLine": "true",
 }
 
 

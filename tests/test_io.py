@@ -27,7 +27,10 @@ def scratch():
 def test_rollup_csv_keeps_text_exactly(spark):
     rows = [(dt.date(2024, 1, 2), " Tech", 1.1, 5), (dt.date(2024, 1, 2), "tech ", None, None),
             (dt.date(2024, 1, 3), "NA", 2.675, 1), (None, None, 0.1 + 0.2, 7),
-            (dt.date(2024, 1, 4), "Énergie, \"quoted\"", 1e-7, 9), (dt.date(2024, 1, 5), "", 3.0, 2)]
+            (dt.date(2024, 1, 4), "Énergie, \"quoted\"", 1e-7, 9), (dt.date(2024, 1, 5), "", 3.0, 2),
+            (dt.date(2024, 1, 6), "a\\", 1.0, 1), (dt.date(2024, 1, 7), "two\nlines", 1.0, 1),
+            (dt.date(2024, 1, 8), "cr\rx", 1.0, 1), (dt.date(2024, 1, 9), "\\N", 1.0, 1),
+            (dt.date(2024, 1, 10), "\"", 1.0, 1), (dt.date(2024, 1, 11), "#c", 1.0, 1)]
     df = spark.createDataFrame(rows, ROLLUP_SCHEMA)
     folder = os.path.join(scratch(), "rollup")
     write_rollup_csv(df, folder)
