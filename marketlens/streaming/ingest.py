@@ -65,7 +65,7 @@ def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole feed table as a stream and read the store back."""
     out = work_dir(spark, "ingest")
     stream = feed_stream(spark, data_dir, glob="bar_messages.parquet")
-    run_available(tick_writer(stream, f"{out}/store", f"{out}/checkpoint"))
+    run_available(tick_writer(stream, f"{out}/store", f"{out}/checkpoint"), spark)
     return read_store(spark, f"{out}/store")
 
 
@@ -83,10 +83,10 @@ def restart_check(spark: SparkSession, messages: DataFrame, out: str) -> DataFra
     first = messages.where(F.col("seq") <= F.lit(split))
     rest = messages.where(~(F.col("seq") <= F.lit(split)) | F.col("seq").isNull())
     land_feed_files(first, landing, 2)
-    run_available(tick_writer(feed_stream(spark, landing, max_files_per_trigger=1), store, ckpt))
+    run_available(tick_writer(feed_stream(spark, landing, max_files_per_trigger=1), store, ckpt), spark)
     land_feed_files(rest, landing, 2)
     for _ in range(2):
-        run_available(tick_writer(feed_stream(spark, landing, max_files_per_trigger=1), store, ckpt))
+        run_available(tick_writer(feed_stream(spark, landing, max_files_per_trigger=1), store, ckpt), spark)
     return read_store(spark, store)
 
 

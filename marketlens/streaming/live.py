@@ -62,7 +62,7 @@ def live_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
               .writeStream.outputMode("update")
               .option("checkpointLocation", f"{out}/checkpoint")
               .foreachBatch(table.writer()))
-    run_available(writer)
+    run_available(writer, spark)
     return table.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA)
 
 
@@ -170,7 +170,7 @@ def live_sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running daily sector rollup over the feed's current bars (an empty Sector is null)."""
     out = work_dir(spark, "live-sectors")
     stream = feed_stream(spark, data_dir, glob="bar_messages.parquet")
-    run_available(sector_rollup_writer(stream, out, f"{out}/checkpoint"))
+    run_available(sector_rollup_writer(stream, out, f"{out}/checkpoint"), spark)
     return read_live_sector_daily(spark, out)
 
 
@@ -186,7 +186,7 @@ def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
               .writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/checkpoint")
               .option("path", f"{out}/messages"))
-    run_available(writer)
+    run_available(writer, spark)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/messages")
 
 

@@ -58,7 +58,7 @@ def _run_versioned(spark: SparkSession, agg: DataFrame, name: str) -> VersionedT
     table = VersionedTable(f"{out}/table")
     run_available(agg.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{out}/checkpoint")
-                  .foreachBatch(table.writer()))
+                  .foreachBatch(table.writer()), spark)
     return table
 
 

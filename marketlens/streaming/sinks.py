@@ -112,9 +112,24 @@ class VersionedTable:
         return self._latest_rows(rows, keys).select(*names)
 
 
-def run_available(writer) -> None:
-    """Start a stream that processes all input available now, then wait for it."""
-    query = writer.trigger(availableNow=True).start()
+def run_available(writer, spark: SparkSession | None = None) -> None:
+    """Start a stream that processes all input available now, then wait for it.
+
+    With ``spark`` given (a one-shot run on a fresh checkpoint), the number of
+    state partitions is capped at the cluster's default parallelism: the
+    stream's clone of the session takes the setting at start, and the caller's
+    value is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(max(1, min(int(previous), spark.sparkContext.defaultParallelism))))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
