@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.sectors import sector_daily
 from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.schemas import MESSAGE_SCHEMA
 from marketlens.session import work_dir
@@ -55,6 +54,7 @@ def current_bars_table(folder: str, compact_every: int = 100) -> VersionedTable:
 
 
 def live_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table run through the current-bars stream; the stored result read back."""
     out = work_dir(spark, "live-bars")
     use_rocksdb_state(spark)
     table = current_bars_table(f"{out}/bars")
@@ -91,6 +91,8 @@ class SectorRollupUpdater:
         self.snapshots = snapshots
 
     def previous_snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
+
+        """The rollup snapshot written by the last batch before ``batch_id``."""
         rows = self.snapshots.versions(spark)
         if rows is None:
             return spark.createDataFrame([], SNAPSHOT_SCHEMA)
@@ -114,6 +116,8 @@ class SectorRollupUpdater:
             batch.unpersist()
 
     def add(self, spark: SparkSession, signed: DataFrame, batch_id: int) -> DataFrame:
+
+        """The previous snapshot plus a batch's signed contributions."""
         sign = F.col("sign")
         price = F.col("Close").cast("decimal(38,18)")
         change = signed.groupBy(F.col("Date").alias("Date_Only"), "Sector").agg(
@@ -163,6 +167,9 @@ def start_live_sector_daily(stream: DataFrame, folder: str, checkpoint: str, ref
 
 
 def read_live_sector_daily(spark: SparkSession, folder: str) -> DataFrame:
+
+
+    """The running rollup as of its last snapshot."""
     return latest_snapshot(VersionedTable(f"{folder}/rollup"), spark)
 
 
@@ -180,6 +187,9 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
 
 
 def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+
+
+    """The feed table streamed through the dedup; each seq once, read back from the sink."""
     out = work_dir(spark, "dedup")
     use_rocksdb_state(spark)
     writer = (dedup_stream(feed_stream(spark, data_dir, glob="bar_messages.parquet"))
