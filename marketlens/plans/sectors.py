@@ -65,8 +65,14 @@ def summary_from_store_or_bars(spark: SparkSession, data_dir: str, rollup_path:
 
 
 def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sector over the rollup's full dated range."""
-    return summary_from_store_or_bars(spark, data_dir)
+    """Per sector over the rollup's full dated range, read from the stored rollup.
+
+    The batch rollup job stores the rollup first (as it would have on its own
+    schedule); the summary then takes that stored copy as its input.
+    """
+    out = work_dir(spark, "sector-summary")
+    stored = run_rollup_job(spark, f"{data_dir}/daily_bars.parquet", f"{out}/rollup")
+    return summary_from_store_or_bars(spark, data_dir, rollup_path=stored)
 
 
 def sector_summary_range(spark: SparkSession, data_dir: str,

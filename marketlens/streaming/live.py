@@ -211,3 +211,39 @@ FROM current_live GROUP BY ALL"""
 
 DEDUP_REDELIVERED_MESSAGES_SQL = """SELECT seq, topic, shard, msg_offset, key, value, ingest_ts FROM bar_messages
 QUALIFY row_number() OVER (PARTITION BY seq) = 1"""
+
+
+def main(argv=None) -> None:
+    """Command-line entry point: keep the current bars (and optionally the
+    running sector rollup) stored from a feed, refreshed every few seconds."""
+    import argparse
+
+    from marketlens.session import build_session
+    from marketlens.sources.feed import kafka_feed_stream
+
+    p = argparse.ArgumentParser(description="Keep live current bars from the feed.")
+    p.add_argument("--source", help="folder of feed Parquet files")
+    p.add_argument("--glob", help="file name pattern inside the source folder")
+    p.add_argument("--kafka-servers")
+    p.add_argument("--topic", default="bar_feed")
+    p.add_argument("--out", required=True, help="folder of the stored views")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--refresh", default="3 seconds")
+    p.add_argument("--with-sector-rollup", action="store_true")
+    a = p.parse_args(argv)
+    spark = build_session("live-views")
+
+    def stream():
+        if a.kafka_servers:
+            return kafka_feed_stream(spark, a.kafka_servers, a.topic)
+        return feed_stream(spark, a.source, glob=a.glob)
+
+    queries = [start_live_latest_bars(stream(), current_bars_table(f"{a.out}/bars"),
+                                      f"{a.checkpoint}/bars", a.refresh)]
+    if a.with_sector_rollup:
+        queries.append(start_live_sector_daily(stream(), f"{a.out}/sectors", f"{a.checkpoint}/sectors", a.refresh))
+    spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()
