@@ -1,6 +1,6 @@
 """The JSON message payload: encoding bars and decoding ticks.
 
-Decoding follows Spark's ``from_json`` rules, which are the feed's contract:
+Decoding follows Spark's ``from_json`` rules, which define the feed's format:
 fields are taken by exact, case-sensitive name; a field whose JSON value does
 not fit its declared type (``""`` for a price, ``125000.0`` for a volume) is
 null on its own; a payload that is not a JSON object decodes to all nulls.

@@ -64,12 +64,14 @@ def test_gainers_span_limit(spark):
 
 
 def test_top_k_ties_go_by_ticker(spark):
+    # Invented: twelve tickers with the same change.
     rows = [("2024-01-02", f"T{i:02d}", "Same", "S", "I", 10.0, 10.0, 10.0, 11.0, 11.0, 1) for i in range(12, 0, -1)]
     board = gainers.gainers_board(typed_bars(bars_df(spark, rows))).collect()
     assert [r.Ticker for r in board] == [f"T{i:02d}" for i in range(1, 11)]
 
 
 def test_tied_date_takes_lowest_open_and_highest_close(spark):
+    # Invented: two rows on one date, then a NaN close.
     rows = [("2024-01-02", "AAA", "A", "S", "I", 10.0, 1.0, 1.0, 20.0, 1.0, 5),
             ("2024-01-02", "AAA", "A", "S", "I", 8.0, 1.0, 1.0, 25.0, 1.0, None),
             ("2024-01-03", "AAA", "A", "S", "I", None, 1.0, 1.0, float("nan"), 1.0, None)]
@@ -107,6 +109,7 @@ def test_replaying_messages_changes_nothing(spark):
 
 def test_range_summaries_equal_walking_the_days(spark):
     from marketlens.operators.requests import range_days
+    # Invented bars with gaps, a null close and a null sector.
     rows = [("2024-01-02", "A", "A", "S1", "I", 1.0, 1.0, 1.0, 10.0, 1.0, 5),
             ("2024-01-05", "A", "A", "S1", "I", 1.0, 1.0, 1.0, 20.0, 1.0, None),
             ("2024-01-05", "B", "B", "S2", "I", 1.0, 1.0, 1.0, None, 1.0, 7),

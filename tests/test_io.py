@@ -47,6 +47,7 @@ def test_missing_paths_give_empty_typed_frames(spark):
 
 
 def test_csv_bar_file_keeps_ticker_na(spark):
+    # Invented rows for the test: a ticker literally named NA and an empty row.
     folder = os.path.join(scratch(), "bars.csv")
     with open(folder, "w") as fh:
         fh.write("Date,Ticker,Company_Name,Sector,Industry,Open,High,Low,Close,Adj_Close,Volume\n")
@@ -74,6 +75,7 @@ def test_rollup_job_falls_back_and_exports_sorted(spark, tmp_path):
 
 
 def test_export_then_decode_returns_the_bar(spark):
+    # Invented bars: a null company, a NaN close, an offset date-time and a 2023 row.
     rows = [("2024-03-01", "AAA", None, "Tech", "Soft", 1.5, None, 1.0, float("nan"), 1.2, 42),
             ("2023-12-31 23:00:00-05:00", "BBB", "B", None, None, 2.0, 2.0, 2.0, 2.0, 2.0, None),
             ("2023-06-01", "OLD", "O", "S", "I", 1.0, 1.0, 1.0, 1.0, 1.0, 1)]
