@@ -130,3 +130,31 @@ def test_range_summaries_equal_walking_the_days(spark):
     for a, b in zip(got, want):
         assert a.Total_Volume == b.Total_Volume
         assert (a.Avg_Close_Price is None and b.Avg_Close_Price is None) or a.Avg_Close_Price == pytest.approx(b.Avg_Close_Price)
+
+
+def test_request_statuses(spark):
+    from marketlens.operators.requests import validate
+    # Invented requests covering each status.
+    rows = [
+        (1, "gainers", None, None, D(2024, 1, 1), D(2024, 2, 1)),      # exactly 31 days: ok
+        (2, "gainers", None, None, D(2024, 1, 1), D(2024, 2, 2)),      # 32 days: too_long
+        (3, "gainers", None, None, D(2024, 1, 5), None),               # incomplete
+        (4, "sectors", None, None, D(2024, 3, 1), D(2024, 1, 1)),      # reversed
+        (5, "sectors", None, None, D(2020, 1, 1), D(2026, 1, 1)),      # any length: ok
+        (6, "series", " aaa ", "Line", None, None),                    # trimmed, upper-cased: ok
+        (7, "series", "ZZZZZ", "Candlestick", None, None),             # unknown_ticker
+        (8, "series", None, None, None, None),                         # unknown_ticker
+        (9, "heatmap", None, None, None, None),                        # unknown_view
+        (10, "gainers", None, None, D(2024, 2, 1), D(2024, 1, 1)),     # reversed before too_long
+        (11, "series", "na", None, None, None),                        # ticker NA is text: ok
+    ]
+    reqs = spark.createDataFrame(
+        [(r[0], "s", None, r[1], r[2], r[3], r[4], r[5]) for r in rows],
+        "request_id bigint, session_id string, requested_at timestamp, view string, ticker string, "
+        "chart string, range_start date, range_end date")
+    known = spark.createDataFrame([("AAA",), ("NA",), ("BBB",)], "Ticker string")
+    got = {r.request_id: (r.status, r.norm_ticker) for r in validate(reqs, known).collect()}
+    assert got == {1: ("ok", None), 2: ("too_long", None), 3: ("incomplete", None), 4: ("reversed", None),
+                   5: ("ok", None), 6: ("ok", "AAA"), 7: ("unknown_ticker", "ZZZZZ"),
+                   8: ("unknown_ticker", None), 9: ("unknown_view", None), 10: ("reversed", None),
+                   11: ("ok", "NA")}
