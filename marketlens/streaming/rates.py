@@ -52,10 +52,10 @@ def distinct_tickers_stream(stream: DataFrame, every: str = "1 minute", rsd: flo
             .select(F.col("w.start").alias("window_start"), F.col("est").cast("double").alias("tickers_est")))
 
 
-def _run_versioned(spark: SparkSession, agg: DataFrame, name: str) -> VersionedTable:
+def _run_versioned(spark: SparkSession, agg: DataFrame, name: str, keys) -> VersionedTable:
     out = work_dir(spark, name)
     use_rocksdb_state(spark)
-    table = VersionedTable(f"{out}/table")
+    table = VersionedTable(f"{out}/table", keys=keys, compact_every=100)
     run_available(agg.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{out}/checkpoint")
                   .foreachBatch(table.writer()), spark)
@@ -70,7 +70,7 @@ def tick_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
     """Records per second of arrival time, every record counted."""
-    table = _run_versioned(spark, tick_rate_stream(_feed(spark, data_dir)), "tick-rate")
+    table = _run_versioned(spark, tick_rate_stream(_feed(spark, data_dir)), "tick-rate", ("window_start",))
     return table.latest(spark, ("window_start",), "window_start timestamp, ticks bigint")
 
 
@@ -85,7 +85,8 @@ def most_active_tickers(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
     """Per minute of arrival time, the ``k`` tickers with the most records."""
-    table = _run_versioned(spark, ticker_counts_stream(_feed(spark, data_dir), "1 minute"), "most-active")
+    table = _run_versioned(spark, ticker_counts_stream(_feed(spark, data_dir), "1 minute"), "most-active",
+                           ("window_start", "Ticker"))
     counts = table.latest(spark, ("window_start", "Ticker"), "window_start timestamp, Ticker string, ticks bigint")
     return top_per_window(counts, k)
 
@@ -94,7 +95,8 @@ def approx_distinct_tickers_per_minute(spark: SparkSession, data_dir: str) -> Da
 
 
     """Estimated distinct tickers per minute of arrival time."""
-    table = _run_versioned(spark, distinct_tickers_stream(_feed(spark, data_dir)), "distinct-tickers")
+    table = _run_versioned(spark, distinct_tickers_stream(_feed(spark, data_dir)), "distinct-tickers",
+                           ("window_start",))
     return table.latest(spark, ("window_start",), "window_start timestamp, tickers_est double")
 
 
@@ -111,7 +113,8 @@ def approx_heavy_tickers(spark: SparkSession, data_dir: str, min_share: float =
     The per-(hour, ticker) counts are exact; their state is bounded by the
     tickers active in an open hour, so no sketch is needed for the shares.
     """
-    table = _run_versioned(spark, ticker_counts_stream(_feed(spark, data_dir), "1 hour"), "heavy-tickers")
+    table = _run_versioned(spark, ticker_counts_stream(_feed(spark, data_dir), "1 hour"), "heavy-tickers",
+                           ("window_start", "Ticker"))
     counts = table.latest(spark, ("window_start", "Ticker"), "window_start timestamp, Ticker string, ticks bigint")
     return heavy_tickers(counts, min_share)
 
