@@ -141,3 +141,69 @@ EXACT_TICKER_SHARES_PER_HOUR_SQL = f"""WITH {_TICKERS_CTE},
 counts AS (SELECT date_trunc('hour', ingest_ts) AS window_start, Ticker, count(*) AS n
            FROM tickers WHERE Ticker IS NOT NULL GROUP BY ALL)
 SELECT window_start, Ticker, n / sum(n) OVER (PARTITION BY window_start) AS share FROM counts"""
+
+
+def _minute_counts(stream: DataFrame) -> DataFrame:
+    return ticker_counts_stream(stream, "1 minute")
+
+
+def _hour_counts(stream: DataFrame) -> DataFrame:
+    return ticker_counts_stream(stream, "1 hour")
+
+
+# Each stored view: how it is built from the feed stream, and its key.
+RATE_VIEWS = {
+    "tick_rate": (tick_rate_stream, ("window_start",)),
+    "ticker_minutes": (_minute_counts, ("window_start", "Ticker")),
+    "ticker_hours": (_hour_counts, ("window_start", "Ticker")),
+    "distinct_tickers": (distinct_tickers_stream, ("window_start",)),
+}
+
+
+def start_rate_views(stream_factory, folder: str, checkpoint: str, refresh: str = "3 seconds") -> list:
+    """Start the feed-rate views as streams refreshed every ``refresh``.
+
+    ``stream_factory()`` returns a fresh feed stream for each view.  Each view
+    is stored under ``folder/<name>``; read the rankings with
+    ``top_per_window`` and ``heavy_tickers`` over ``VersionedTable.latest``.
+    """
+    queries = []
+    for name, (build, keys) in RATE_VIEWS.items():
+        table = VersionedTable(f"{folder}/{name}", keys=keys, compact_every=100)
+        queries.append(build(stream_factory()).writeStream.outputMode("update")
+                       .option("checkpointLocation", f"{checkpoint}/{name}")
+                       .foreachBatch(table.writer())
+                       .trigger(processingTime=refresh).start())
+    return queries
+
+
+def main(argv=None) -> None:
+    """Command-line entry point: keep the feed-rate views current until stopped."""
+    import argparse
+
+    from marketlens.session import build_session
+    from marketlens.sources.feed import kafka_feed_stream
+
+    p = argparse.ArgumentParser(description="Keep feed-rate views (tick rate, active tickers) current.")
+    p.add_argument("--source", help="folder of feed Parquet files")
+    p.add_argument("--glob", help="file name pattern inside the source folder")
+    p.add_argument("--kafka-servers")
+    p.add_argument("--topic", default="bar_feed")
+    p.add_argument("--out", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--refresh", default="3 seconds")
+    a = p.parse_args(argv)
+    spark = build_session("feed-rates")
+    use_rocksdb_state(spark)
+
+    def stream():
+        if a.kafka_servers:
+            return kafka_feed_stream(spark, a.kafka_servers, a.topic)
+        return feed_stream(spark, a.source, glob=a.glob)
+
+    start_rate_views(stream, a.out, a.checkpoint, a.refresh)
+    spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()
