@@ -46,3 +46,21 @@ def test_block_size_does_not_change_ordered_scans(spark, folder):
         small = [tuple(r) for r in op(msgs, block_size=16).collect()]
         large = [tuple(r) for r in op(msgs, block_size=1 << 30).collect()]
         assert same_rows(small, large) is None
+
+
+def test_chart_series_come_in_ticker_then_date_order(spark, folder):
+    from marketlens.plans import series
+    rows = [(r.Ticker, r.Date) for r in series.ohlc_series(spark, folder).collect()]
+    assert rows == sorted(rows, key=lambda r: (r[0], r[1] is None, r[1]))
+    rows = [(r.Ticker, r.Date) for r in series.close_series(spark, folder).collect()]
+    assert rows == sorted(rows, key=lambda r: (r[0], r[1] is None, r[1]))
+
+
+def test_replaying_store_lines_leaves_the_series_unchanged(spark, folder):
+    from marketlens.operators.series import price_series
+    from marketlens.sources.tick_store import scan_tick_lines
+    bars = inputs.bars(spark, folder)
+    lines = inputs.tick_lines(spark, folder)
+    once = [tuple(r) for r in price_series(bars, scan_tick_lines(lines)).collect()]
+    replayed = [tuple(r) for r in price_series(bars, scan_tick_lines(lines.unionByName(lines))).collect()]
+    assert same_rows(once, replayed) is None
