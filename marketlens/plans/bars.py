@@ -1,13 +1,23 @@
-"""Bar-file jobs: typed loads, ranges and data-quality reports."""
+"""Bar-file jobs: typed loads, ranges, data-quality reports, and the typed bar table.
+
+Build the date-partitioned bar table once; later jobs over the same data
+folder read it instead of parsing the bar file::
+
+    python -m marketlens.plans.bars --data DATA_FOLDER
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import quality
 from marketlens.plans import inputs
 from marketlens.plans.duckdb_sql import TYPED_BARS_CTE, trade_date_sql
+from marketlens.session import build_session
 from marketlens.sources.bars import bars_in_range as in_range
+from marketlens.sources.bars import typed_bars, write_bar_table
 
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +25,12 @@ def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.bars(spark, data_dir)
 
 
+def build_bar_table(spark: SparkSession, data_dir: str, target: str | None = None) -> str:
+    """Parse the bar file once into a date-partitioned table (by default inside the data folder)."""
+    target = target or f"{data_dir}/{inputs.BAR_TABLE}"
+    return write_bar_table(typed_bars(inputs.raw_bars(spark, data_dir)), target)
+
+
 def bars_in_range(spark: SparkSession, data_dir: str, start="2024-01-02", end="2024-01-31") -> DataFrame:
 
 
@@ -43,6 +59,19 @@ def bar_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_rejects(inputs.raw_bars(spark, data_dir))
 
 
+def main(argv=None) -> None:
+    """Command-line entry point: build the date-partitioned bar table."""
+    p = argparse.ArgumentParser(description="Build the date-partitioned typed bar table.")
+    p.add_argument("--data", required=True, help="data folder holding daily_bars.parquet")
+    p.add_argument("--target", help="table folder (default: daily_bars_by_date in the data folder)")
+    a = p.parse_args(argv)
+    print(build_bar_table(build_session("bar-table"), a.data, a.target))
+
+
+if __name__ == "__main__":
+    main()
+
+
 # DuckDB restatements, used to check the jobs.
 LOAD_BARS_SQL = f"""WITH {TYPED_BARS_CTE} SELECT * FROM bars"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.sectors import sector_daily
 from marketlens.operators.series import price_series
-from marketlens.sources.bars import typed_bars
+from marketlens.sources.bars import read_bar_table, typed_bars
 from marketlens.sources.tables import read_table
 from marketlens.sources.tick_store import scan_tick_lines
 
@@ -18,8 +18,16 @@ def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_bars", missing_ok=True)
 
 
+BAR_TABLE = "daily_bars_by_date"
+
+
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bars of the bar file."""
+    """Typed bars: from the date-partitioned bar table when the data folder holds
+    one (built once by ``python -m marketlens.plans.bars``), else parsed from
+    the bar file."""
+    stored = read_bar_table(spark, f"{data_dir}/{BAR_TABLE}")
+    if stored is not None:
+        return stored
     return typed_bars(raw_bars(spark, data_dir))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from marketlens.functions.dates import trade_date
 from marketlens.functions.numbers import nan_to_null
-from marketlens.schemas import RAW_BAR_SCHEMA
+from marketlens.schemas import BAR_SCHEMA, RAW_BAR_SCHEMA
 from marketlens.session import use_utc
 from marketlens.sources.tables import empty, read_parquet
 
@@ -58,6 +58,28 @@ def load_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return typed_bars(read_raw_bars(spark, path, fmt))
 
 
+def write_bar_table(bars: DataFrame, target: str) -> str:
+    """Store typed bars partitioned by trade date (null dates in their own partition).
+
+    Parsing the date text is paid once; jobs then prune partitions on Date, and
+    the newest and oldest dates come from the partition listing.  The
+    ``rebalance`` hint lets adaptive execution size the files of each date.
+    """
+    bars.hint("rebalance", "Date").write.mode("overwrite").partitionBy("Date").parquet(target)
+    return target
+
+
+def read_bar_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """Typed bars from a date-partitioned bar table, or None if there is none."""
+    try:
+        table = spark.read.schema(BAR_SCHEMA).parquet(target)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return table.select(*BAR_COLUMNS)
+
+
 def bars_in_range(bars: DataFrame, start, end) -> DataFrame:
     """Typed bars whose trade date lies in ``[start, end]``; null dates excluded."""
     return bars.where(F.col("Date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
