@@ -54,7 +54,6 @@ def distinct_tickers_stream(stream: DataFrame, every: str = "1 minute", rsd: flo
 
 def _run_versioned(spark: SparkSession, agg: DataFrame, name: str, keys) -> VersionedTable:
     out = work_dir(spark, name)
-    use_rocksdb_state(spark)
     table = VersionedTable(f"{out}/table", keys=keys, compact_every=100)
     run_available(agg.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{out}/checkpoint")

@@ -117,21 +117,27 @@ class VersionedTable:
 def run_available(writer, spark: SparkSession | None = None) -> None:
     """Start a stream that processes all input available now, then wait for it.
 
-    With ``spark`` given (a one-shot run on a fresh checkpoint), the number of
-    state partitions is capped at the cluster's default parallelism: the
-    stream's clone of the session takes the setting at start, and the caller's
-    value is restored afterwards.
+    With ``spark`` given (a one-shot run on a fresh checkpoint), the stream is
+    started with its state in RocksDB (unless a provider is configured) and
+    with no more state partitions than the cluster's default parallelism.  The
+    stream's clone of the session takes these settings at start; the caller's
+    values are restored right after.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = None
+    saved = {}
     if spark is not None:
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(max(1, min(int(previous), spark.sparkContext.defaultParallelism))))
+        parts = "spark.sql.shuffle.partitions"
+        provider = "spark.sql.streaming.stateStore.providerClass"
+        saved = {parts: spark.conf.get(parts), provider: spark.conf.get(provider, None)}
+        spark.conf.set(parts, str(max(1, min(int(saved[parts]), spark.sparkContext.defaultParallelism))))
+        use_rocksdb_state(spark)
     try:
         query = writer.trigger(availableNow=True).start()
     finally:
-        if previous is not None:
-            spark.conf.set(key, previous)
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
