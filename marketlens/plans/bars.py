@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import quality
 from marketlens.plans import inputs
 from marketlens.plans.duckdb_sql import TYPED_BARS_CTE, trade_date_sql
-from marketlens.session import build_session
+from marketlens.session import build_session, work_dir
 from marketlens.sources.bars import bars_in_range as in_range
-from marketlens.sources.bars import typed_bars, write_bar_table
+from marketlens.sources.bars import read_bar_table, typed_bars, write_bar_table
 
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,17 @@ def build_bar_table(spark: SparkSession, data_dir: str, target: str | None = Non
     return write_bar_table(typed_bars(inputs.raw_bars(spark, data_dir)), target)
 
 
+def typed_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar file parsed once into a table partitioned by trade date, read back.
+
+    Every source row survives (null trade dates in their own partition), so the
+    table answers the same as parsing the bar file while letting date ranges
+    prune partitions.
+    """
+    target = build_bar_table(spark, data_dir, work_dir(spark, "bar-table"))
+    return read_bar_table(spark, target)
+
+
 def bars_in_range(spark: SparkSession, data_dir: str, start="2024-01-02", end="2024-01-31") -> DataFrame:
 
 
@@ -75,6 +86,8 @@ if __name__ == "__main__":
 # DuckDB restatements, used to check the jobs.
 LOAD_BARS_SQL = f"""WITH {TYPED_BARS_CTE} SELECT * FROM bars"""
 
+TYPED_BAR_TABLE_SQL = LOAD_BARS_SQL
+
 BARS_IN_RANGE_SQL = f"""WITH {TYPED_BARS_CTE}
 SELECT * FROM bars WHERE Date BETWEEN DATE '2024-01-02' AND DATE '2024-01-31'"""
 
