@@ -158,3 +158,15 @@ def test_request_statuses(spark):
                    5: ("ok", None), 6: ("ok", "AAA"), 7: ("unknown_ticker", "ZZZZZ"),
                    8: ("unknown_ticker", None), 9: ("unknown_view", None), 10: ("reversed", None),
                    11: ("ok", "NA")}
+
+
+def test_request_checks_store_ok_and_set_aside_apart(spark, sf001):
+    from marketlens.plans.requests import run_request_checks
+    from marketlens.session import work_dir
+    out = work_dir(spark, "request-checks-test")
+    ok_path, bad_path = run_request_checks(spark, sf001, f"{out}/ok", f"{out}/set_aside")
+    ok, bad = spark.read.parquet(ok_path), spark.read.parquet(bad_path)
+    total = spark.read.parquet(f"{sf001}/dashboard_requests.parquet").count()
+    assert ok.count() + bad.count() == total
+    assert {r.status for r in ok.select("status").distinct().collect()} == {"ok"}
+    assert "ok" not in {r.status for r in bad.select("status").distinct().collect()}

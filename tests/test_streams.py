@@ -1,5 +1,7 @@
 """Streaming jobs: restart exactly once, stream equals batch, approximate bounds."""
 
+import pytest
+
 from marketlens.operators.feed import current_live_bars
 from marketlens.plans.inputs import messages
 from marketlens.streaming import live, rates
@@ -22,9 +24,11 @@ def test_live_latest_bars_equals_batch_rule(spark, sf001):
     assert same_rows([tuple(r) for r in streamed], [tuple(r) for r in batch]) is None
 
 
-def test_distinct_tickers_estimate_within_bounds(spark, sf001):
-    est = {r.window_start: r.tickers_est for r in rates.approx_distinct_tickers_per_minute(spark, sf001).collect()}
-    exact = {r[0].replace(tzinfo=None): r[1] for r in duck(sf001).sql(rates.EXACT_DISTINCT_TICKERS_PER_MINUTE_SQL).fetchall()}
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_distinct_tickers_estimate_within_bounds(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    est = {r.window_start: r.tickers_est for r in rates.approx_distinct_tickers_per_minute(spark, folder).collect()}
+    exact = {r[0].replace(tzinfo=None): r[1] for r in duck(folder).sql(rates.EXACT_DISTINCT_TICKERS_PER_MINUTE_SQL).fetchall()}
     assert set(est) == set(exact)
     close = sum(1 for w, v in exact.items() if abs(est[w] - v) <= 0.05 * v or (v == 0 and est[w] == 0))
     assert close >= 0.95 * len(exact)
@@ -32,9 +36,11 @@ def test_distinct_tickers_estimate_within_bounds(spark, sf001):
     assert all(est[w] == 0 for w, v in exact.items() if v == 0)
 
 
-def test_heavy_tickers_cover_all_heavy_and_no_light(spark, sf001):
-    got = {(r.window_start, r.Ticker): r.share_est for r in rates.approx_heavy_tickers(spark, sf001).collect()}
-    truth = {(r[0].replace(tzinfo=None), r[1]): r[2] for r in duck(sf001).sql(rates.EXACT_TICKER_SHARES_PER_HOUR_SQL).fetchall()}
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_heavy_tickers_cover_all_heavy_and_no_light(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    got = {(r.window_start, r.Ticker): r.share_est for r in rates.approx_heavy_tickers(spark, folder).collect()}
+    truth = {(r[0].replace(tzinfo=None), r[1]): r[2] for r in duck(folder).sql(rates.EXACT_TICKER_SHARES_PER_HOUR_SQL).fetchall()}
     for key, share in truth.items():
         if share >= 0.05:
             assert key in got
