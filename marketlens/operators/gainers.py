@@ -58,8 +58,6 @@ def period_stats(rows: DataFrame, group_cols=(), keys=("Ticker", "Company_Name")
 
 
 def board_order(keys=("Ticker", "Company_Name")):
-
-
     """Highest change first (nulls last), then the keys ascending."""
     return [F.desc_nulls_last("Pct_Change")] + [F.asc(k) for k in keys]
 
@@ -100,8 +98,6 @@ def trailing_range(rows: DataFrame, days: int = 7, date_col: str = "Date") -> Da
 
 
 def range_rows(rows: DataFrame, start, end, date_col: str = "Date") -> DataFrame:
-
-
     """Rows dated in ``[start, end]``, both included."""
     return rows.where(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 

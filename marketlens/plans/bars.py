@@ -43,29 +43,21 @@ def typed_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_in_range(spark: SparkSession, data_dir: str, start="2024-01-02", end="2024-01-31") -> DataFrame:
-
-
     """Typed bars whose trade date lies in ``[start, end]`` (both included), repeats kept."""
     return in_range(inputs.bars(spark, data_dir), start, end)
 
 
 def duplicate_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Ticker-days the bar file holds more than once: row count, distinct versions and close range."""
     return quality.duplicate_bars(inputs.raw_bars(spark, data_dir))
 
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Tickers whose company-name text varies (which splits them on the gainers board), with the most frequent name."""
     return quality.company_name_variants(inputs.raw_bars(spark, data_dir))
 
 
 def bar_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Raw Date texts that give no trade date, with how many rows and distinct tickers carry each."""
     return quality.date_rejects(inputs.raw_bars(spark, data_dir))
 

@@ -21,15 +21,11 @@ def trade_date_sql(x: str) -> str:
 
 
 def iso_date_sql(x: str) -> str:
-
-
     """A ``YYYY-MM-DD`` text as a date, else null."""
     return f"(CASE WHEN regexp_full_match({x}, '{ISO_DATE_RE}') THEN try_cast({x} AS DATE) END)"
 
 
 def nan_null_sql(x: str) -> str:
-
-
     """NaN as null."""
     return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
 
@@ -42,24 +38,18 @@ TYPED_BARS_CTE = f"""bars AS (
 
 
 def json_double_sql(j: str, field: str) -> str:
-
-
     """A JSON number field as a double; any other JSON type is null."""
     return (f"(CASE WHEN json_type({j}, '$.\"{field}\"') IN ('DOUBLE','UBIGINT','BIGINT')"
             f" THEN CAST(json_extract({j}, '$.\"{field}\"') AS DOUBLE) END)")
 
 
 def json_long_sql(j: str, field: str) -> str:
-
-
     """A JSON integer field as a bigint; any other JSON type is null."""
     return (f"(CASE WHEN json_type({j}, '$.\"{field}\"') IN ('UBIGINT','BIGINT')"
             f" THEN CAST(json_extract({j}, '$.\"{field}\"') AS BIGINT) END)")
 
 
 def json_text_sql(j: str, field: str) -> str:
-
-
     """A JSON string field as text; any other JSON type is null."""
     return (f"(CASE WHEN json_type({j}, '$.\"{field}\"') = 'VARCHAR'"
             f" THEN json_extract_string({j}, '$.\"{field}\"') END)")

@@ -32,16 +32,12 @@ def bar_messages(bars: DataFrame, years=(2024, 2026)) -> DataFrame:
 
 
 def in_key_order(messages: DataFrame, partitions: int | None = None) -> DataFrame:
-
-
     """Messages range-partitioned on (key, Date) and sorted within each partition."""
     n = partitions or messages.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return messages.repartitionByRange(int(n), "key", "Date").sortWithinPartitions("key", "Date")
 
 
 def write_message_folder(messages: DataFrame, folder: str) -> str:
-
-
     """Write messages to a folder in key and date order."""
     in_key_order(messages).write.mode("overwrite").parquet(folder)
     return folder
@@ -61,8 +57,6 @@ def export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv=None) -> None:
-
-
     """Command-line entry point of the backfill."""
     p = argparse.ArgumentParser(description="Export 2024-2026 bars as feed messages.")
     p.add_argument("--bars", required=True)

@@ -12,8 +12,6 @@ from marketlens.sources.tick_store import scan_tick_lines
 
 
 def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """The bar file as stored (Date as text); a missing file gives no rows."""
     return read_table(spark, data_dir, "daily_bars", missing_ok=True)
 
@@ -32,15 +30,11 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """The feed table, one row per record received."""
     return read_table(spark, data_dir, "bar_messages")
 
 
 def tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """The tick store as a table of lines with their file's commit state."""
     return read_table(spark, data_dir, "tick_lines")
 
@@ -51,8 +45,6 @@ def live_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """The dashboard requests."""
     return read_table(spark, data_dir, "dashboard_requests")
 

@@ -82,22 +82,16 @@ def sector_summary_range(spark: SparkSession, data_dir: str,
 
 
 def sector_summary_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Per calendar month and sector: mean of daily means and total volume."""
     return ops.sector_summary_by_month(inputs.rollup(spark, data_dir))
 
 
 def sector_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Days each sector leads all sectors on mean close and on total volume, over the whole range."""
     return ops.sector_leadership(inputs.rollup(spark, data_dir))
 
 
 def sector_leadership_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Sector leadership counted per calendar year."""
     return ops.sector_leadership(inputs.rollup(spark, data_dir), by_year=True)
 
@@ -123,8 +117,6 @@ def sector_daily_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv=None) -> None:
-
-
     """Command-line entry point of the rollup job."""
     p = argparse.ArgumentParser(description="Daily sector rollup of a bar file.")
     p.add_argument("--bars", required=True)

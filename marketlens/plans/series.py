@@ -21,15 +21,11 @@ def price_series(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
 
 
 def ohlc_series(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
-
-
     """Candlestick data (date, open, high, low, close) per ticker, in date order."""
     return ops.ohlc_series(price_series(spark, data_dir, tickers))
 
 
 def close_series(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
-
-
     """Line-chart data (date, close) per ticker, in date order."""
     return ops.close_series(price_series(spark, data_dir, tickers))
 
@@ -84,15 +80,11 @@ def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_spike_flags(spark: SparkSession, data_dir: str, threshold: float = 0.10) -> DataFrame:
-
-
     """Days whose close moved at least ``threshold`` from the previous close in the merged series."""
     return spike_flags(price_series(spark, data_dir), threshold)
 
 
 def known_tickers(bars: DataFrame) -> DataFrame:
-
-
     """The distinct non-null tickers of a bar frame."""
     return bars.where(F.col("Ticker").isNotNull()).select("Ticker").distinct()
 
@@ -104,15 +96,11 @@ def live_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_picklist(spark: SparkSession, data_dir: str, preferred: str = ops.DEFAULT_TICKER) -> DataFrame:
-
-
     """Tickers in order of first appearance, the dashboard's default flagged."""
     return ops.ticker_picklist(inputs.bars(spark, data_dir), preferred)
 
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Per ticker: first and last trade date, all rows and distinct dated days (date-picker bounds)."""
     return coverage(inputs.bars(spark, data_dir))
 

@@ -80,8 +80,6 @@ def merge_live_bars(spark: SparkSession, target: str, live: DataFrame) -> DataFr
 
 
 def read_store(spark: SparkSession, target: str) -> DataFrame:
-
-
     """The stored bar table without its partition column."""
     return spark.read.parquet(target).select(*STORE_COLUMNS)
 
@@ -99,8 +97,6 @@ def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_rollup_store(rollup: DataFrame, target: str) -> str:
-
-
     """Store a rollup partitioned by month."""
     _write_partitioned(rollup.withColumn("month", month_start("Date_Only")), target, "month")
     return target

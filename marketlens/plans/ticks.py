@@ -19,8 +19,6 @@ def scan_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_store_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Committed store lines the readers drop, with the reason (not_json or no_date)."""
     return bad_lines(inputs.tick_lines(spark, data_dir))
 

@@ -20,15 +20,11 @@ DECLARED = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-
-
     """The Parquet path of a named table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
-
-
     """An empty frame with the given schema."""
     return spark.createDataFrame([], schema)
 

@@ -90,8 +90,6 @@ def bad_lines(tick_lines: DataFrame) -> DataFrame:
 
 
 def empty_ticks(spark: SparkSession) -> DataFrame:
-
-
     """An empty frame of store ticks."""
     return empty(spark, TICK_ROW_SCHEMA)
 

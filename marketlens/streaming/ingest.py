@@ -91,15 +91,11 @@ def restart_check(spark: SparkSession, messages: DataFrame, out: str) -> DataFra
 
 
 def ingest_ticks_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """The ingest stopped part way and restarted on its checkpoint; the store read back."""
     return restart_check(spark, read_table(spark, data_dir, "bar_messages"), work_dir(spark, "ingest-restart"))
 
 
 def main(argv=None) -> None:
-
-
     """Command-line entry point: run the ingest until stopped."""
     p = argparse.ArgumentParser(description="Ingest feed messages into the JSON tick store.")
     p.add_argument("--source", help="folder of feed Parquet files")

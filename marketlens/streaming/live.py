@@ -90,7 +90,6 @@ class SectorRollupUpdater:
         self.snapshots = snapshots
 
     def previous_snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
-
         """The rollup snapshot written by the last batch before ``batch_id``."""
         rows = self.snapshots.versions(spark)
         if rows is None:
@@ -115,7 +114,6 @@ class SectorRollupUpdater:
             batch.unpersist()
 
     def add(self, spark: SparkSession, signed: DataFrame, batch_id: int) -> DataFrame:
-
         """The previous snapshot plus a batch's signed contributions."""
         sign = F.col("sign")
         price = F.col("Close").cast("decimal(38,18)")
@@ -166,8 +164,6 @@ def start_live_sector_daily(stream: DataFrame, folder: str, checkpoint: str, ref
 
 
 def read_live_sector_daily(spark: SparkSession, folder: str) -> DataFrame:
-
-
     """The running rollup as of its last snapshot."""
     return latest_snapshot(VersionedTable(f"{folder}/rollup"), spark)
 
@@ -186,8 +182,6 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
 
 
 def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """The feed table streamed through the dedup; each seq once, read back from the sink."""
     out = work_dir(spark, "dedup")
     writer = (dedup_stream(feed_stream(spark, data_dir, glob="bar_messages.parquet"))

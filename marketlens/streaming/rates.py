@@ -66,8 +66,6 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Records per second of arrival time, every record counted."""
     table = _run_versioned(spark, tick_rate_stream(_feed(spark, data_dir)), "tick-rate", ("window_start",))
     return table.latest(spark, ("window_start",), "window_start timestamp, ticks bigint")
@@ -81,8 +79,6 @@ def top_per_window(counts: DataFrame, k: int) -> DataFrame:
 
 
 def most_active_tickers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-
-
     """Per minute of arrival time, the ``k`` tickers with the most records."""
     table = _run_versioned(spark, ticker_counts_stream(_feed(spark, data_dir), "1 minute"), "most-active",
                            ("window_start", "Ticker"))
@@ -91,8 +87,6 @@ def most_active_tickers(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def approx_distinct_tickers_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-
-
     """Estimated distinct tickers per minute of arrival time."""
     table = _run_versioned(spark, distinct_tickers_stream(_feed(spark, data_dir)), "distinct-tickers",
                            ("window_start",))

@@ -47,7 +47,6 @@ class VersionedTable:
         self.base_partition = base_partition
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-
         """Store one micro-batch (overwriting a retried one) and compact when due."""
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         if self.keys and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
