@@ -24,6 +24,8 @@ def one_col(spark, values, dtype):
     ("2024-01-02T10:00:00", dt.date(2024, 1, 2)),
     ("n/a", None), ("2021-13-45", None), ("#VALUE!", None), ("", None), ("  ", None),
     (None, None), ("junk", None), ("2024-02-30", None), ("2024", None),
+    ("2024-01-01 22:00:00-03:30", dt.date(2024, 1, 2)), ("2024-01-02T23:59:59.999999+00:00", dt.date(2024, 1, 2)),
+    ("2024-02-29", dt.date(2024, 2, 29)), ("2023-02-29", None), ("2024-01-02T00:30:00+01:00", dt.date(2024, 1, 1)),
 ])
 def test_trade_date(spark, text, expected):
     got = one_col(spark, [text], "string").select(trade_date(F.col("x"))).first()[0]
@@ -71,3 +73,28 @@ def test_pct_change_null_on_zero_or_null_open(spark):
 def test_nan_to_null(spark):
     got = [r[0] for r in one_col(spark, [float("nan"), 1.5, None], "double").select(nan_to_null(F.col("x"))).collect()]
     assert got == [None, 1.5, None]
+
+
+def test_labels_round_like_python_on_many_tie_heavy_values(spark):
+    import random
+    rng = random.Random(5)
+    values = [k / 8 for k in range(-4000, 4000, 3)]
+    values += [rng.uniform(-1e4, 1e4) for _ in range(2000)]
+    values += [round(rng.uniform(-100, 100), 3) for _ in range(2000)]
+    volumes = [rng.choice([rng.randrange(0, 10**6), rng.randrange(10**6, 10**9), rng.randrange(10**9, 10**13)])
+               for _ in range(3000)] + [999_999, 1_000_000, 999_999_999, 1_000_000_000, 1_125_000, 1_135_000]
+
+    def py_pct(x):
+        return ("+" if x > 0 else "") + f"{x:.2f}" + "%"
+
+    def py_vol(v):
+        if v >= 1e9:
+            return f"{v / 1e9:.2f}B"
+        if v >= 1e6:
+            return f"{v / 1e6:.2f}M"
+        return str(v)
+
+    got = [r[0] for r in one_col(spark, values, "double").select(pct_label(F.col("x"))).collect()]
+    assert got == [py_pct(x) for x in values]
+    got = [r[0] for r in one_col(spark, volumes, "bigint").select(volume_label(F.col("x"))).collect()]
+    assert got == [py_vol(v) for v in volumes]
