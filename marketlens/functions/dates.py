@@ -46,8 +46,10 @@ def trade_date(c: Column | str) -> Column:
     s = _col(c)
     zoned = s.rlike(ZONE_SUFFIX_PATTERN)
     instant = F.when(zoned, s).otherwise(F.concat(s, F.lit("Z"))).try_cast("timestamp")
-    return (F.when(s.rlike(ISO_DATE_PATTERN), s.try_cast("date"))
-             .when(s.rlike(ISO_DATETIME_PATTERN), utc_day(instant)))
+    # A length test first keeps each row to one or two regex matches.
+    n = F.length(s)
+    return (F.when((n == 10) & s.rlike(ISO_DATE_PATTERN), s.try_cast("date"))
+             .when((n > 10) & s.rlike(ISO_DATETIME_PATTERN), utc_day(instant)))
 
 
 def month_start(c: Column | str) -> Column:
