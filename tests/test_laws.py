@@ -64,3 +64,19 @@ def test_replaying_store_lines_leaves_the_series_unchanged(spark, folder):
     once = [tuple(r) for r in price_series(bars, scan_tick_lines(lines)).collect()]
     replayed = [tuple(r) for r in price_series(bars, scan_tick_lines(lines.unionByName(lines))).collect()]
     assert same_rows(once, replayed) is None
+
+
+def test_exported_messages_decode_back_to_their_bars(spark, folder):
+    from marketlens.plans.export import bar_messages
+    from marketlens.schemas import TICK_SCHEMA
+    bars = inputs.bars(spark, folder)
+    msgs = bar_messages(bars)
+    decoded = msgs.select("key", "Date", F.from_json("value", TICK_SCHEMA).alias("d")).select(
+        "key", "Date", "d.Ticker", "d.Open", "d.High", "d.Low", "d.Close", "d.Volume",
+        F.col("d.Date").alias("date_text"))
+    got = [tuple(r) for r in decoded.select("key", "Date", "Ticker", "Open", "High", "Low", "Close", "Volume").collect()]
+    want = [tuple(r) for r in bars.where(
+        (F.col("Date") >= F.lit("2024-01-01").cast("date")) & (F.col("Date") < F.lit("2027-01-01").cast("date")))
+        .select(F.col("Ticker").alias("key"), "Date", "Ticker", "Open", "High", "Low", "Close", "Volume").collect()]
+    assert same_rows(got, want) is None
+    assert decoded.where(F.col("date_text") != F.date_format("Date", "yyyy-MM-dd")).count() == 0
