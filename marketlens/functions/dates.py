@@ -32,7 +32,7 @@ def _col(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """A ``YYYY-MM-DD`` text as a date; any other text, or an impossible date, is null."""
     s = _col(c)
-    return F.when(s.rlike(ISO_DATE_PATTERN), s.try_cast("date"))
+    return F.when((F.length(s) == 10) & s.rlike(ISO_DATE_PATTERN), s.try_cast("date"))
 
 
 def utc_day(ts: Column) -> Column:
