@@ -29,6 +29,15 @@ from marketlens.plans.sectors import TICKER_SECTORS_SQL_CTE
 
 STORE_COLUMNS = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "source", "seq"]
 ROLLUP_COLUMNS = ["Date_Only", "Sector", "Avg_Close_Price", "Total_Volume"]
+# Stored layouts, month being the partition column; declared so that an empty
+# store (no partitions yet) still reads as a typed, empty table.
+STORE_SCHEMA = ("Ticker string, Date date, Open double, High double, Low double, Close double, "
+                "Volume bigint, source string, seq bigint, month date")
+ROLLUP_STORE_SCHEMA = "Date_Only date, Sector string, Avg_Close_Price double, Total_Volume bigint, month date"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def _clustered(df: DataFrame, part_col: str) -> DataFrame:
@@ -69,19 +78,19 @@ def merge_live_bars(spark: SparkSession, target: str, live: DataFrame) -> DataFr
                            F.lit("live").alias("source"), F.col("seq").cast("long"),
                            month_start("Date").alias("month"))
     months = incoming.select("month").distinct()
-    stored = spark.read.parquet(target).join(months, "month", "left_semi")
+    stored = _read(spark, target, STORE_SCHEMA).join(months, "month", "left_semi")
     ranked = stored.unionByName(incoming).withColumn("is_live", F.col("source") == "live")
     merged = keep_winner(ranked, rank_fields=("is_live", "seq", "Close", "Volume", "Open", "High", "Low"),
                          carry=("source", "month"))
     staging = work_dir(spark, "bar-merge-staging")
     _write_partitioned(merged.select(*STORE_COLUMNS, "month"), staging, "month")
-    _overwrite_partitions(spark.read.parquet(staging), target, "month")
+    _overwrite_partitions(_read(spark, staging, STORE_SCHEMA), target, "month")
     return incoming
 
 
 def read_store(spark: SparkSession, target: str) -> DataFrame:
     """The stored bar table without its partition column."""
-    return spark.read.parquet(target).select(*STORE_COLUMNS)
+    return _read(spark, target, STORE_SCHEMA).select(*STORE_COLUMNS)
 
 
 def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +123,11 @@ def refresh_rollup_days(spark: SparkSession, rollup_target: str, bar_store: Data
                                 sectors=sectors)
     fresh = fresh.withColumn("month", month_start("Date_Only"))
     months = days.select(month_start("Date_Only").alias("month")).distinct()
-    kept = (spark.read.parquet(rollup_target).join(months, "month", "left_semi")
+    kept = (_read(spark, rollup_target, ROLLUP_STORE_SCHEMA).join(months, "month", "left_semi")
                  .join(days, "Date_Only", "left_anti"))
     staging = work_dir(spark, "rollup-merge-staging")
     _write_partitioned(kept.unionByName(fresh).select(*ROLLUP_COLUMNS, "month"), staging, "month")
-    _overwrite_partitions(spark.read.parquet(staging), rollup_target, "month")
+    _overwrite_partitions(_read(spark, staging, ROLLUP_STORE_SCHEMA), rollup_target, "month")
 
 
 def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +151,7 @@ def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         sectors.unpersist()
         live.unpersist()
-    return spark.read.parquet(rollup_target).select(*ROLLUP_COLUMNS)
+    return _read(spark, rollup_target, ROLLUP_STORE_SCHEMA).select(*ROLLUP_COLUMNS)
 
 
 # DuckDB restatements, used to check the jobs.

@@ -11,6 +11,8 @@ from marketlens.session import work_dir
 from marketlens.sources.tick_store import bad_lines, file_health, scan_tick_lines
 
 COMPACT_COLUMNS = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "seq", "ingest_ts"]
+COMPACT_SCHEMA = ("Ticker string, Open double, High double, Low double, Close double, Volume bigint, "
+                  "seq bigint, ingest_ts timestamp, Date date")
 
 
 def scan_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted store, read back from the written table; the source is untouched."""
     target = work_dir(spark, "compact-ticks")
     compact_store(scan_tick_store(spark, data_dir), target)
-    return spark.read.parquet(target).select(*COMPACT_COLUMNS)
+    return spark.read.schema(COMPACT_SCHEMA).parquet(target).select(*COMPACT_COLUMNS)
 
 
 # DuckDB restatements, used to check the jobs.
