@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlens.llm.tables import read_corpus_table, remainder, slices
 
@@ -232,12 +233,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     return ToxicityModel(stems, _fit(found, np.array([r["toxic"] for r in rows], float)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a ``toxicity`` score from 0 to 1; every other column stays.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``score`` from 0 to 1; every other column stays.
 
     Null and empty texts score as a text without any match.
     """
-    schema = docs.schema
+    rest = docs.drop(score)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = StemMatcher(list(model.stems))
@@ -245,9 +246,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             found = [features(t, matcher) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(model.scores(np.array(found).reshape(-1, 2)))],
-                [*batch.schema.names, "toxicity"])
+                [*batch.schema.names, score])
 
-    return docs.mapInArrow(run, schema.add("toxicity", "double") if "toxicity" not in schema.names else schema)
+    return rest.mapInArrow(run, StructType([*rest.schema, StructField(score, DoubleType())]))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,5 +271,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that do not score as toxic, with the columns they came with."""
     labels = read_corpus_table(spark, data_dir, "labels").where(remainder("doc_id", 3) != 1)
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels), "_toxicity")
+    return scored.where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
