@@ -121,11 +121,12 @@ def mix_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     def cut(text, n):
         return text.combine(n, first_words)
 
-    sized = docs.withColumn("size", word_count()) if "size" not in docs.columns else docs
-    mixed = mix_sources(sized.select(*docs.columns, "size") if sized is not docs else docs)
-    whole = F.floor(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    full = mixed.where("taken >= size and size > 0").withColumn("_n", F.explode(F.array_repeat(F.lit(0), whole)))
-    part = mixed.where("taken % greatest(size, 1) > 0").withColumn("text", cut("text", F.expr("taken % size")))
+    sized = docs.select("doc_id", "source", word_count().alias("size"), F.struct(*docs.columns).alias("doc"))
+    mixed = mix_sources(sized)
+    times = F.floor(F.col("taken") / F.col("size")).cast("int")
+    full = mixed.where("size > 0 and taken >= size").select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")
+    part = mixed.where("size > 0 and taken % size > 0").select("doc.*", F.expr("taken % size").alias("_words"))
+    part = part.withColumn("text", cut("text", "_words"))
     if "n_chars" in docs.columns:
         part = part.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return full.select(*docs.columns).unionByName(part.select(*docs.columns))
+    return full.unionByName(part.select(*docs.columns))
