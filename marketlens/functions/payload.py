@@ -17,6 +17,8 @@ from marketlens.schemas import TICK_SCHEMA
 
 TEXT_FIELDS = ("Ticker", "Company_Name", "Sector", "Industry")
 NUMBER_FIELDS = ("Open", "High", "Low", "Close", "Adj_Close")
+#: Single quotes, NaN and Infinity are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -31,7 +33,7 @@ def is_json_object(text: Column) -> Column:
 
 def decode_fields(text: Column, schema=TICK_SCHEMA) -> Column:
     """Parse a payload text into a struct with the given fields."""
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, STRICT_JSON)
 
 
 def encode_bar(date: Column, row_cols: dict[str, Column]) -> Column:

@@ -44,8 +44,11 @@ def write_message_folder(messages: DataFrame, folder: str) -> str:
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
-    """Send the messages to a Kafka topic keyed by ticker (needs the Kafka connector)."""
-    (in_key_order(messages)
+    """Send the messages to a Kafka topic keyed by ticker (needs the Kafka connector).
+
+    Each ticker is sent by one task, so its dates arrive in order.
+    """
+    (messages.repartition("key").sortWithinPartitions("key", "Date")
         .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 

@@ -37,6 +37,7 @@ def read_raw_bars(spark: SparkSession, path: str, fmt: str = "parquet",
         return (spark.read.schema(RAW_BAR_SCHEMA)
                 .option("header", "true")
                 .option("nullValue", "")
+                .option("escape", '"')
                 .option("mode", "PERMISSIVE")
                 .csv(path))
     except AnalysisException as exc:

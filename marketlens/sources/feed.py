@@ -74,6 +74,15 @@ def feed_stream(spark: SparkSession, path: str, glob: str | None = None,
     return reader.load(path)
 
 
+def feed_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stream of the ``bar_messages`` table of a data folder.
+
+    The table may be one Parquet file or a folder of part files: a pattern that
+    only its own name matches finds either.
+    """
+    return feed_stream(spark, f"{data_dir.rstrip('/')}/bar_messages.parque[t]")
+
+
 def kafka_feed_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "latest") -> DataFrame:
     """A stream of feed records from a Kafka topic (needs the Kafka connector).

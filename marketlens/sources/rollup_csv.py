@@ -66,11 +66,10 @@ def write_rollup_with_fallback(rollup: DataFrame, primary: str, fallback: str |
 def export_sorted_csv(rollup: DataFrame, path: str) -> str:
     """One headed CSV file (a folder holding a single part) sorted by date then sector, nulls first.
 
-    The sort is a parallel range sort; ``coalesce(1)`` then concatenates the
-    sorted ranges in order, so only the bounded-size rollup meets in one task.
+    The rollup has a row per day and sector, so one task sorts and writes it.
     """
-    (rollup.orderBy(F.asc_nulls_first("Date_Only"), F.asc_nulls_first("Sector"))
-           .coalesce(1)
+    (rollup.repartition(1)
+           .sortWithinPartitions(F.asc_nulls_first("Date_Only"), F.asc_nulls_first("Sector"))
            .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))
     return path
 

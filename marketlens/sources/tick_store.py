@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import iso_date
 from marketlens.functions.numbers import nan_to_null
-from marketlens.functions.payload import is_json_object
+from marketlens.functions.payload import decode_fields, is_json_object
 from marketlens.schemas import TICK_LINE_FIELDS, TICK_ROW_SCHEMA
 from marketlens.sources.tables import empty
 
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """
     text = F.col(line_col)
     parsed = lines.select(*[F.col(c) for c in keep], is_json_object(text).alias("is_object"),
-                          F.from_json(text, TICK_LINE_FIELDS).alias("_d"))
+                          decode_fields(text, TICK_LINE_FIELDS).alias("_d"))
     d = F.col("_d")
     return parsed.select(
         *[F.col(c) for c in keep],

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.schemas import STORED_TICK_SCHEMA
 from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.session import build_session, use_utc, work_dir
-from marketlens.sources.feed import decode_ticks, feed_stream, kafka_feed_stream, land_feed_files
+from marketlens.sources.feed import decode_ticks, feed_stream, feed_table_stream, kafka_feed_stream, land_feed_files
 from marketlens.sources.tables import read_table
 from marketlens.streaming.sinks import run_available
 
@@ -64,7 +64,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole feed table as a stream and read the store back."""
     out = work_dir(spark, "ingest")
-    stream = feed_stream(spark, data_dir, glob="bar_messages.parquet")
+    stream = feed_table_stream(spark, data_dir)
     run_available(tick_writer(stream, f"{out}/store", f"{out}/checkpoint"), spark)
     return read_store(spark, f"{out}/store")
 

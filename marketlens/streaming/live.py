@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.schemas import MESSAGE_SCHEMA
 from marketlens.session import work_dir
-from marketlens.sources.feed import dated_ticks, feed_stream
+from marketlens.sources.feed import dated_ticks, feed_stream, feed_table_stream
 from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
 
 BAR_FIELDS = ["Open", "High", "Low", "Close", "Volume", "seq", "ingest_ts"]
@@ -57,7 +57,7 @@ def live_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table run through the current-bars stream; the stored result read back."""
     out = work_dir(spark, "live-bars")
     table = current_bars_table(f"{out}/bars")
-    writer = (current_bars_stream(feed_stream(spark, data_dir, glob="bar_messages.parquet"))
+    writer = (current_bars_stream(feed_table_stream(spark, data_dir))
               .writeStream.outputMode("update")
               .option("checkpointLocation", f"{out}/checkpoint")
               .foreachBatch(table.writer()))
@@ -171,7 +171,7 @@ def read_live_sector_daily(spark: SparkSession, folder: str) -> DataFrame:
 def live_sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running daily sector rollup over the feed's current bars (an empty Sector is null)."""
     out = work_dir(spark, "live-sectors")
-    stream = feed_stream(spark, data_dir, glob="bar_messages.parquet")
+    stream = feed_table_stream(spark, data_dir)
     run_available(sector_rollup_writer(stream, out, f"{out}/checkpoint"), spark)
     return read_live_sector_daily(spark, out)
 
@@ -184,7 +184,7 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
 def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table streamed through the dedup; each seq once, read back from the sink."""
     out = work_dir(spark, "dedup")
-    writer = (dedup_stream(feed_stream(spark, data_dir, glob="bar_messages.parquet"))
+    writer = (dedup_stream(feed_table_stream(spark, data_dir))
               .writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/checkpoint")
               .option("path", f"{out}/messages"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.payload import decode_fields, payload_text
 from marketlens.plans.duckdb_sql import json_object_sql, json_text_sql
 from marketlens.session import work_dir
-from marketlens.sources.feed import feed_stream
+from marketlens.sources.feed import feed_stream, feed_table_stream
 from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
 
 LATENESS = "15 minutes"
@@ -62,7 +62,7 @@ def _run_versioned(spark: SparkSession, agg: DataFrame, name: str, keys) -> Vers
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_stream(spark, data_dir, glob="bar_messages.parquet")
+    return feed_table_stream(spark, data_dir)
 
 
 def tick_rate(spark: SparkSession, data_dir: str) -> DataFrame:
