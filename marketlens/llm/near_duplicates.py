@@ -9,9 +9,10 @@ stop after one or two visits per shingle.
 Documents with equal sets are one class, so copies cost nothing further.
 Classes that share a band of the signature are candidates, and links are
 confirmed on full sets.  Within a band's bucket only one pivot is compared with
-all others; members that end up connected need no comparison with each other,
-and the rest are compared across components, in further pivot rounds while
-there are many.  A link at the threshold escapes all bands with a probability
+all others, the member that shares most of its shingles.  Members that end up
+connected need no comparison with each other.  Of the rest, those with many
+shingles that no other candidate has cannot link to anything; what remains is
+compared across components, in further pivot rounds while there are many.  A link at the threshold escapes all bands with a probability
 of (1 - 0.75 ** 4) ** 32, or 5 in a million.
 """
 
@@ -24,17 +25,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read_corpus_table, slices, stored
+from marketlens.llm.tables import SLICE_BYTES, read_corpus_table, slices, stored
 
 SHINGLE = 5
 SLOTS = 128
 ROWS_PER_BAND = 4
 SIMILAR = 75
 CACHED_WORDS = 400_000
-PAIRS_PER_MEMBER = 4
+PAIRS_PER_MEMBER = 64
 BROADCAST_ROWS = 4_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                         0xA0761D6478BD642F], np.uint64)
@@ -155,29 +156,61 @@ def union_find(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle once per slice, with the node that has it, or null if several have."""
+    for batch in slices(batches, "shingles", 4 * SLICE_BYTES):
+        sets = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
+        values, first, times = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        owner = np.repeat(batch.column("node").to_numpy(), [len(s) for s in sets])[first]
+        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(owner, mask=times > 1)], ["shingle", "node"])
+
+
+def shared_sizes(sets: DataFrame) -> DataFrame:
+    """(node, n, shared) of each set: its size, and how many of its shingles any other set has."""
+    lone = (sets.select("node", "shingles").mapInArrow(_owners, "shingle long, node long")
+                .groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node"))
+                .where("times = 1 and node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("lone")))
+    return (sets.select("node", (F.length("shingles") / 8).cast("long").alias("n")).join(lone, "node", "left")
+                .select("node", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("shared")))
+
+
+def _may_link(a: str, b: str) -> Column:
+    """False where two sets share too little with any set at all to be similar."""
+    shared = F.least(f"{a}.shared", f"{b}.shared")
+    return 100 * shared >= SIMILAR * (F.col(f"{a}.n") + F.col(f"{b}.n") - shared)
+
+
 def link_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) of the nodes that have links, from ``members``: the nodes of each shared bucket."""
     links: list[DataFrame] = []
+    members = members.join(stored(shared_sizes(sets), "shared-sizes"), "node").select(
+        "bucket", F.struct("node", "n", "shared").alias("x"))
     while True:
-        pivots = members.groupBy("bucket").agg(F.min("node").alias("a"))
-        against = members.join(pivots, "bucket").where("node <> a")
-        pairs = against.select("a", F.col("node").alias("b")).distinct()
+        smallest = members.groupBy("bucket").agg(F.min("x.n").alias("low"))
+        members = stored(members.join(smallest, "bucket").where(  # the others have no possible partner here
+            100 * F.col("x.shared") >= SIMILAR * F.greatest("x.n", F.expr("x.n + low - x.shared"))).drop("low"), "open")
+        pivots = members.groupBy("bucket").agg(
+            F.min_by("x", F.struct(-F.col("x.shared") / F.col("x.n"), "x.node")).alias("p"))
+        against = members.join(pivots, "bucket").where("x.node <> p.node")
+        pairs = against.where(_may_link("p", "x")).select(
+            F.least("p.node", "x.node").alias("a"), F.greatest("p.node", "x.node").alias("b")).distinct()
         links.append(stored(confirmed(pairs, sets), "similar"))
         roots = union_find(reduce(DataFrame.union, links))
-        labelled = (against.select("bucket", "node").join(roots, "node", "left")
-                           .select("bucket", "node", F.coalesce("root", "node").alias("root")))
-        parts = labelled.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-        apart = (parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("n2"))
-                      .where("n * n > n2"))
-        members = stored(labelled.join(apart.select("bucket", "n", "n2"), "bucket"), "unsettled")
-        left = members.agg(F.count(F.lit(1)), F.sum((F.col("n") * F.col("n") - F.col("n2")) / F.col("n") / 2)).first()
-        if not left[0]:
+        labelled = (against.select("bucket", "x", F.col("x.node").alias("node")).join(roots, "node", "left")
+                           .select("bucket", "x", F.coalesce("root", "node").alias("root")))
+        parts = labelled.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("k"))
+        apart = (parts.groupBy("bucket").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("k2"))
+                      .where("k * k > k2"))
+        members = stored(labelled.join(apart, "bucket"), "unsettled")
+        rows, pairs_left = members.agg(F.count(F.lit(1)), F.sum((F.col("k") - F.col("k2") / F.col("k")) / 2)).first()
+        if not rows:
             return roots
-        if left[1] <= PAIRS_PER_MEMBER * left[0]:
+        if pairs_left <= PAIRS_PER_MEMBER * rows:
             break
-        members = members.select("bucket", "node")
-    a, b = (members.select("bucket", F.col("node").alias(x), F.col("root").alias(f"_{x}")) for x in "ab")
-    pairs = a.join(b, "bucket").where("_a < _b").select("a", "b").distinct()
+        members = members.select("bucket", "x")
+    left, right = (members.select("bucket", F.col("x").alias(x), F.col("root").alias(f"{x}_root")) for x in "pq")
+    pairs = (left.join(right, "bucket").where("p_root < q_root").where(_may_link("p", "q"))
+                 .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct())
     links.append(stored(confirmed(pairs, sets), "similar"))
     return union_find(reduce(DataFrame.union, links))
 
