@@ -29,8 +29,8 @@ from marketlens.llm.tables import read_corpus_table, slices, stored, text_or_emp
 
 LENGTH = 50
 KEY_LENGTH = 24
-PACK_BYTES = 1 << 20
-BUCKET_BYTES = 1 << 22
+PACK_BYTES = 3 << 18
+BUCKET_BYTES = 3 << 20
 HEAVY = 20_000
 BROADCAST_BYTES = 1 << 26
 
@@ -172,7 +172,7 @@ def _send_texts(buckets: int):
             alone = heavy[texts.run_key[own_run[left]]]
             first, count = _runs(own_run[left], left - np.arange(len(left)), np.where(alone, left, -1))
             at, head = texts.at[some[left[first]]], left[first]
-            to = _bucket(np.where(alone[first], gram[head], texts.key[some[head]]), buckets)
+            to = _bucket(np.where(alone[first], gram[head], texts.key[some[head]]), 2 * buckets)
             order = np.argsort(to, kind="stable")
             begin, n = _runs(to[order])
             for a, k in zip(begin, n, strict=True):
