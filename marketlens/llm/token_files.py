@@ -26,7 +26,7 @@ from marketlens.session import work_dir
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 LONGEST_CODE = 18
-BLOCK = 256
+BLOCK = 128
 SEGMENT_IDS = 1 << 19
 
 
@@ -120,10 +120,10 @@ def _as_ids(raw: bytes, width: int) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in slices(batches, "ids"):
-        for width, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            found = np.bincount(_as_ids(ids, width), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        width = batch.column("width")[0].as_py()
+        found = np.bincount(_as_ids(b"".join(batch.column("ids").to_pylist()), width), minlength=len(total))
+        found[: len(total)] += total
+        total = found
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -141,15 +141,14 @@ def write_token_files(ids: DataFrame, path: str) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, shard, start = Codebook(*book.value), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "ids", SEGMENT_IDS * 2):
-            found = [_as_ids(i, w) for w, i in zip(batch.column("width").to_pylist(), batch.column("ids").to_pylist(),
-                                                   strict=True)]
-            joined = np.concatenate(found)
+            width, raw = batch.column("width")[0].as_py(), batch.column("ids").to_pylist()
+            joined = _as_ids(b"".join(raw), width)
             stream, checkpoints = codes.encode(joined)
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "start": pa.array([start], pa.int64()),
                 "n_tokens": pa.array([len(joined)], pa.int64()),
                 "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                "lengths": pa.array([[len(f) for f in found]], pa.list_(pa.int64())),
+                "lengths": pa.array([[len(r) // width for r in raw]], pa.list_(pa.int64())),
                 "checkpoints": pa.array([checkpoints.astype("<i8").tobytes()], pa.binary()),
                 "stream": pa.array([stream], pa.binary())})
             start += len(joined)

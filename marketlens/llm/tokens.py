@@ -9,11 +9,28 @@ are tokenized whole.
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+SIMPLE_LETTERS = "\u0250"  # Latin letters end here; none of them joins with its neighbours
+
+
+class _Letters(dict):
+    """What the model sees for each letter, as ``str.translate`` asks for it."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        letter, normalizer = chr(code), self.tokenizer.normalizer
+        seen = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
+        self[code] = "".join(piece for piece, _ in seen)
+        return self[code]
 
 
 class WordEncoder:
@@ -24,29 +41,51 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.wide = self.tokenizer.get_vocab_size() > 1 << 16
+        self.dtype = np.dtype("<u4" if self.wide else "<u2")
         self.cached_words = cached_words
         self.words: dict[str, bytes | None] = {}
+        [(seen, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+        self.mark = seen.removesuffix("a")  # what the model sees in place of the space
+        self.letters = _Letters(self.tokenizer)
+        self.tails = {"": b""}
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.dtype).tobytes()
 
     def _direct(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        return [self._pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of words that follow a space; None marks pieces that are not one word."""
+        rest, model = [], self.tokenizer.model
+        for word in new:
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha() and max(stem) < SIMPLE_LETTERS:  # nothing to split: straight to the model
+                tail = word[len(stem):]
+                if tail not in self.tails:
+                    self.tails[tail] = self._direct([tail])[0]
+                found = model.tokenize(self.mark + stem.translate(self.letters))
+                self.words[word] = self._pack([token.id for token in found]) + self.tails[tail]
+            elif word and not word[0].isspace() and not word[-1].isspace():
+                rest.append(word)
+            else:
+                self.words[word] = None
+        self.words.update(zip(rest, self._direct([" " + w for w in rest]), strict=True))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Per text its ids and then ``end_id``, as little-endian integers of ``dtype``."""
-        end = np.array([end_id], self.dtype).tobytes()
+        end, ids, known = self._pack([end_id]), [], self.words.__getitem__
         split = [(t or "").split(" ") for t in texts]
+        heads = self._direct([s.pop(0) if len(s) == 1 or s[0] and not s[0][-1].isspace() else "" for s in split])
         if len(self.words) > self.cached_words:
             self.words.clear()
-        new = [w for w in set().union(*(s[1:] for s in split)) if w not in self.words]
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(new))
-        self.words.update(zip(plain, self._direct([" " + w for w in plain]), strict=True))
-        ids, heads = [], self._direct([s[0] for s in split])
+        self._learn(set(chain.from_iterable(split)).difference(self.words))
         for text, words, head in zip(texts, split, heads, strict=True):
-            rest = [self.words[w] for w in words[1:]]
-            whole = None in rest or rest and (not words[0] or words[0][-1].isspace())
-            ids.append((self._direct([text])[0] if whole else head + b"".join(rest)) + end)
+            try:
+                ids.append(head + b"".join(map(known, words)) + end)
+            except TypeError:  # white space beyond single spaces
+                ids.append(self._direct([text])[0] + end)
         return ids
 
 
