@@ -29,7 +29,7 @@ from marketlens.llm.tables import read_corpus_table, slices, stored, text_or_emp
 
 LENGTH = 50
 KEY_LENGTH = 24
-PACK_BYTES = 3 << 18
+PACK_BYTES = 3 << 17
 BUCKET_BYTES = 3 << 20
 HEAVY = 20_000
 BROADCAST_BYTES = 1 << 26
@@ -41,13 +41,15 @@ def _paired(left: np.ndarray, right: np.ndarray, offset: int) -> np.ndarray:
     return mixed(left[:n] * MULTIPLIERS[0] + right[offset : offset + n])
 
 
-def identifiers(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Per position, identifiers of its next 24 and 50 bytes; ``data`` is read as if zeros followed."""
+def identifiers(data: bytes, length: int) -> np.ndarray:
+    """An identifier of the next ``length`` bytes (24 or 50) per position; ``data`` is read as if zeros followed."""
     raw = np.frombuffer(data + bytes(2 * LENGTH), np.uint8)
-    eight = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
-    sixteen = _paired(eight, eight, 8)
-    thirty_two = _paired(sixteen, sixteen, 16)
-    return _paired(sixteen, eight, 16), _paired(thirty_two, thirty_two, LENGTH - 32)[: len(data)]
+    found = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
+    if length == KEY_LENGTH:
+        return _paired(_paired(found, found, 8), found, 16)
+    for width in (8, 16, LENGTH - 32):
+        found = _paired(found, found, width)
+    return found[: len(data)]
 
 
 def _starts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +100,8 @@ class _Texts:
     def __init__(self, row: dict):
         self.doc_ids, self.sizes = np.array(row["doc_ids"], np.int64), np.array(row["sizes"], np.int64)
         self.at, self.doc = _starts(self.sizes)
-        short, long = identifiers(row["data"])
-        self.key, self.gram = _keys(short, len(row["data"]))[self.at], long[self.at]
+        self.key = _keys(identifiers(row["data"], KEY_LENGTH), len(row["data"]))[self.at]
+        self.gram = identifiers(row["data"], LENGTH)[self.at]
         self.first, self.count = _runs(self.key, self.doc)
         self.distinct, self.run_key = np.unique(self.key[self.first], return_inverse=True)
 
@@ -196,7 +198,7 @@ def _find_repeats(table: pa.Table) -> pa.Table:
     joined = np.concatenate(places)
     doc_ids = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
     at, part = _starts(joined[:, 2] + LENGTH - 1)
-    gram = identifiers(b"".join(table.column("data").to_pylist()))[1][at]
+    gram = identifiers(b"".join(table.column("data").to_pylist()), LENGTH)[at]
     distinct, inverse = np.unique(gram, return_inverse=True)
     least = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(least, inverse, doc_ids[part])
