@@ -1,15 +1,16 @@
 """The JSON message payload: encoding bars and decoding ticks.
 
-Decoding follows Spark's ``from_json`` rules, which define the feed's format:
-fields are taken by exact, case-sensitive name; a field whose JSON value does
-not fit its declared type (``""`` for a price, ``125000.0`` for a volume) is
-null on its own; a payload that is not a JSON object decodes to all nulls.
+A payload counts only if it is one JSON object and nothing else; any other text
+decodes to null.  Fields are taken by exact, case-sensitive name, and a field
+whose JSON value has another type than declared (``""`` for a price,
+``125000.0`` for a volume, a number for a ticker) is null on its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.dates import iso_date_text
 from marketlens.functions.numbers import nan_to_null
@@ -26,14 +27,29 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
+def _text_or_null(value: Column) -> Column:
+    """A JSON value as text if it is a string; numbers, objects and the like are null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def decode_fields(text: Column, schema=TICK_SCHEMA) -> Column:
-    """Parse a payload text into a struct with the given fields."""
-    return F.from_json(text, schema, STRICT_JSON)
+def decode_fields(text: Column, schema: T.StructType | str = TICK_SCHEMA) -> Column:
+    """The given fields of a payload text as a struct, null unless the text is one JSON object.
+
+    The parser stops after the first value, so the text is parsed as the first of
+    two array elements: whatever follows the object then breaks or lengthens the
+    array.  Text fields are read as variants, which remember the JSON type.
+    """
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    is_text = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(T.StructType(
+        [T.StructField(f.name, T.VariantType() if is_text[f.name] else f.dataType) for f in fields])), STRICT_JSON)
+
+    def only(values: Column) -> Column:
+        first = values[0]
+        return F.when((F.size(values) == 2) & first.isNotNull(), F.struct(
+            *[(_text_or_null(first[name]) if is_text[name] else first[name]).alias(name) for name in is_text]))
+
+    return F.transform(F.array(parsed), only)[0]  # names the parsed value, so that it is parsed once
 
 
 def encode_bar(date: Column, row_cols: dict[str, Column]) -> Column:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import trade_date
+from marketlens.functions.numbers import nan_to_null
+from marketlens.schemas import PRICE_FIELDS
 from marketlens.sources.bars import BAR_COLUMNS
 
 
@@ -61,3 +65,14 @@ def ticker_coverage(bars: DataFrame) -> DataFrame:
         F.max("Date").alias("last_date"),
         F.sum("n").cast("long").alias("rows"),
         F.count("Date").cast("long").alias("dates"))
+
+
+def bar_faults(raw: DataFrame) -> DataFrame:
+    """Raw bars with ``reason``: why a bar cannot be drawn as a candle, or null if it can."""
+    prices = [nan_to_null(F.col(c)) for c in PRICE_FIELDS]
+    open_, high, low, close = prices
+    reason = (F.when(trade_date(F.col("Date")).isNull(), "no_date")
+               .when(reduce(Column.__or__, [p.isNull() for p in prices]), "no_price")
+               .when(F.least(*prices) <= 0, "not_positive")
+               .when((high < F.greatest(open_, low, close)) | (low > F.least(open_, close)), "bad_range"))
+    return raw.withColumn("reason", reason)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ordering import global_position
@@ -75,6 +75,41 @@ def close_series(series: DataFrame) -> DataFrame:
     return chronological(series.select("Ticker", "Date", "Close"))
 
 
+def period_candles(series: DataFrame) -> DataFrame:
+    """One candle per ticker and week, and one per ticker and month.
+
+    Open and Close are the first and last that are not null; ``days`` counts the bars.
+    """
+    starts = [F.struct(F.lit(p).alias("period"), F.trunc("Date", p).alias("period_start")) for p in ("week", "month")]
+    rows = series.withColumn("_p", F.explode(F.array(*starts)))
+    return rows.groupBy("Ticker", "_p.period", "_p.period_start").agg(
+        F.min_by("Open", F.when(F.col("Open").isNotNull(), F.col("Date"))).alias("Open"),
+        F.max("High").alias("High"), F.min("Low").alias("Low"),
+        F.max_by("Close", F.when(F.col("Close").isNotNull(), F.col("Date"))).alias("Close"),
+        F.coalesce(F.sum("Volume"), F.lit(0)).cast("long").alias("Volume"),
+        F.count(F.lit(1)).alias("days"))
+
+
+def price_trend(series: DataFrame) -> DataFrame:
+    """Moving averages of the close over 50 and 200 bars, and the spread of the last 20 daily changes.
+
+    Each is null until its window is full.  A ticker has one bar per date, so a
+    window's partition is bounded by the calendar.
+    """
+    by_date = Window.partitionBy("Ticker").orderBy("Date")
+
+    def over_last(n: int, column: str, measure) -> Column:
+        last = by_date.rowsBetween(1 - n, 0)
+        return F.when(F.count(column).over(last) == n, measure(column).over(last))
+
+    closes = series.where(F.col("Close").isNotNull()).select("Ticker", "Date", "Close")
+    changes = closes.withColumn("_change", F.try_divide(F.col("Close"), F.lag("Close").over(by_date)) - 1)
+    spread = over_last(20, "_change", F.stddev_samp)
+    return changes.select("Ticker", "Date", "Close", over_last(50, "Close", F.avg).alias("ma_50"),
+                          over_last(200, "Close", F.avg).alias("ma_200"),
+                          F.when(spread < 1e-9, 0.0).otherwise(spread).alias("volatility_20"))
+
+
 def live_rows(ticks: DataFrame) -> DataFrame:
     """Per ticker, its dated live rows counted before any dedup."""
     return ticks.groupBy("Ticker").agg(F.count(F.lit(1)).alias("live_rows"))

@@ -11,15 +11,21 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import nan_to_null
 from marketlens.operators import quality
 from marketlens.plans import inputs
-from marketlens.plans.duckdb_sql import TYPED_BARS_CTE, trade_date_sql
+from marketlens.plans.duckdb_sql import TYPED_BARS_CTE, nan_null_sql, trade_date_sql
+from marketlens.schemas import PRICE_FIELDS
 from marketlens.session import build_session, work_dir
 from marketlens.sources.bars import bars_in_range as in_range
 from marketlens.sources.bars import read_bar_table, typed_bars, write_bar_table
 
 
+FAULTY_BAR_SCHEMA = "Date string, Ticker string, Open double, High double, Low double, Close double, reason string"
+
+
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bars, one row per source row (a missing file gives no rows)."""
     return inputs.bars(spark, data_dir)
@@ -47,6 +53,21 @@ def bars_in_range(spark: SparkSession, data_dir: str, start="2024-01-02", end="2
     return in_range(inputs.bars(spark, data_dir), start, end)
 
 
+def store_checked_bars(raw: DataFrame, checked: str, faulty: str) -> None:
+    """Write the bars that can be drawn, typed, to ``checked`` and the others with their reason to ``faulty``."""
+    judged = quality.bar_faults(raw)
+    typed_bars(judged.where("reason is null")).write.parquet(checked)
+    prices = [nan_to_null(F.col(c)).alias(c) for c in PRICE_FIELDS]
+    judged.where("reason is not null").select("Date", "Ticker", *prices, "reason").write.parquet(faulty)
+
+
+def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars set aside before the jobs use the file, each with the first fault found; the rest are stored typed."""
+    out = work_dir(spark, "checked-bars")
+    store_checked_bars(inputs.raw_bars(spark, data_dir), f"{out}/bars", f"{out}/faulty")
+    return spark.read.schema(FAULTY_BAR_SCHEMA).parquet(f"{out}/faulty")
+
+
 def duplicate_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker-days the bar file holds more than once: row count, distinct versions and close range."""
     return quality.duplicate_bars(inputs.raw_bars(spark, data_dir))
@@ -83,6 +104,16 @@ TYPED_BAR_TABLE_SQL = LOAD_BARS_SQL
 BARS_IN_RANGE_SQL = f"""WITH {TYPED_BARS_CTE}
 SELECT * FROM bars WHERE Date BETWEEN DATE '2024-01-02' AND DATE '2024-01-31'"""
 
+QUARANTINE_BAD_BARS_SQL = f"""WITH cleaned AS (
+  SELECT Date, Ticker, {", ".join(f"{nan_null_sql(c)} AS {c}" for c in PRICE_FIELDS)}, {trade_date_sql('Date')} AS day
+  FROM daily_bars),
+judged AS (SELECT * EXCLUDE (day), CASE
+    WHEN day IS NULL THEN 'no_date'
+    WHEN Open IS NULL OR High IS NULL OR Low IS NULL OR Close IS NULL THEN 'no_price'
+    WHEN Open <= 0 OR High <= 0 OR Low <= 0 OR Close <= 0 THEN 'not_positive'
+    WHEN High < Open OR High < Low OR High < Close OR Low > Open OR Low > Close THEN 'bad_range' END AS reason FROM cleaned)
+SELECT * FROM judged WHERE reason IS NOT NULL"""
+
 DUPLICATE_BAR_REPORT_SQL = f"""WITH dated AS (SELECT *, {trade_date_sql('Date')} AS day FROM daily_bars),
 kept AS (SELECT * FROM dated WHERE Ticker IS NOT NULL AND day IS NOT NULL)
 SELECT Ticker, day AS Date, CAST(count(*) AS BIGINT) AS rows,

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import year_range
 from marketlens.functions.payload import encode_bar
+from marketlens.operators.series import keep_winner
 from marketlens.plans import inputs
+from marketlens.plans.duckdb_sql import STORE_TICKS_CTE, TYPED_BARS_CTE
+from marketlens.schemas import BAR_SCHEMA
 from marketlens.session import build_session, work_dir
 from marketlens.sources.bars import load_bars
 
@@ -59,6 +62,33 @@ def export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def missing_bars(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The bars of 2024 to 2026, one per ticker and date, that no tick covers."""
+    wanted = keep_winner(bars.where(year_range("Date", 2024, 2026) & F.col("Ticker").isNotNull()),
+                         rank_fields=("Close", "Volume", "Open", "High", "Low"),
+                         carry=("Company_Name", "Sector", "Industry", "Adj_Close"))
+    return wanted.join(ticks.select("Ticker", "Date").distinct(), ["Ticker", "Date"], "left_anti")
+
+
+def series_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that the live store lacks, sent again as messages so that charts have no holes."""
+    out = work_dir(spark, "gap-backfill")
+    missing_bars(inputs.bars(spark, data_dir), inputs.live_ticks(spark, data_dir)).write.parquet(f"{out}/bars")
+    missing = spark.read.schema(BAR_SCHEMA).parquet(f"{out}/bars")
+    write_message_folder(bar_messages(missing), f"{out}/messages")
+    return missing.select("Ticker", "Date", "Open", "High", "Low", "Close", "Volume")
+
+
+# DuckDB restatement, used to check the job.
+SERIES_GAP_BACKFILL_SQL = f"""WITH {TYPED_BARS_CTE},
+{STORE_TICKS_CTE}
+SELECT Ticker, Date, Open, High, Low, Close, Volume
+FROM bars b ANTI JOIN store_ticks s ON b.Ticker = s.Ticker AND b.Date = s.Date
+WHERE Ticker IS NOT NULL AND Date BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
+QUALIFY row_number() OVER (PARTITION BY Ticker, Date ORDER BY Close DESC NULLS LAST, Volume DESC NULLS LAST,
+                           Open DESC NULLS LAST, High DESC NULLS LAST, Low DESC NULLS LAST) = 1"""
+
+
 def main(argv=None) -> None:
     """Command-line entry point of the backfill."""
     p = argparse.ArgumentParser(description="Export 2024-2026 bars as feed messages.")

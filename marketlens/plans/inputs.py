@@ -8,7 +8,7 @@ from marketlens.operators.sectors import sector_daily
 from marketlens.operators.series import price_series
 from marketlens.sources.bars import read_bar_table, typed_bars
 from marketlens.sources.tables import read_table
-from marketlens.sources.tick_store import scan_tick_lines
+from marketlens.sources.tick_store import scan_tick_lines, scan_tick_store
 
 
 def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,7 @@ def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_daily(bars(spark, data_dir))
 
 
-def merged_series(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
-    """History before 2024 joined with the committed tick store."""
-    return price_series(bars(spark, data_dir), live_ticks(spark, data_dir), tickers)
+def merged_series(spark: SparkSession, data_dir: str, tickers=None, store: str | None = None) -> DataFrame:
+    """History before 2024 joined with the committed tick store: the folder ``store``, or the data folder's own table."""
+    ticks = scan_tick_store(spark, store) if store else live_ticks(spark, data_dir)
+    return price_series(bars(spark, data_dir), ticks, tickers)

@@ -12,12 +12,23 @@ from marketlens.plans import inputs
 from marketlens.plans.duckdb_sql import SERIES_CTE, STORE_TICKS_CTE, TYPED_BARS_CTE
 
 
-def price_series(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
+def price_series(spark: SparkSession, data_dir: str, tickers=None, store: str | None = None) -> DataFrame:
     """One bar per (Ticker, Date): history before 2024 plus the committed tick store.
 
     All tickers at once by default; ``tickers`` narrows both sides before the merge.
+    ``store`` names a folder that the ingest writes, to chart its ticks as they arrive.
     """
-    return inputs.merged_series(spark, data_dir, tickers)
+    return inputs.merged_series(spark, data_dir, tickers, store)
+
+
+def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly candles per ticker, for charts that span years."""
+    return ops.period_candles(price_series(spark, data_dir))
+
+
+def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend lines and volatility for every ticker's price chart."""
+    return ops.price_trend(price_series(spark, data_dir))
 
 
 def ohlc_series(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
@@ -115,6 +126,27 @@ SELECT Ticker, Date, Open, High, Low, Close FROM series"""
 CLOSE_SERIES_SQL = f"""WITH {SERIES_CTE}
 SELECT Ticker, Date, Close FROM series"""
 
+PERIOD_CANDLES_SQL = f"""WITH {SERIES_CTE},
+rows AS (SELECT 'week' AS period, CAST(date_trunc('week', Date) AS DATE) AS period_start, * FROM series
+         UNION ALL SELECT 'month', CAST(date_trunc('month', Date) AS DATE), * FROM series)
+SELECT Ticker, period, period_start, arg_min(Open, Date) FILTER (WHERE Open IS NOT NULL) AS Open, max(High) AS High,
+       min(Low) AS Low, arg_max(Close, Date) FILTER (WHERE Close IS NOT NULL) AS Close,
+       CAST(coalesce(sum(Volume), 0) AS BIGINT) AS Volume, count(*) AS days
+FROM rows GROUP BY Ticker, period, period_start"""
+
+PRICE_TREND_SQL = f"""WITH {SERIES_CTE},
+changes AS (SELECT Ticker, Date, Close,
+                   Close / nullif(lag(Close) OVER (PARTITION BY Ticker ORDER BY Date), 0) - 1 AS change
+            FROM series WHERE Close IS NOT NULL),
+windows AS (SELECT *, CASE WHEN count(change) OVER last_20 = 20 THEN stddev_samp(change) OVER last_20 END AS spread,
+                   CASE WHEN count(*) OVER last_50 = 50 THEN avg(Close) OVER last_50 END AS ma_50,
+                   CASE WHEN count(*) OVER last_200 = 200 THEN avg(Close) OVER last_200 END AS ma_200
+            FROM changes
+            WINDOW last_20 AS (PARTITION BY Ticker ORDER BY Date ROWS 19 PRECEDING),
+                   last_50 AS (PARTITION BY Ticker ORDER BY Date ROWS 49 PRECEDING),
+                   last_200 AS (PARTITION BY Ticker ORDER BY Date ROWS 199 PRECEDING))
+SELECT Ticker, Date, Close, ma_50, ma_200, CASE WHEN spread < 1e-9 THEN 0 ELSE spread END AS volatility_20 FROM windows"""
+
 PRICE_SPIKE_FLAGS_SQL = f"""WITH {SERIES_CTE},
 closes AS (SELECT Ticker, Date, Close,
                   lag(Date) OVER (PARTITION BY Ticker ORDER BY Date) AS prev_date,

@@ -2,7 +2,7 @@
 
 Without a table format that supports ``MERGE``, a merge is done the Spark way:
 the stored table is partitioned by month, only the partitions that live bars
-touch are read (the semi join on the partition column prunes the rest), the
+touch are read (a filter on the partition column prunes the rest), the
 merged rows are staged, and those partitions alone are replaced with a dynamic
 partition overwrite.  Reruns are idempotent: a live row beats history and the
 highest ``seq`` beats older live rows, so merging the same messages again
@@ -40,6 +40,15 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _read_months(spark: SparkSession, path: str, schema: str, dates: DataFrame, date_col: str) -> DataFrame:
+    """The stored rows of the months that ``dates`` touches; other partitions are not read.
+
+    The months are listed first: a few hundred values at most, however much data.
+    """
+    months = [r[0] for r in dates.select(month_start(date_col)).distinct().collect()]
+    return _read(spark, path, schema).where(F.col("month").isin(months))
+
+
 def _clustered(df: DataFrame, part_col: str) -> DataFrame:
     """Rows grouped by the partition column before a partitioned write.
 
@@ -77,8 +86,7 @@ def merge_live_bars(spark: SparkSession, target: str, live: DataFrame) -> DataFr
     incoming = live.select("Ticker", "Date", "Open", "High", "Low", "Close", "Volume",
                            F.lit("live").alias("source"), F.col("seq").cast("long"),
                            month_start("Date").alias("month"))
-    months = incoming.select("month").distinct()
-    stored = _read(spark, target, STORE_SCHEMA).join(months, "month", "left_semi")
+    stored = _read_months(spark, target, STORE_SCHEMA, incoming, "Date")
     ranked = stored.unionByName(incoming).withColumn("is_live", F.col("source") == "live")
     merged = keep_winner(ranked, rank_fields=("is_live", "seq", "Close", "Volume", "Open", "High", "Low"),
                          carry=("source", "month"))
@@ -122,9 +130,8 @@ def refresh_rollup_days(spark: SparkSession, rollup_target: str, bar_store: Data
     fresh = rollup_with_sectors(bar_store.join(days.withColumnRenamed("Date_Only", "Date"), "Date", "left_semi"),
                                 sectors=sectors)
     fresh = fresh.withColumn("month", month_start("Date_Only"))
-    months = days.select(month_start("Date_Only").alias("month")).distinct()
-    kept = (_read(spark, rollup_target, ROLLUP_STORE_SCHEMA).join(months, "month", "left_semi")
-                 .join(days, "Date_Only", "left_anti"))
+    kept = (_read_months(spark, rollup_target, ROLLUP_STORE_SCHEMA, days, "Date_Only")
+            .join(days, "Date_Only", "left_anti"))
     staging = work_dir(spark, "rollup-merge-staging")
     _write_partitioned(kept.unionByName(fresh).select(*ROLLUP_COLUMNS, "month"), staging, "month")
     _overwrite_partitions(_read(spark, staging, ROLLUP_STORE_SCHEMA), rollup_target, "month")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.dates import iso_date
 from marketlens.functions.numbers import nan_to_null
-from marketlens.functions.payload import decode_fields, is_json_object, payload_text
+from marketlens.functions.payload import decode_fields, payload_text
 from marketlens.schemas import MESSAGE_SCHEMA, TICK_SCHEMA
 from marketlens.session import use_utc
 
@@ -51,11 +51,10 @@ def record_checks(messages: DataFrame, extra=()) -> DataFrame:
     parsed = messages.select(
         *TRANSPORT, *extra,
         F.col("value").isNull().alias("null_value"),
-        is_json_object(text).alias("is_object"),
         decode_fields(text, "Date string, Ticker string").alias("_d"))
     d = F.col("_d")
     return parsed.select(
-        *TRANSPORT, *extra, "null_value", "is_object",
+        *TRANSPORT, *extra, "null_value", d.isNotNull().alias("is_object"),
         d["Date"].alias("raw_date"),
         iso_date(d["Date"]).alias("Date"),
         d["Ticker"].alias("Ticker"),
@@ -87,19 +86,28 @@ def kafka_feed_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "latest") -> DataFrame:
     """A stream of feed records from a Kafka topic (needs the Kafka connector).
 
-    The topic partition is the shard and the offset orders records within it;
-    ``seq`` packs both so that it rises with the offset in each partition.
     ``startingOffsets`` applies to the first start only: a restart resumes from
     the checkpoint.
     """
     use_utc(spark)
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    return feed_records(spark.readStream.format("kafka")
+                        .option("kafka.bootstrap.servers", servers)
+                        .option("subscribe", topic)
+                        .option("startingOffsets", starting_offsets)
+                        .load())
+
+
+def feed_records(raw: DataFrame) -> DataFrame:
+    """Topic records with the columns of the feed; the partition is the shard.
+
+    ``seq`` ranks records by broker time in milliseconds, then partition, then
+    offset, so the newest record of a ticker wins whichever partition it took.  It
+    is unique for up to 1,024 partitions that each take up to 4,096 records a
+    millisecond.
+    """
+    place = F.pmod("partition", F.lit(1 << 10)).cast("long") * (1 << 12) + F.pmod("offset", F.lit(1 << 12))
     return raw.select(
-        ((F.col("partition").cast("long") * F.lit(1 << 40)) + F.col("offset")).alias("seq"),
+        (F.unix_millis("timestamp") * (1 << 22) + place).alias("seq"),
         F.col("topic"),
         F.col("partition").cast("int").alias("shard"),
         F.col("offset").alias("msg_offset"),

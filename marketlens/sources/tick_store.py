@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import iso_date
 from marketlens.functions.numbers import nan_to_null
-from marketlens.functions.payload import decode_fields, is_json_object
+from marketlens.functions.payload import decode_fields
 from marketlens.schemas import TICK_LINE_FIELDS, TICK_ROW_SCHEMA
 from marketlens.sources.tables import empty
 
@@ -46,12 +46,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     projection, so each line is parsed once rather than once per field.
     """
     text = F.col(line_col)
-    parsed = lines.select(*[F.col(c) for c in keep], is_json_object(text).alias("is_object"),
-                          decode_fields(text, TICK_LINE_FIELDS).alias("_d"))
+    parsed = lines.select(*[F.col(c) for c in keep], decode_fields(text, TICK_LINE_FIELDS).alias("_d"))
     d = F.col("_d")
     return parsed.select(
         *[F.col(c) for c in keep],
-        F.col("is_object"),
+        d.isNotNull().alias("is_object"),
         d["Date"].alias("raw_date"),
         iso_date(d["Date"]).alias("Date"),
         d["Ticker"].alias("Ticker"),
