@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read_corpus_table, remainder, slices
@@ -28,7 +28,7 @@ MAX_TRIGRAMS = 60_000
 SWITCH_PENALTY = 12.0
 OTHER_SCRIPT = -20.0
 UNDETERMINED = "und"
-CACHED_WORDS = 300_000
+CACHED_LETTERS = 6_000_000
 WORD = re.compile(r"[^\W\d_]+")
 #: First code point of each range of letters, and its script.
 SCRIPT_RANGES = [
@@ -60,69 +60,104 @@ class LanguageModel:
     unseen: tuple[float, ...]
 
 
-class WordScores:
-    """Scores of words in every language, each distinct word worked out once."""
+def trigram_codes(text: str) -> np.ndarray:
+    """Every three letters of ``text`` in a row as one number."""
+    letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    return letters[:-2] << np.uint64(42) | letters[1:-1] << np.uint64(21) | letters[2:]
 
-    def __init__(self, model: LanguageModel, cached_words: int = CACHED_WORDS):
-        self.model, self.cached_words = model, cached_words
-        self.index: dict[str, int] = {}
-        self.rows = np.zeros((1024, len(model.languages)))
 
-    def _score(self, word: str) -> np.ndarray:
-        found = np.array([self.model.trigrams.get(g, self.model.unseen) for g in trigrams(word)]).sum(axis=0)
-        own = script(word[0])
-        fits = np.array([own in s for s in self.model.scripts])
-        return np.where(fits, found - found.max(), OTHER_SCRIPT) if fits.any() else np.zeros(len(fits))
+class WordScores:
+    """Scores of words in every language, a row per language; new words are worked out together.
+
+    Words stand between white space here, so one may hold several runs of letters.
+    """
 
-    def __call__(self, words: list[str]) -> np.ndarray:
-        if len(self.index) > self.cached_words:
+    def __init__(self, model: LanguageModel, cached_letters: int = CACHED_LETTERS):
+        self.model, self.cached_letters = model, cached_letters
+        self.index: dict[str, int] = {}
+        self.held = 0
+        self.rows, self.letters = np.zeros((len(model.languages), 1024)), np.zeros(1024, np.int64)
+        known = sorted((int(trigram_codes(gram)[0]), logs) for gram, logs in model.trigrams.items())
+        self.codes = np.array([code for code, _ in known], np.uint64)
+        self.logs = np.array([*(logs for _, logs in known), model.unseen]).reshape(len(known) + 1, -1)
+        self.fits = np.array([[name in own for own in model.scripts] for _, name in SCRIPT_RANGES])
+
+    def _score(self, runs: list[str]) -> np.ndarray:
+        """A row per run of letters: log probabilities below the best, within the languages of its script."""
+        joined = f" {' '.join(runs)} "
+        codes = trigram_codes(joined)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        logs = self.logs[np.where(self.codes[at] == codes, at, len(self.codes))]
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        logs[starts[1:] - 1] = 0  # these reach from one run into the next
+        found = np.add.reduceat(logs, starts, axis=0)
+        first = np.fromiter((ord(run[0]) for run in runs), np.int64, len(runs))
+        fits = self.fits[np.searchsorted(SCRIPT_STARTS, first, side="right") - 1]
+        scored = np.where(fits, found - found.max(axis=1, keepdims=True), OTHER_SCRIPT)
+        return np.where(fits.any(axis=1, keepdims=True), scored, 0)
+
+    def _learn(self, new: list[str]) -> None:
+        runs = [[run for run in WORD.findall(word.lower()) if run.isalpha() or any(map(str.isalpha, run))] for word in new]
+        at = np.arange(len(self.index), len(self.index) + len(new))
+        self.index.update(zip(new, at.tolist(), strict=True))
+        self.held += sum(map(len, new))
+        room = len(self.letters)
+        if len(self.index) > room:
+            more = max(room, len(self.index) - room)
+            self.rows, self.letters = np.pad(self.rows, ((0, 0), (0, more))), np.pad(self.letters, (0, more))
+        self.rows[:, at], self.letters[at] = 0, [sum(map(len, own)) for own in runs]
+        if flat := [run for own in runs for run in own]:
+            np.add.at(self.rows.T, np.repeat(at, [len(own) for own in runs]), self._score(flat))
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The scores and the number of letters of each word."""
+        if self.held > self.cached_letters:
             self.index.clear()
-        for word in [w for w in set(words) if w not in self.index]:
-            at = self.index[word] = len(self.index)
-            if at == len(self.rows):
-                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-            self.rows[at] = self._score(word)
-        return self.rows[np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))]
+            self.held = 0
+        if new := [word for word in set(words) if word not in self.index]:
+            self._learn(new)
+        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        return self.rows[:, at], self.letters[at]
 
 
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The language of each word that maximises the sum of scores less a penalty per change."""
-    n, k = scores.shape
-    top = int(scores.sum(axis=0).argmax())
-    gain = np.cumsum(scores - scores[:, [top]], axis=0)
-    low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
+    top = int(scores.sum(axis=1).argmax())
+    gain = np.cumsum(scores - scores[top], axis=1)
+    low = np.minimum(np.minimum.accumulate(gain, axis=1), 0)
     if (gain - low).max() <= penalty:  # no stretch in another language earns its own change
-        return np.full(n, top)
-    back = np.empty((n, k), np.int64)
-    total, stay = scores[0], np.arange(k)
-    for i in range(1, n):
-        best = int(total.argmax())
-        change = total[best] - penalty > total
-        back[i] = np.where(change, best, stay)
-        total = np.where(change, total[best] - penalty, total) + scores[i]
-    path = np.empty(n, np.int64)
-    path[-1] = total.argmax()
-    for i in range(n - 1, 0, -1):
-        path[i - 1] = back[i, path[i]]
-    return path
+        return np.full(scores.shape[1], top)
+    total, *rest = scores.T.tolist()
+    back = []
+    for own in rest:
+        high = max(total)
+        best, least = total.index(high), high - penalty
+        back.append([i if x >= least else best for i, x in enumerate(total)])
+        total = [max(x, least) + y for x, y in zip(total, own, strict=True)]
+    path = [total.index(max(total))]
+    for came_from in reversed(back):
+        path.append(came_from[path[-1]])
+    return np.array(path[::-1])
 
 
 def language_spans(text: str | None, scores: WordScores) -> list[tuple[int, int, str, int]]:
     """Spans of one language: start, end, language and letters; [] without a letter."""
-    lowered = (text or "").lower()
-    words = [w for w in WORD.findall(lowered) if w[0].isalpha() or any(map(str.isalpha, w))]
+    words = (text or "").split()
     if not words or not scores.model.languages:
         return []
-    path = best_path(scores(words))
-    letters = np.fromiter(map(len, words), np.int64, len(words))
+    found, letters = scores(words)
+    if not letters.any():
+        return []
+    path = best_path(found)
     cuts = np.flatnonzero(np.diff(path)) + 1
     sums = np.add.reduceat(letters, [0, *cuts])
     starts = [0]
     if len(cuts):
-        at = [m.start() for m in WORD.finditer(lowered) if any(map(str.isalpha, m[0]))]
+        at = [m.start() for m in re.finditer(r"\S+", text)]
         starts += [at[i] for i in cuts]
     return [(a, b, scores.model.languages[path[i]], int(n)) for a, b, i, n in
-            zip(starts, [*starts[1:], len(lowered)], [0, *cuts], sums, strict=True)]
+            zip(starts, [*starts[1:], len(text)], [0, *cuts], sums, strict=True)]
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,13 +176,16 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most ``docs_per_language`` documents of each language, those with the smallest
-    hash of ``doc_id``; rows without text or language are left out."""
+    """Learn from about ``docs_per_language`` documents of each language, or all if there are fewer.
+
+    A hash of ``doc_id`` decides which, at a rate set by the language's size, so no
+    language is sorted.  Rows without text or language are left out.
+    """
     known = docs.where("lang is not null and text is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (known.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
-                   .where(F.col("_n") <= docs_per_language).select("doc_id"))
-    counts = (known.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id").select("text", "lang")
+    rates = known.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("_rate"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    counts = (known.select("doc_id", "text", "lang").join(F.broadcast(rates), "lang")  # a row per language
+                   .where(place < F.col("_rate")).select("text", "lang")
                    .mapInArrow(_count_trigrams, "lang string, gram string, n long")
                    .groupBy("gram", "lang").agg(F.sum("n").alias("n"))
                    .groupBy("gram").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by_lang"))

@@ -49,6 +49,7 @@ class WordEncoder:
         self.mark = seen.removesuffix("a")  # what the model sees in place of the space
         self.letters = _Letters(self.tokenizer)
         self.tails = {"": b""}
+        self.packed = [self._pack([i]) for i in range(self.tokenizer.get_vocab_size())]
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -61,12 +62,12 @@ class WordEncoder:
         rest, model = [], self.tokenizer.model
         for word in new:
             stem = word.rstrip(string.punctuation)
-            if stem.isalpha() and max(stem) < SIMPLE_LETTERS:  # nothing to split: straight to the model
+            if stem.isalpha() and (stem.isascii() or max(stem) < SIMPLE_LETTERS):  # nothing to split: straight to the model
                 tail = word[len(stem):]
                 if tail not in self.tails:
                     self.tails[tail] = self._direct([tail])[0]
                 found = model.tokenize(self.mark + stem.translate(self.letters))
-                self.words[word] = self._pack([token.id for token in found]) + self.tails[tail]
+                self.words[word] = b"".join([self.packed[token.id] for token in found]) + self.tails[tail]
             elif word and not word[0].isspace() and not word[-1].isspace():
                 rest.append(word)
             else:

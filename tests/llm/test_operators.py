@@ -4,6 +4,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -128,6 +129,12 @@ def test_misspelled_stems_match_and_quotation_counts_less():
     assert toxicity.features(None, matcher) == (0, 0)
 
 
+def test_language_path_is_the_best_of_all_paths():
+    scores = np.random.default_rng(3).normal(size=(3, 7)) * 3
+    worth = lambda path: sum(scores[x, i] for i, x in enumerate(path)) - 2 * np.count_nonzero(np.diff(path))
+    assert worth(language.best_path(scores, 2)) == pytest.approx(max(map(worth, product(range(3), repeat=7))))
+
+
 def test_held_out_scores(spark, sf001):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(sf001, "labels.parquet")).collect()}
     scored = [r for r in toxicity.toxicity_scores(spark, sf001).collect() if r.held_out and r.doc_id in labels]
