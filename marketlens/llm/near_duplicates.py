@@ -10,10 +10,16 @@ Documents with equal sets are one class, so copies cost nothing further.
 Classes that share a band of the signature are candidates, and links are
 confirmed on full sets.  Within a band's bucket only one pivot is compared with
 all others, the member that shares most of its shingles.  Members that end up
-connected need no comparison with each other.  Of the rest, those with many
-shingles that no other candidate has cannot link to anything; what remains is
-compared across components, in further pivot rounds while there are many.  A link at the threshold escapes all bands with a probability
-of (1 - 0.75 ** 4) ** 32, or 5 in a million.
+connected need no comparison with each other.  What remains is compared across
+components, in further pivot rounds while there are many.
+
+Two bounds spare comparisons without losing a link.  A set with many shingles
+that no other candidate has cannot link to anything.  And each set carries the
+parity of its shingles per hash slot: where the parities of two sets differ, one
+of them has a shingle that the other lacks.
+
+A link at the threshold escapes all bands with a probability of
+(1 - 0.75 ** 4) ** 32, or 5 in a million.
 """
 
 from __future__ import annotations
@@ -36,6 +42,7 @@ ROWS_PER_BAND = 4
 SIMILAR = 75
 CACHED_WORDS = 400_000
 PAIRS_PER_MEMBER = 64
+PARITY_WORDS = 16
 BROADCAST_ROWS = 4_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                         0xA0761D6478BD642F], np.uint64)
@@ -107,11 +114,20 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "class", "bands"])
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``64 * PARITY_WORDS`` hash slots, a bit that tells if it has an odd number of shingles."""
+    slots = 64 * PARITY_WORDS
+    odd = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles = Shingler()
     for batch in slices(batches, "text"):
-        sets = [shingles(t).tobytes() for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
+        sets = [shingles(t) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+             pa.array([parities(s) for s in sets], pa.list_(pa.int64()))], ["node", "shingles", "parity"])
 
 
 def _similar_pairs(least: int):
@@ -166,25 +182,26 @@ def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_sizes(sets: DataFrame) -> DataFrame:
-    """(node, n, shared) of each set: its size, and how many of its shingles any other set has."""
+    """(node, n, shared, parity) of each set: its size, and how many of its shingles any other set has."""
     lone = (sets.select("node", "shingles").mapInArrow(_owners, "shingle long, node long")
                 .groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node"))
                 .where("times = 1 and node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("lone")))
-    return (sets.select("node", (F.length("shingles") / 8).cast("long").alias("n")).join(lone, "node", "left")
-                .select("node", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("shared")))
+    return (sets.select("node", (F.length("shingles") / 8).cast("long").alias("n"), "parity").join(lone, "node", "left")
+                .select("node", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("shared"), "parity"))
 
 
 def _may_link(a: str, b: str) -> Column:
-    """False where two sets share too little with any set at all to be similar."""
-    shared = F.least(f"{a}.shared", f"{b}.shared")
-    return 100 * shared >= SIMILAR * (F.col(f"{a}.n") + F.col(f"{b}.n") - shared)
+    """False where two sets share too little with any set at all, or differ in too many slots, to be similar."""
+    both, shared = F.col(f"{a}.n") + F.col(f"{b}.n"), F.least(f"{a}.shared", f"{b}.shared")
+    apart = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_WORDS))
+    return (100 * shared >= SIMILAR * (both - shared)) & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * both)
 
 
 def link_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) of the nodes that have links, from ``members``: the nodes of each shared bucket."""
     links: list[DataFrame] = []
     members = members.join(stored(shared_sizes(sets), "shared-sizes"), "node").select(
-        "bucket", F.struct("node", "n", "shared").alias("x"))
+        "bucket", F.struct("node", "n", "shared", "parity").alias("x"))
     while True:
         smallest = members.groupBy("bucket").agg(F.min("x.n").alias("low"))
         members = stored(members.join(smallest, "bucket").where(  # the others have no possible partner here
@@ -234,7 +251,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     wanted = F.broadcast(nodes) if nodes.count() <= BROADCAST_ROWS else nodes
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id")
-                      .mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+                      .mapInArrow(_shingle_sets, "node long, shingles binary, parity array<long>").dropDuplicates(["node"]), "shingle-sets")
     roots = link_classes(members, sets)
     labelled = firsts.join(roots, "node", "left").select("class", F.coalesce("root", "node").alias("component_id"))
     return (described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class"))

@@ -151,3 +151,12 @@ def test_empty_tables_give_empty_results(spark):
                   mixing.mix_corpus(spark, none, ""), packing.place_pieces(packing.token_pieces(none, path)),
                   language.label_languages(none, language.fit_languages(none))):
         assert found.count() == 0
+
+
+def test_parities_never_differ_in_more_slots_than_sets_do():
+    rng = np.random.default_rng(11)
+    pool = near_duplicates.mixed(rng.integers(1, 1 << 62, 4000).astype(np.uint64))
+    for n in (1, 40, 900, 4000):
+        a, b = (np.unique(rng.choice(pool, n)) for _ in range(2))
+        apart = near_duplicates.parities(a) ^ near_duplicates.parities(b)
+        assert sum(int(x).bit_count() for x in apart.view(np.uint64)) <= len(np.setxor1d(a, b))
