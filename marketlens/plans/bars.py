@@ -1,9 +1,9 @@
 """Bar-file jobs: typed loads, ranges, data-quality reports, and the typed bar table.
 
-Build the date-partitioned bar table once; later jobs over the same data
-folder read it instead of parsing the bar file::
+Build the typed bar table once, and jobs whose session setting
+``spark.marketlens.barTable`` names it read it instead of parsing the bar file::
 
-    python -m marketlens.plans.bars --data DATA_FOLDER
+    python -m marketlens.plans.bars --data DATA_FOLDER --target NEW_FOLDER
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from marketlens.schemas import PRICE_FIELDS
 from marketlens.session import build_session, work_dir
 from marketlens.sources.bars import bars_in_range as in_range
 from marketlens.sources.bars import read_bar_table, typed_bars, write_bar_table
+from marketlens.sources.tables import file_stamp, table_path
 
 
 FAULTY_BAR_SCHEMA = "Date string, Ticker string, Open double, High double, Low double, Close double, reason string"
@@ -31,21 +32,21 @@ def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.bars(spark, data_dir)
 
 
-def build_bar_table(spark: SparkSession, data_dir: str, target: str | None = None) -> str:
-    """Parse the bar file once into a date-partitioned table (by default inside the data folder)."""
-    target = target or f"{data_dir}/{inputs.BAR_TABLE}"
-    return write_bar_table(typed_bars(inputs.raw_bars(spark, data_dir)), target)
+def build_bar_table(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Parse the bar file once into the new folder ``target``, sorted by trade date."""
+    stamp = file_stamp(spark, table_path(data_dir, "daily_bars"))
+    write_bar_table(typed_bars(inputs.raw_bars(spark, data_dir)), target)
+    spark.createDataFrame([stamp], inputs.STAMP_SCHEMA).write.parquet(inputs.stamp_path(target))
+    return target
 
 
 def typed_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar file parsed once into a table partitioned by trade date, read back.
+    """The bar file parsed once into a table sorted by trade date, read back.
 
-    Every source row survives (null trade dates in their own partition), so the
-    table answers the same as parsing the bar file while letting date ranges
-    prune partitions.
+    Every source row survives, so the table answers the same as parsing the bar
+    file while letting date ranges skip files.
     """
-    target = build_bar_table(spark, data_dir, work_dir(spark, "bar-table"))
-    return read_bar_table(spark, target)
+    return read_bar_table(spark, build_bar_table(spark, data_dir, work_dir(spark, "bar-table")))
 
 
 def bars_in_range(spark: SparkSession, data_dir: str, start="2024-01-02", end="2024-01-31") -> DataFrame:
@@ -84,10 +85,10 @@ def bar_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv=None) -> None:
-    """Command-line entry point: build the date-partitioned bar table."""
-    p = argparse.ArgumentParser(description="Build the date-partitioned typed bar table.")
+    """Command-line entry point: build the typed bar table."""
+    p = argparse.ArgumentParser(description="Build the typed bar table.")
     p.add_argument("--data", required=True, help="data folder holding daily_bars.parquet")
-    p.add_argument("--target", help="table folder (default: daily_bars_by_date in the data folder)")
+    p.add_argument("--target", required=True, help="new folder for the table")
     a = p.parse_args(argv)
     print(build_bar_table(build_session("bar-table"), a.data, a.target))
 

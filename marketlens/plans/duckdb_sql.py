@@ -102,14 +102,14 @@ rollup AS (
   FROM bars GROUP BY ALL)"""
 
 
-SERIES_CTE = f"""{TYPED_BARS_CTE},
-{STORE_TICKS_CTE},
-both_sides AS (
+def merged_series_sql(live: str) -> str:
+    """History before 2024 with the rows of ``live`` over it, one bar per ticker and date, as ``series``."""
+    return f"""both_sides AS (
   SELECT Ticker, Date, Open, High, Low, Close, Volume, false AS is_live, CAST(NULL AS BIGINT) AS seq
   FROM bars WHERE Ticker IS NOT NULL AND Date < DATE '2024-01-01'
   UNION ALL
   SELECT Ticker, Date, Open, High, Low, Close, Volume, true AS is_live, seq
-  FROM store_ticks WHERE Ticker IS NOT NULL),
+  FROM {live} WHERE Ticker IS NOT NULL),
 series AS (
   SELECT * FROM both_sides
   QUALIFY row_number() OVER (PARTITION BY Ticker, Date ORDER BY is_live DESC, seq DESC NULLS LAST,
@@ -117,6 +117,11 @@ series AS (
       Low DESC NULLS LAST) = 1)"""
 
 
+SERIES_CTE = f"""{TYPED_BARS_CTE},
+{STORE_TICKS_CTE},
+{merged_series_sql('store_ticks')}"""
+
+
 def period_stats_sql(rows: str, group: str = "") -> str:
     """First open, last close, volume and change per (group, Ticker, Company_Name)."""
     g = f"{group}, " if group else ""

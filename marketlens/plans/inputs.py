@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators.sectors import sector_daily
 from marketlens.operators.series import price_series
 from marketlens.sources.bars import read_bar_table, typed_bars
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import file_stamp, read_parquet, read_table, table_path
 from marketlens.sources.tick_store import scan_tick_lines, scan_tick_store
 
 
@@ -16,17 +16,31 @@ def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_bars", missing_ok=True)
 
 
-BAR_TABLE = "daily_bars_by_date"
+BAR_TABLE_SETTING = "spark.marketlens.barTable"
+STAMP_SCHEMA = "changed long, bytes long"
+
+
+def stamp_path(table: str) -> str:
+    """Where a finished bar table records the bar file that it was built from."""
+    return f"{table}_source"
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bars: from the date-partitioned bar table when the data folder holds
-    one (built once by ``python -m marketlens.plans.bars``), else parsed from
-    the bar file."""
-    stored = read_bar_table(spark, f"{data_dir}/{BAR_TABLE}")
-    if stored is not None:
-        return stored
-    return typed_bars(raw_bars(spark, data_dir))
+    """Typed bars, parsed from the bar file.
+
+    If the session setting ``spark.marketlens.barTable`` names a typed bar table
+    (built by ``python -m marketlens.plans.bars``), they are read from there.  A
+    table that was not finished, or whose bar file has changed since, is refused.
+    """
+    table = spark.conf.get(BAR_TABLE_SETTING, None)
+    if not table:
+        return typed_bars(raw_bars(spark, data_dir))
+    built_from = read_parquet(spark, stamp_path(table), STAMP_SCHEMA, missing_ok=True).first()
+    if built_from is None:
+        raise RuntimeError(f"the bar table {table} was never finished: build a new one")
+    if tuple(built_from) != file_stamp(spark, table_path(data_dir, "daily_bars")):
+        raise RuntimeError(f"the bar file has changed since the bar table {table} was built: build a new one")
+    return read_bar_table(spark, table)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,25 +60,18 @@ def load_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 
 
 def write_bar_table(bars: DataFrame, target: str) -> str:
-    """Store typed bars partitioned by trade date (null dates in their own partition).
+    """Store typed bars, sorted by trade date, in the new folder ``target``.
 
-    Parsing the date text is paid once; jobs then prune partitions on Date, and
-    the newest and oldest dates come from the partition listing.  The
-    ``rebalance`` hint lets adaptive execution size the files of each date.
+    Parsing the date text is paid once.  Each file spans a short range of dates,
+    so a filter on Date skips most of them by their statistics.
     """
-    bars.hint("rebalance", "Date").write.mode("overwrite").partitionBy("Date").parquet(target)
+    bars.orderBy("Date", "Ticker").write.parquet(target)
     return target
 
 
-def read_bar_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """Typed bars from a date-partitioned bar table, or None if there is none."""
-    try:
-        table = spark.read.schema(BAR_SCHEMA).parquet(target)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return table.select(*BAR_COLUMNS)
+def read_bar_table(spark: SparkSession, target: str) -> DataFrame:
+    """Typed bars from a typed bar table."""
+    return spark.read.schema(BAR_SCHEMA).parquet(target).select(*BAR_COLUMNS)
 
 
 def bars_in_range(bars: DataFrame, start, end) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -45,3 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     """One named table of a data folder, typed by its declared schema."""
     use_utc(spark)
     return read_parquet(spark, table_path(data_dir, name), DECLARED.get(name), missing_ok)
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When the files of a table last changed, in microseconds, and how many bytes they hold."""
+    files = spark.read.format("binaryFile").load(path)
+    return tuple(files.agg(F.max(F.unix_micros("modificationTime")), F.sum("length")).first())

@@ -4,6 +4,7 @@
   an update-mode aggregate refreshed every few seconds;
 * a running daily sector rollup over those current bars, kept by adding each
   changed bar's contribution (the old bar retracted, the new one added);
+* the merged price series, history under live bars, as a stored table;
 * the feed with redelivered copies removed, emitted as soon as a first copy
   arrives.
 
@@ -16,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
+from marketlens.operators.series import SERIES_COLUMNS, history_slice, keep_winner, live_slice
+from marketlens.plans import inputs
+from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE, TYPED_BARS_CTE, merged_series_sql
 from marketlens.schemas import MESSAGE_SCHEMA
 from marketlens.session import work_dir
 from marketlens.sources.feed import dated_ticks, feed_stream, feed_table_stream
@@ -65,6 +68,38 @@ def live_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA)
 
 
+SERIES_SCHEMA = ("Ticker string, Date date, Open double, High double, Low double, Close double, Volume bigint, "
+                 "is_live boolean, seq bigint")
+
+
+def price_series_writer(stream: DataFrame, bars: DataFrame, folder: str, checkpoint: str, compact_every: int = 100):
+    """The stored price series' stream writer: history from ``bars`` first, then each changed live bar over it."""
+    table = VersionedTable(f"{folder}/series", keys=("Ticker", "Date"), compact_every=compact_every)
+    table.seed(keep_winner(history_slice(bars)).select(*SERIES_COLUMNS))
+    return (live_slice(current_bars_stream(stream)).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(table.writer()))
+
+
+def start_live_price_series(stream: DataFrame, bars: DataFrame, folder: str, checkpoint: str,
+                            refresh: str = "3 seconds"):
+    """Keep the merged price series current; read it with ``read_live_price_series``."""
+    use_rocksdb_state(stream.sparkSession)
+    return price_series_writer(stream, bars, folder, checkpoint).trigger(processingTime=refresh).start()
+
+
+def read_live_price_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored price series as of the last refresh."""
+    return VersionedTable(f"{folder}/series").latest(spark, ("Ticker", "Date"), SERIES_SCHEMA)
+
+
+def live_price_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price series that the feed keeps current, so that charts need not merge the tick store on every read."""
+    out = work_dir(spark, "live-series")
+    stream = feed_table_stream(spark, data_dir)
+    run_available(price_series_writer(stream, inputs.bars(spark, data_dir), out, f"{out}/checkpoint"), spark)
+    return read_live_price_series(spark, out)
+
+
 SNAPSHOT_SCHEMA = ("Date_Only date, Sector string, price_sum decimal(38,18), price_n long, "
                    "volume_sum long, volume_n long, bars long")
 
@@ -196,6 +231,11 @@ def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_LATEST_BARS_SQL = f"""WITH {DECODED_MESSAGES_CTE}
 SELECT Ticker, Date, Open, High, Low, Close, Volume, seq, ingest_ts FROM current_live"""
 
+LIVE_PRICE_SERIES_SQL = f"""WITH {TYPED_BARS_CTE},
+{DECODED_MESSAGES_CTE},
+{merged_series_sql('current_live')}
+SELECT Ticker, Date, Open, High, Low, Close, Volume, is_live, seq FROM series"""
+
 LIVE_SECTOR_DAILY_SQL = f"""WITH {DECODED_MESSAGES_CTE}
 SELECT Date AS Date_Only, CASE WHEN Sector = '' THEN NULL ELSE Sector END AS Sector,
        avg(Close) AS Avg_Close_Price, CAST(sum(Volume) AS BIGINT) AS Total_Volume

@@ -52,6 +52,10 @@ class VersionedTable:
         if self.keys and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession, batch_id)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the base that every batch goes on top of; seeding again is harmless."""
+        rows.write.mode("overwrite").parquet(f"{self.base_path}/upto=-1")
+
     def writer(self):
         """A ``foreachBatch`` function that stores each micro-batch."""
         return self.write_batch
@@ -72,9 +76,7 @@ class VersionedTable:
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """Newest base (as versions stamped with its batch) plus the versions after it."""
         rows = self.versions(spark)
-        if rows is None:
-            return None
-        if upto is not None:
+        if rows is not None and upto is not None:
             rows = rows.where(F.col("batch_id") <= upto)
         bases = self._read(spark, self.base_path)
         if bases is not None:
@@ -83,7 +85,7 @@ class VersionedTable:
             newest = bases.select(F.max("upto")).first()[0]
             if newest is not None:
                 base = bases.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
-                rows = base.unionByName(rows.where(F.col("batch_id") > newest))
+                rows = base if rows is None else base.unionByName(rows.where(F.col("batch_id") > newest))
         return rows
 
     def _latest_rows(self, rows: DataFrame, keys) -> DataFrame:

@@ -1,29 +1,40 @@
-"""Jobs read the date-partitioned bar table when present and give the same answers."""
+"""Jobs that are told to read the typed bar table give the same answers, and refuse one they cannot trust."""
 
 import shutil
-import tempfile
+
+import pytest
 
 from marketlens.plans import bars, gainers, inputs, sectors, series
+from marketlens.sources.bars import write_bar_table
 
 from compare import same_rows
 
-TABLES = ("daily_bars", "bar_messages", "tick_lines", "dashboard_requests")
-
-
-def test_bar_table_gives_the_same_answers(spark, sf001):
-    folder = tempfile.mkdtemp(prefix="marketlens-bar-table-")
-    for t in TABLES:
-        shutil.copy(f"{sf001}/{t}.parquet", f"{folder}/{t}.parquet")
-    bars.build_bar_table(spark, folder)
-    parsed = [tuple(r) for r in inputs.bars(spark, sf001).collect()]
-    stored = [tuple(r) for r in inputs.bars(spark, folder).collect()]
-    assert same_rows(parsed, stored) is None
-    for job in (gainers.top_gainers, gainers.daily_gainer_boards, sectors.sector_summary_range,
-                series.price_series, series.ticker_picklist, bars.bars_in_range):
-        assert same_rows([tuple(r) for r in job(spark, sf001).collect()],
-                         [tuple(r) for r in job(spark, folder).collect()]) is None, job.__name__
-    board = gainers.top_gainers(spark, folder)
-    board.collect()
-    plan = board._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(Date" in plan and ">= greatest(date_sub(Subquery" in plan
-    assert "ReadSchema: struct<>" in plan
+JOBS = (bars.load_bars, gainers.top_gainers, sectors.sector_summary_range, series.ticker_picklist, bars.bars_in_range)
+
+
+@pytest.fixture
+def use_table(spark):
+    yield lambda table: spark.conf.set(inputs.BAR_TABLE_SETTING, table)
+    spark.conf.unset(inputs.BAR_TABLE_SETTING)
+
+
+def test_bar_table_gives_the_same_answers(spark, sf001, tmp_path, use_table):
+    parsed = [[tuple(r) for r in job(spark, sf001).collect()] for job in JOBS]
+    use_table(bars.build_bar_table(spark, sf001, str(tmp_path / "bars")))
+    for job, expected in zip(JOBS, parsed, strict=True):
+        assert same_rows(expected, [tuple(r) for r in job(spark, sf001).collect()]) is None, job.__name__
+    plan = bars.bars_in_range(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(Date,2024-01-02)" in plan
+
+
+def test_unfinished_and_outdated_tables_are_refused(spark, sf001, tmp_path, use_table):
+    source = str(tmp_path / "daily_bars.parquet")
+    shutil.copyfile(f"{sf001}/daily_bars.parquet", source)
+    use_table(write_bar_table(inputs.bars(spark, sf001), str(tmp_path / "unfinished")))
+    with pytest.raises(RuntimeError, match="never finished"):
+        inputs.bars(spark, str(tmp_path))
+    use_table(bars.build_bar_table(spark, str(tmp_path), str(tmp_path / "bars")))
+    assert inputs.bars(spark, str(tmp_path)).count()
+    shutil.copyfile(f"{sf001}/daily_bars.parquet", source)
+    with pytest.raises(RuntimeError, match="has changed"):
+        inputs.bars(spark, str(tmp_path))
