@@ -1,5 +1,6 @@
 """Stored tables: idempotent merges, layout, and incremental refresh equal to a full rebuild."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,6 +12,9 @@ from marketlens.plans import inputs, stores, ticks
 from marketlens.plans.feed import history_per_key
 from marketlens.plans.sectors import rollup_with_sectors
 from marketlens.session import work_dir
+from marketlens.sources.feed import feed_stream, land_feed_files
+from marketlens.streaming import live
+from marketlens.streaming.sinks import run_available
 
 from compare import same_rows
 
@@ -27,10 +31,10 @@ def rows_of(df):
 def test_merging_the_same_messages_again_changes_nothing(spark, folder):
     target = work_dir(spark, "upsert-test")
     stores.write_history_store(history_per_key(inputs.bars(spark, folder)), target)
-    live = current_live_bars(inputs.messages(spark, folder))
-    stores.merge_live_bars(spark, target, live)
+    current = current_live_bars(inputs.messages(spark, folder))
+    stores.merge_live_bars(spark, target, current)
     once = rows_of(stores.read_store(spark, target))
-    stores.merge_live_bars(spark, target, live)
+    stores.merge_live_bars(spark, target, current)
     twice = rows_of(stores.read_store(spark, target))
     assert same_rows(once, twice) is None
     assert {r[7] for r in once} <= {"history", "live"}
@@ -54,3 +58,23 @@ def test_compacted_store_is_partitioned_by_date(spark, folder):
     assert parts and all(p.startswith("Date=") for p in parts)
     table = spark.read.parquet(target)
     assert table.groupBy("Ticker", "Date").count().where(F.col("count") > 1).count() == 0
+
+
+def test_archiving_in_steps_equals_archiving_at_once(spark, folder):
+    lines = inputs.tick_lines(spark, folder)
+    once, steps = work_dir(spark, "archive-once"), work_dir(spark, "archive-steps")
+    expected = rows_of(ticks.archive_old_files(lines, once))
+    for hours in (3, 1, 1):
+        left = rows_of(ticks.archive_old_files(lines, steps, dt.timedelta(hours=hours)))
+    assert same_rows(expected, left) is None
+    assert same_rows(rows_of(ticks.archived_ticks(spark, once)), rows_of(ticks.archived_ticks(spark, steps))) is None
+
+
+def test_stored_price_series_resumes_where_it_stopped(spark, folder):
+    out, bars, feed = work_dir(spark, "series-restart"), inputs.bars(spark, folder), inputs.messages(spark, folder)
+    for part in ("seq % 2 = 0", "seq % 2 = 1 or seq is null"):
+        land_feed_files(feed.where(part), f"{out}/landing", 1)
+        stream = feed_stream(spark, f"{out}/landing")
+        run_available(live.price_series_writer(stream, bars, out, f"{out}/checkpoint"), spark)
+    whole = live.live_price_series_stream(spark, folder)
+    assert same_rows(rows_of(live.read_live_price_series(spark, out)), rows_of(whole)) is None
