@@ -1,10 +1,10 @@
 """Mixing sources to target weights with Sainte-Laguë apportionment.
 
-The mix is counted in blocks of equal word counts.  Blocks go one by one to the
-source with the highest quotient of target and blocks so far, and in the same
-way from each source to its shards, so every quota is a whole number and the
-quotas add up.  A shard lays its documents end to end in a seeded order and
-takes its quota from the front, around once more if the quota exceeds it.
+Words go one by one to the source with the highest quotient of target and words
+so far, so every quota is a whole number and the quotas add up.  A source lays
+its documents end to end in a seeded order and takes its quota from the front,
+around once more if the quota exceeds it, so at most one document of a source is
+cut.  The order runs through shards, which are summed apart and then lined up.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from marketlens.llm.tables import read_corpus_table, stored
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_WORDS = 8
 SHARDS = 128
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,11 +64,11 @@ def apportion(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
 
 
 def mix_sources(sized: DataFrame, source: str = "source", share: float = SHARE, shards: int = SHARDS,
-                block: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+                seed: int = SEED) -> DataFrame:
     """``sized`` (doc_id, size, source and any other columns) with source_size, target and taken.
 
     Sources are weighed 3, 1, 2 and so on in code-point order, null last.  No document
-    is taken more than twice.  Sources without words take nothing.
+    is taken more than twice, and at most one of each source in part.  Sources without words take nothing.
     """
     placed = sized.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).cast("int"))
     sums = (placed.groupBy(source, "_shard").agg(F.sum("size").alias("n"))
@@ -79,24 +78,20 @@ def mix_sources(sized: DataFrame, source: str = "source", share: float = SHARE,
     words = np.array([r["n"] for r in sums], np.int64)
     sizes = np.bincount(row, words, len(names)).astype(np.int64)
     goal = targets(sizes, np.array([WEIGHTS[i % len(WEIGHTS)] for i in range(len(names))], float), share * sizes.sum())
-    quotas = apportion(goal, round(goal.sum() / block), MOST_REPEATS * sizes // block)
-    quota = np.zeros(len(sums), np.int64)
-    for i in range(len(names)):
-        own = row == i
-        quota[own] = apportion(words[own].astype(float), int(quotas[i]), MOST_REPEATS * words[own] // block)
+    quotas = apportion(goal, round(goal.sum()), MOST_REPEATS * sizes)
+    rounds, rest = np.divmod(quotas, np.maximum(sizes, 1))
+    ahead = np.cumsum(words) - words - (np.cumsum(sizes) - sizes)[row]  # words of the source in earlier shards
     plan = sized.sparkSession.createDataFrame(
-        [(r[source], r["_shard"], int(n), int(sizes[i]), float(goal[i]), int(q) * block)
-         for r, n, i, q in zip(sums, words, row, quota, strict=True)],
-        f"_name {sized.schema[source].dataType.simpleString()}, _part int, _words long, source_size long, "
-        "target double, _quota long")
+        [(r[source], r["_shard"], int(sizes[i]), float(goal[i]), int(rounds[i]), int(rest[i] - before))
+         for r, i, before in zip(sums, row, ahead, strict=True)],
+        f"_name {sized.schema[source].dataType.simpleString()}, _part int, source_size long, "
+        "target double, _rounds long, _rest long")
     order = Window.partitionBy(source, "_shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", F.lit(0)), "doc_id", "size")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    rounds = F.floor(F.col("_quota") / F.greatest("_words", F.lit(1)))
-    rest = F.col("_quota") - rounds * F.col("_words")
     return (placed.withColumn("_before", before)
                   .join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_name")) & (F.col("_shard") == F.col("_part")))
-                  .withColumn("taken", (rounds * F.col("size") + F.greatest(
-                      F.lit(0), F.least("size", rest - F.col("_before")))).cast("long"))
+                  .withColumn("taken", (F.col("_rounds") * F.col("size") + F.greatest(
+                      F.lit(0), F.least("size", F.col("_rest") - F.col("_before")))).cast("long"))
                   .select(*sized.columns, "source_size", "target", "taken"))
 
 
