@@ -17,10 +17,11 @@ import numpy as np
 
 CACHED_WORDS = 1_200_000
 SIMPLE_LETTERS = "\u0250"  # Latin letters end here; none of them joins with its neighbours
+SPLIT = " "  # no piece has a space
 
 
 class _Letters(dict):
-    """What the model sees for each letter, as ``str.translate`` asks for it."""
+    """What the model sees for each letter, as ``str.translate`` asks for it; ``SPLIT`` if not exactly one piece."""
 
     def __init__(self, tokenizer):
         super().__init__()
@@ -29,7 +30,7 @@ class _Letters(dict):
     def __missing__(self, code: int) -> str:
         letter, normalizer = chr(code), self.tokenizer.normalizer
         seen = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
-        self[code] = "".join(piece for piece, _ in seen)
+        self[code] = seen[0][0] if len(seen) == 1 else SPLIT
         return self[code]
 
 
@@ -62,11 +63,13 @@ class WordEncoder:
         rest, model = [], self.tokenizer.model
         for word in new:
             stem = word.rstrip(string.punctuation)
-            if stem.isalpha() and (stem.isascii() or max(stem) < SIMPLE_LETTERS):  # nothing to split: straight to the model
+            simple = stem.isalpha() and (stem.isascii() or max(stem) < SIMPLE_LETTERS)
+            seen = stem.translate(self.letters) if simple else SPLIT
+            if SPLIT not in seen:  # nothing to split: straight to the model
                 tail = word[len(stem):]
                 if tail not in self.tails:
                     self.tails[tail] = self._direct([tail])[0]
-                found = model.tokenize(self.mark + stem.translate(self.letters))
+                found = model.tokenize(self.mark + seen)
                 self.words[word] = b"".join([self.packed[token.id] for token in found]) + self.tails[tail]
             elif word and not word[0].isspace() and not word[-1].isspace():
                 rest.append(word)
