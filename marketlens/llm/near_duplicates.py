@@ -236,7 +236,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links lead to.  Null texts and texts
-    without words have no shingles and no links.
+    without words have no shingles and no links.  Rows with a null doc_id cannot
+    stand for a group or be named in one, so all of them are kept.
     """
     described = stored(docs.select("doc_id", "text").mapInArrow(
         _describe, "doc_id long, n_shingles long, class binary, bands array<long>"), "signatures")
@@ -257,7 +258,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class"))
                      .join(labelled, "class", "left")
                      .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-                     .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+                     .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +267,6 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group, with the columns it came with."""
+    """One document of each group, and every row with a null doc_id, with the columns they came with."""
     kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
