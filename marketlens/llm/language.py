@@ -126,7 +126,7 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     top = int(scores.sum(axis=1).argmax())
     gain = np.cumsum(scores - scores[top], axis=1)
     low = np.minimum(np.minimum.accumulate(gain, axis=1), 0)
-    if (gain - low).max() <= penalty:  # no stretch in another language earns its own change
+    if (gain - low).max() <= penalty / 2:  # k changes make room for up to k + 1 stretches in other languages
         return np.full(scores.shape[1], top)
     total, *rest = scores.T.tolist()
     back = []
