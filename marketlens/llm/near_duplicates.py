@@ -18,8 +18,11 @@ that no other candidate has cannot link to anything.  And each set carries the
 parity of its shingles per hash slot: where the parities of two sets differ, one
 of them has a shingle that the other lacks.
 
-A link at the threshold escapes all bands with a probability of
-(1 - 0.75 ** 4) ** 32, or 5 in a million.
+Between larger sets, a link at the threshold escapes all bands with a probability
+of about (1 - 0.75 ** 4) ** 32, or 5 in a million.  Bands miss more links between
+very small sets, so these also meet by their smallest shingles: similar sets
+differ in so few shingles that one of the first must be common to both.  No link
+between sets of up to ``SMALL_SET`` shingles is missed.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ from marketlens.llm.tables import SLICE_BYTES, read_corpus_table, slices, stored
 SHINGLE = 5
 SLOTS = 128
 ROWS_PER_BAND = 4
+SMALL_SET = 12
 SIMILAR = 75
 CACHED_WORDS = 400_000
 PAIRS_PER_MEMBER = 64
@@ -107,7 +111,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = mixed((rows * MULTIPLIERS[:ROWS_PER_BAND]).sum(axis=2, dtype=np.uint64)
                          + np.arange(rows.shape[1], dtype=np.uint64)).view(np.int64)
             for i, key in zip(full, keys, strict=True):
-                bands[i] = key
+                n = len(sets[i])
+                first = sets[i][: (100 - SIMILAR) * n // 100 + 1] if n <= SMALL_SET else sets[i][:0]
+                bands[i] = np.concatenate([key, first.view(np.int64)])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),

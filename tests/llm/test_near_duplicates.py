@@ -1,4 +1,4 @@
-"""Near-duplicate groups at the edges: rows without an identifier."""
+"""Near-duplicate groups at the edges: rows without an identifier, very short texts."""
 
 from marketlens.llm import near_duplicates
 from tests.llm.corpus import documents
@@ -10,3 +10,12 @@ def test_rows_without_an_identifier_are_kept(spark):
     kept = near_duplicates.without_near_duplicates(spark, documents(spark, table), "").collect()
     assert sorted((str(r.doc_id), str(r.text)) for r in kept) == [
         ("1", "a b c d e f"), ("None", "None"), ("None", "a b c d e f"), ("None", "g h i j k l")]
+
+
+def test_very_short_texts_are_linked(spark):
+    table = []
+    for i in (10371, 17687, 26817, 27002):  # pairs that share no band of their signatures
+        words = [f"w{i}x{k}" for k in range(8)]
+        table += [(2 * i, " ".join(words[:7]), "en", "a", None, ""), (2 * i + 1, " ".join(words), "en", "a", None, "")]
+    found = near_duplicates.near_duplicates(documents(spark, table)).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
