@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read_corpus_table, remainder, slices
+from marketlens.operators.ordering import global_position
 
 DOCS_PER_LANGUAGE = 1500
 MAX_TRIGRAMS = 60_000
@@ -179,17 +180,23 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     """Learn from about ``docs_per_language`` documents of each language, or all if there are fewer.
 
     A hash of ``doc_id`` decides which, at a rate set by the language's size, so no
-    language is sorted.  Rows without text or language are left out.
+    language is sorted.  Rows without text or language are left out.  The model holds
+    ``MAX_TRIGRAMS`` trigrams, the most frequent of each language in turn, so a small
+    language has as much room as a large one.
     """
     known = docs.where("lang is not null and text is not null and doc_id is not null")
     rates = known.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count(F.lit(1))).alias("_rate"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    counts = (known.select("doc_id", "text", "lang").join(F.broadcast(rates), "lang")  # a row per language
-                   .where(place < F.col("_rate")).select("text", "lang")
-                   .mapInArrow(_count_trigrams, "lang string, gram string, n long")
-                   .groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-                   .groupBy("gram").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by_lang"))
-                   .orderBy(F.desc("n"), "gram").limit(MAX_TRIGRAMS).collect())
+    found = (known.select("doc_id", "text", "lang").join(F.broadcast(rates), "lang")  # a row per language
+                  .where(place < F.col("_rate")).select("text", "lang")
+                  .mapInArrow(_count_trigrams, "lang string, gram string, n long")
+                  .groupBy("gram", "lang").agg(F.sum("n").alias("n")))
+    ranked = global_position(found, ["lang", F.desc("n"), "gram"], "_at")
+    firsts = ranked.groupBy("lang").agg(F.min("_at").alias("_first"))
+    counts = (ranked.join(F.broadcast(firsts), "lang")
+                    .groupBy("gram").agg(F.min(F.col("_at") - F.col("_first")).alias("rank"),
+                                         F.collect_list(F.struct("lang", "n")).alias("by_lang"))
+                    .orderBy("rank", "gram").limit(MAX_TRIGRAMS).collect())
     languages = tuple(sorted({x["lang"] for r in counts for x in r["by_lang"]}))
     place = {lang: i for i, lang in enumerate(languages)}
     table = np.zeros((len(counts), len(languages)))
