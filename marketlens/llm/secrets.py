@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,8 +107,9 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", owner: str = "source",
 
 
 def _with_spans(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    return docs.withColumn("_row", _row_key(doc_id)).join(
-        scan_secrets(docs, doc_id).withColumnRenamed("row", "_row").withColumnRenamed("spans", "_spans"), "_row", "left")
+    """(doc, spans): each row as a struct, so that its columns clash with none of ours."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), _row_key(doc_id).alias("row"))
+    return rows.join(scan_secrets(docs, doc_id), "row", "left").select("doc", "spans")
 
 
 def _listed(spans: Column) -> Column:
@@ -117,20 +118,28 @@ def _listed(spans: Column) -> Column:
         ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts, spans, and how many look live."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    spans = F.coalesce("_spans", F.expr(
+def _of_kind(kind: int) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
+def span_counts(docs: DataFrame) -> DataFrame:
+    """Each document's secrets (doc_id, source, text): how many of each kind, where, and how many look live."""
+    spans = F.coalesce("spans", F.expr(
         "cast(array() as array<struct<start:int,kind:int,end:int,`from`:int,live:boolean,owners:bigint,repositories:bigint>>)"))
-    found = _with_spans(docs).select("doc_id", spans.alias("s"))
+    found = _with_spans(docs.select("doc_id", "source", "text")).select("doc.doc_id", spans.alias("s"))
     base = F.filter("s", lambda s: s["kind"] < KINDS.index("key"))
     count = lambda test: F.size(F.filter("s", test)).cast("long")
     return found.select(
-        "doc_id", *[count(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)],
+        "doc_id", *[count(_of_kind(k)).alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("s")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"), count(lambda s: ~s["live"]).alias("n_example"))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document of the corpus."""
+    return span_counts(read_corpus_table(spark, data_dir, "documents"))
+
+
 def redact(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` with each stretch that the spans cover replaced by one mark."""
     parts, at = [], 0
@@ -150,11 +159,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     def redacted(text, spans):
         return text.combine(spans, lambda t, s: redact(t, [(x["from"], x["end"]) for x in s]))
 
-    live = F.filter("_spans", lambda s: s["live"])
-    marked = _with_spans(docs).withColumn("_live", live)
-    has = F.size("_live") > 0
-    clean = marked.where(~F.coalesce(has, F.lit(False)))
-    dirty = marked.where(has).withColumn("text", redacted("text", "_live"))
+    marked = _with_spans(docs).withColumn("live", F.filter("spans", lambda s: s["live"]))
+    has = F.coalesce(F.size("live") > 0, F.lit(False))
+    clean = marked.where(~has).select("doc.*")
+    text = redacted("doc.text", "live")
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        dirty = dirty.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns).unionByName(dirty.select(*docs.columns))
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    dirty = marked.where(has).select(*[new.get(c, F.col(f"doc.{c}")).alias(c) for c in docs.columns])
+    return clean.unionByName(dirty)
