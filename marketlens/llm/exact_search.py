@@ -4,10 +4,15 @@ Each component of a vector is a term, and its whole-number weight a posting.  A
 tile inverts its candidates into one posting list per term.  Each term of the
 queries scatters its products into dense score arrays; when all terms are done,
 the best scores are selected by partitioning.
+
+Scores are exact.  Weights too large for 64-bit sums are multiplied as Python
+integers, and a best score that does not fit in a long is an error.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +23,29 @@ from marketlens.llm.vectors import TILE_CANDIDATES, TILE_QUERIES, best, search,
 TOP = 10
 EVERY = 100
 SCALE = 1024
-LARGEST = 1 << 26
+WHOLE_SUMS = 2.0 ** 62
+
+
+def top_large(query_ids, queries, ids, vectors, k: int):
+    """The same result as a tile's, for weights of any size."""
+    rows = [[int(x) for x in v] for v in vectors]
+    found = []
+    for query_id, query in zip(query_ids.tolist(), queries, strict=True):
+        own = [int(x) for x in query]
+        scores = ((sum(a * b for a, b in zip(own, v, strict=True)), -i) for v, i in zip(rows, ids.tolist(), strict=True)
+                  if i != query_id)
+        found += [(query_id, -i, score) for score, i in heapq.nlargest(k, scores)]
+    if any(abs(score) >= 1 << 63 for _, _, score in found):
+        raise OverflowError("an inner product does not fit in a 64-bit integer")
+    return tuple(zip(*found, strict=True)) if found else ([], [], [])
 
 
 def top_in_tile(k: int):
     """Finds each query's ``k`` highest whole-number inner products among a block of candidates."""
     def run(query_ids, queries, ids, vectors):
+        queries, vectors = np.floor(queries), np.floor(vectors)
+        if np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1] > WHOLE_SUMS:
+            return top_large(query_ids, queries, ids, vectors, k)
         found: list[list[np.ndarray]] = [[], [], []]
         queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
         for c in range(0, len(ids), TILE_CANDIDATES):
@@ -53,11 +75,10 @@ def top_products(vectors: DataFrame, queries, k: int = TOP) -> DataFrame:
     """The ``k`` highest inner products of each query row with every other row, on floor(1024 * x).
 
     ``vectors`` has vec_id and embedding.  Null vectors and those with null or non-finite
-    components take no part.  Weights are held within 2 ** 26, so that sums stay whole.
+    components take no part.
     """
-    whole = F.transform("embedding", lambda x: F.greatest(F.lit(-LARGEST), F.least(
-        F.lit(LARGEST), F.floor(x.cast("double") * SCALE))))
-    return search(vectors.where(usable()).select("vec_id", whole.alias("vector")), queries, top_in_tile(k), "long", k)
+    scaled = F.transform("embedding", lambda x: x.cast("double") * SCALE)
+    return search(vectors.where(usable()).select("vec_id", scaled.alias("vector")), queries, top_in_tile(k), "long", k)
 
 
 def embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
