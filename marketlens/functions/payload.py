@@ -8,6 +8,8 @@ whose JSON value has another type than declared (``""`` for a price,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,8 @@ TEXT_FIELDS = ("Ticker", "Company_Name", "Sector", "Industry")
 NUMBER_FIELDS = ("Open", "High", "Low", "Close", "Adj_Close")
 #: Single quotes, NaN and Infinity are not JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: A field name that no payload can know.
+END = f"end-{uuid.uuid4().hex}"
 
 
 def payload_text(value: Column) -> Column:
@@ -36,17 +40,19 @@ def decode_fields(text: Column, schema: T.StructType | str = TICK_SCHEMA) -> Col
     """The given fields of a payload text as a struct, null unless the text is one JSON object.
 
     The parser stops after the first value, so the text is parsed as the first of
-    two array elements: whatever follows the object then breaks or lengthens the
-    array.  Text fields are read as variants, which remember the JSON type.
+    two array elements, the second being a mark of our own: whatever follows the
+    object then breaks the array or keeps the mark from its place.  Text fields are
+    read as variants, which remember the JSON type.
     """
     fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     is_text = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(T.StructType(
-        [T.StructField(f.name, T.VariantType() if is_text[f.name] else f.dataType) for f in fields])), STRICT_JSON)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]')), T.ArrayType(T.StructType(
+        [T.StructField(f.name, T.VariantType() if is_text[f.name] else f.dataType) for f in fields]
+        + [T.StructField(END, T.IntegerType())])), STRICT_JSON)
 
     def only(values: Column) -> Column:
         first = values[0]
-        return F.when((F.size(values) == 2) & first.isNotNull(), F.struct(
+        return F.when((F.size(values) == 2) & first.isNotNull() & values[1][END].isNotNull(), F.struct(
             *[(_text_or_null(first[name]) if is_text[name] else first[name]).alias(name) for name in is_text]))
 
     return F.transform(F.array(parsed), only)[0]  # names the parsed value, so that it is parsed once

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import trailing_window_start
@@ -135,17 +135,76 @@ def boards_per_group(rows: DataFrame, group_col: str, k: int = 10) -> DataFrame:
     return ranked.select(group_col, "rank", *BOARD_COLUMNS)
 
 
+def ticker_days(rows: DataFrame) -> DataFrame:
+    """One row per Ticker, Company_Name and dated day: lowest Open, highest Close and total volume.
+
+    These are the values that the boards take from a day, so longer periods need
+    nothing else of its bars.
+    """
+    dated = rows.where(F.col("Date").isNotNull() & F.col("Ticker").isNotNull() & F.col("Company_Name").isNotNull())
+    return dated.groupBy("Ticker", "Company_Name", "Date").agg(
+        F.min("Open").alias("Open"), F.max("Close").alias("Close"), F.coalesce(F.sum("Volume"), F.lit(0)).alias("Volume"))
+
+
+def _valued(column: str) -> Column:
+    """A day's date and value, or null where it has no value."""
+    return F.when(F.col(column).isNotNull(), F.struct(F.col("Date").alias("d"), F.col(column).alias("v")))
+
+
 def daily_boards(bars: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
     """The trailing-window board as it stood on every trading date.
 
-    Each dated row joins the boards of the ``days + 1`` dates that can see it
-    (an equi-join on the board date against the distinct trading dates, small
-    and sized by adaptive execution), so no range join is needed.  The window
-    clamp at the oldest date never drops a row, as no row is older.
+    Each ticker has one row per day.  A window over the last ``days`` days gives its
+    board values on that day; a day's row also stands in for the trading dates up to the
+    ticker's next one, as long as the window still sees it.  The window clamp at the
+    oldest date never drops a row, as no row is older.
+    """
+    by_ticker = Window.partitionBy("Ticker", "Company_Name")
+    daily = ticker_days(bars).withColumn("next", F.lead("Date").over(by_ticker.orderBy("Date")))
+    until = F.least(F.date_add("Date", days), F.date_sub("next", 1))
+    boards = daily.select("*", F.explode(F.sequence("Date", until)).alias("board_date")).join(
+        bars.where(F.col("Date").isNotNull()).select(F.col("Date").alias("board_date")).distinct(), "board_date", "left_semi")
+    own = F.col("Date") == F.col("board_date")  # stand-ins add nothing of their own
+    window = by_ticker.orderBy(F.unix_date("board_date")).rangeBetween(-days, 0)
+    stats = boards.select(
+        "board_date", "Ticker", "Company_Name", F.min(F.when(own, _valued("Open"))).over(window)["v"].alias("Open_Start"),
+        F.max(F.when(own, _valued("Close"))).over(window)["v"].alias("Close_End"),
+        F.sum(F.when(own, F.col("Volume")).otherwise(0)).over(window).cast("long").alias("Total_Volume"))
+    ranked = top_k(stats.withColumn("Pct_Change", pct_change(F.col("Open_Start"), F.col("Close_End"))), k, group_cols=("board_date",))
+    return ranked.select("board_date", "rank", *BOARD_COLUMNS)
+
+
+def range_boards(bars: DataFrame, ranges: DataFrame, max_span_days: int = 31, k: int = 10) -> DataFrame:
+    """A board for each distinct (range_start, range_end) of ``ranges``, none longer than ``max_span_days``.
+
+    Every bar is aggregated once, into an index of each ticker's days: seen from a range's
+    start, the next day with an Open and the volume before it; seen from its end, the last
+    day with a Close and the volume up to it.  A range then needs two rows of a ticker,
+    however many days it covers.
     """
-    dated = bars.where(F.col("Date").isNotNull())
-    board_dates = dated.select(F.col("Date").alias("board_date")).distinct()
-    fanned = dated.withColumn(
-        "board_date", F.explode(F.sequence(F.col("Date"), F.date_add(F.col("Date"), days))))
-    visible = fanned.join(board_dates, "board_date", "left_semi")
-    return boards_per_group(visible, "board_date", k)
+    keys = ["Ticker", "Company_Name"]
+    by_ticker = Window.partitionBy(*keys)
+    onward, backward = (by_ticker.orderBy(order("Date")).rowsBetween(Window.unboundedPreceding, 0) for order in (F.asc, F.desc))
+    index = ticker_days(bars).select(
+        *keys, "Date", "Volume", F.max(_valued("Close")).over(onward).alias("close"), F.sum("Volume").over(onward).alias("through"),
+        F.lag("Date").over(by_ticker.orderBy("Date")).alias("previous"), F.lead("Date").over(by_ticker.orderBy("Date")).alias("next"),
+        F.min(_valued("Open")).over(backward).alias("open"))
+
+    def bounds(starts: bool, days: Column) -> Column:
+        return F.transform(days, lambda day: F.struct(F.lit(starts).alias("starts"), day.alias("day")))
+
+    first = F.greatest(F.date_sub("Date", max_span_days), F.date_add("previous", 1))
+    last = F.least(F.date_add("Date", max_span_days), F.date_sub("next", 1))
+    seen = index.withColumn("bound", F.explode(F.concat(bounds(True, F.sequence(first, "Date")), bounds(False, F.sequence("Date", last)))))
+    asked = ranges.select("range_start", "range_end").distinct().withColumn("bound", F.explode(F.array(
+        F.struct(F.lit(True).alias("starts"), F.col("range_start").alias("day")),
+        F.struct(F.lit(False).alias("starts"), F.col("range_end").alias("day")))))
+    starts = F.col("bound.starts")
+    inside = F.col("Date").between(F.col("range_start"), F.col("range_end"))
+    stats = seen.join(asked, "bound").where(inside).groupBy("range_start", "range_end", *keys).agg(
+        F.max(F.when(starts & (F.col("open.d") <= F.col("range_end")), F.col("open.v"))).alias("Open_Start"),
+        F.max(F.when(~starts & (F.col("close.d") >= F.col("range_start")), F.col("close.v"))).alias("Close_End"),
+        F.sum(F.when(starts, F.col("Volume") - F.col("through")).otherwise(F.col("through"))).cast("long").alias("Total_Volume"))
+    group = ("range_start", "range_end")
+    ranked = top_k(stats.withColumn("Pct_Change", pct_change(F.col("Open_Start"), F.col("Close_End"))), k, group_cols=group)
+    return ranked.select(*group, "rank", *BOARD_COLUMNS)

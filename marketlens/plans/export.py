@@ -14,12 +14,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import year_range
-from marketlens.functions.payload import encode_bar
+from marketlens.functions.dates import iso_date, year_range
+from marketlens.functions.payload import decode_fields, encode_bar
 from marketlens.operators.series import keep_winner
 from marketlens.plans import inputs
 from marketlens.plans.duckdb_sql import STORE_TICKS_CTE, TYPED_BARS_CTE
-from marketlens.schemas import BAR_SCHEMA
+from marketlens.schemas import BAR_SCHEMA, TICK_SCHEMA
 from marketlens.session import build_session, work_dir
 from marketlens.sources.bars import load_bars
 
@@ -40,6 +40,31 @@ def in_key_order(messages: DataFrame, partitions: int | None = None) -> DataFram
     return messages.repartitionByRange(int(n), "key", "Date").sortWithinPartitions("key", "Date")
 
 
+def with_ids(messages: DataFrame) -> DataFrame:
+    """Messages with an ``id`` that is the same each time they are published.
+
+    It is made of the message itself and, as the bar file repeats rows, of the copy's
+    number.  Equal messages are counted first, so the order of the rows does not matter.
+    """
+    counted = messages.groupBy("key", "value", "Date").agg(F.count(F.lit(1)).alias("copies"))
+    numbered = counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    text = F.to_json(F.struct("key", "value", "copy"))
+    return numbered.select("key", "value", "Date", F.sha2(text.cast("binary"), 256).alias("id"))
+
+
+def publish(messages: DataFrame, folder: str) -> str:
+    """Add messages with ids to a message folder; after a run that failed, publish them all again."""
+    in_key_order(messages).write.mode("append").parquet(folder)
+    return folder
+
+
+def published_ticks(messages: DataFrame) -> DataFrame:
+    """The ticks of published messages, each once however often it was published."""
+    once = messages.dropDuplicates(["id"]).select("key", decode_fields(F.col("value"), TICK_SCHEMA).alias("tick"))
+    return once.select(F.col("key").alias("Ticker"), iso_date("tick.Date").alias("Date"),
+                       *[f"tick.{c}" for c in ("Open", "High", "Low", "Close", "Volume")])
+
+
 def write_message_folder(messages: DataFrame, folder: str) -> str:
     """Write messages to a folder in key and date order."""
     in_key_order(messages).write.mode("overwrite").parquet(folder)
@@ -49,10 +74,12 @@ def write_message_folder(messages: DataFrame, folder: str) -> str:
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Send the messages to a Kafka topic keyed by ticker (needs the Kafka connector).
 
-    Each ticker is sent by one task, so its dates arrive in order.
+    Each ticker is sent by one task, so its dates arrive in order.  A header holds the
+    message's id, by which readers drop what was sent again after a failure.
     """
-    (messages.repartition("key").sortWithinPartitions("key", "Date")
-        .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    header = F.struct(F.lit("id").alias("key"), F.col("id").cast("binary").alias("value"))
+    (with_ids(messages).repartition("key").sortWithinPartitions("key", "Date")
+        .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.array(header).alias("headers"))
         .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 

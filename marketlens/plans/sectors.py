@@ -122,14 +122,15 @@ def main(argv=None) -> None:
     p.add_argument("--bars", required=True)
     p.add_argument("--primary", required=True)
     p.add_argument("--fallback")
-    p.add_argument("--export")
+    p.add_argument("--export", help="folder of the sorted copy; by default beside the primary folder")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     p.add_argument("--start")
     p.add_argument("--end")
     a = p.parse_args(argv)
     spark = build_session("sector-daily-rollup")
-    used = run_rollup_job(spark, a.bars, a.primary, a.fallback, a.export, a.format, a.start, a.end)
-    print(f"rollup written to {used}")
+    export = a.export or f"{a.primary.rstrip('/')}_sorted"
+    used = run_rollup_job(spark, a.bars, a.primary, a.fallback, export, a.format, a.start, a.end)
+    print(f"rollup written to {used}, sorted copy to {export}")
 
 
 if __name__ == "__main__":

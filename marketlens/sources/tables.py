@@ -48,6 +48,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     return read_parquet(spark, table_path(data_dir, name), DECLARED.get(name), missing_ok)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; its content is not read."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """When the files of a table last changed, in microseconds, and how many bytes they hold."""
     files = spark.read.format("binaryFile").load(path)

@@ -5,6 +5,10 @@ file glob) makes Spark list files through the sink's ``_spark_metadata`` log,
 so files of an unfinished batch are skipped.  The same rules apply to a table
 of store lines that records each file's commit state.
 
+A store may hold files from before its stream, which that log does not name.
+They are noted beside the folder when the stream first starts, and readers take
+them along.  What appears later without being in the log is never read.
+
 A line must be one JSON object; other lines are dropped alone, never with
 their file.  Fields are taken by exact name and a wrong-typed field is null.
 Rows without an ISO ``Date`` are dropped.
@@ -12,6 +16,10 @@ Rows without an ISO ``Date`` are dropped.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +27,7 @@ from marketlens.functions.dates import iso_date
 from marketlens.functions.numbers import nan_to_null
 from marketlens.functions.payload import decode_fields
 from marketlens.schemas import TICK_LINE_FIELDS, TICK_ROW_SCHEMA
-from marketlens.sources.tables import empty
+from marketlens.sources.tables import empty, path_exists, read_parquet
 
 TICK_COLUMNS = [f.name for f in TICK_ROW_SCHEMA.fields]
 
@@ -29,14 +37,48 @@ def committed_lines(tick_lines: DataFrame) -> DataFrame:
     return tick_lines.where(F.col("committed"))
 
 
+def has_commit_log(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream has committed files to a store folder."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_spark_metadata")
+
+
+def _notes(folder: str) -> tuple[str, str]:
+    """Where the files from before the stream are noted, and where that is marked as done."""
+    return f"{folder.rstrip('/')}_earlier_files", f"{folder.rstrip('/')}_earlier_noted"
+
+
+def _noted(spark: SparkSession, folder: str) -> str | None:
+    first = read_parquet(spark, _notes(folder)[1], "attempt string", missing_ok=True).agg(F.min("attempt")).first()
+    return first[0]
+
+
+def note_earlier_files(spark: SparkSession, folder: str) -> None:
+    """Note which files a store holds before its stream first starts; later calls change nothing."""
+    if _noted(spark, folder):
+        return
+    attempt, (files, done) = uuid.uuid4().hex, _notes(folder)
+    if path_exists(spark, folder) and not has_commit_log(spark, folder):
+        found = spark.read.format("binaryFile").load(folder).select(F.lit(attempt).alias("attempt"), "path")
+        found.write.mode("append").parquet(files)
+    spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(done)
+
+
+def read_committed(spark: SparkSession, folder: str, read: Callable[[str | list[str]], DataFrame]) -> DataFrame | None:
+    """What ``read`` makes of a store's committed files and of those from before its stream; None without any."""
+    attempt, parts = _noted(spark, folder), []
+    if attempt:
+        noted = read_parquet(spark, _notes(folder)[0], "attempt string, path string", missing_ok=True)
+        earlier = [r.path for r in noted.where(F.col("attempt") == attempt).collect()]  # a row per file, like any listing
+        parts += [read(earlier)] if earlier else []
+    if has_commit_log(spark, folder) if attempt else path_exists(spark, folder):
+        parts.append(read(folder))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def read_store_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every committed line of a store folder, as a ``line`` column."""
-    try:
-        return spark.read.text(folder).withColumnRenamed("value", "line")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], "line string")
-        raise
+    lines = read_committed(spark, folder, spark.read.text)
+    return spark.createDataFrame([], "line string") if lines is None else lines.withColumnRenamed("value", "line")
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -23,7 +23,8 @@ from marketlens.schemas import STORED_TICK_SCHEMA
 from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE
 from marketlens.session import build_session, use_utc, work_dir
 from marketlens.sources.feed import decode_ticks, feed_stream, feed_table_stream, kafka_feed_stream, land_feed_files
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import path_exists, read_table
+from marketlens.sources.tick_store import has_commit_log, note_earlier_files, read_committed
 from marketlens.streaming.sinks import run_available
 
 # Timestamps keep their microseconds in the JSON store.
@@ -32,7 +33,16 @@ TICK_COLUMNS = [f.name for f in STORED_TICK_SCHEMA.fields]
 
 
 def tick_writer(stream: DataFrame, store: str, checkpoint: str):
-    """The append-only JSON sink of decoded ticks."""
+    """The append-only JSON sink of decoded ticks.
+
+    The store may already hold tick files, which its readers keep.  But a store that one
+    checkpoint has written to takes no other: Spark would skip the new stream's first
+    batches, as their numbers are in the commit log.
+    """
+    spark = stream.sparkSession
+    if has_commit_log(spark, store) and not path_exists(spark, f"{checkpoint}/offsets"):
+        raise RuntimeError(f"the store {store} belongs to another checkpoint than {checkpoint}: records would be lost")
+    note_earlier_files(spark, store)
     ticks = decode_ticks(stream)
     return (ticks.writeStream.format("json")
                  .outputMode("append")
@@ -52,13 +62,8 @@ def start_ingest(stream: DataFrame, store: str, checkpoint: str, trigger: str |
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The store folder read through its commit log (never a file glob)."""
     use_utc(spark)
-    try:
-        return (spark.read.schema(STORED_TICK_SCHEMA)
-                .option("timestampFormat", TIMESTAMP_FORMAT).json(store))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], STORED_TICK_SCHEMA)
-        raise
+    ticks = read_committed(spark, store, spark.read.schema(STORED_TICK_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT).json)
+    return spark.createDataFrame([], STORED_TICK_SCHEMA) if ticks is None else ticks
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,21 +126,14 @@ class SectorRollupUpdater:
 
     def previous_snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rollup snapshot written by the last batch before ``batch_id``."""
-        rows = self.snapshots.versions(spark)
-        if rows is None:
-            return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        rows = rows.where(F.col("batch_id") < batch_id)
-        last = rows.select(F.max("batch_id")).scalar()
-        return rows.where(F.col("batch_id") == last).drop("batch_id")
+        rows = self.snapshots.snapshot_before(spark, batch_id)
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA) if rows is None else rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            keys = batch.select("Ticker", "Date")
-            old = (self.bars.latest(spark, ("Ticker", "Date"), CURRENT_SCHEMA + ", Sector string", before=batch_id)
-                       .join(keys, ["Ticker", "Date"], "left_semi"))
-            signed = (old.select("Date", "Sector", "Close", "Volume", F.lit(-1).cast("long").alias("sign"))
+            signed = (self.previous_bars(batch, batch_id).select("Date", "Sector", "Close", "Volume", F.lit(-1).cast("long").alias("sign"))
                          .unionByName(batch.select("Date", "Sector", "Close", "Volume",
                                                    F.lit(1).cast("long").alias("sign"))))
             self.snapshots.write_batch(self.add(spark, signed, batch_id), batch_id)
@@ -148,6 +141,13 @@ class SectorRollupUpdater:
         finally:
             batch.unpersist()
 
+    def previous_bars(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored bars that a batch replaces, looked up among its own dates only."""
+        dates = [r[0] for r in batch.select("Date").distinct().collect()]  # bounded by the calendar
+        stored = self.bars.latest(batch.sparkSession, ("Ticker", "Date"), CURRENT_SCHEMA + ", Sector string", before=batch_id,
+                                  where=F.col("Date").isin(dates))
+        return stored.join(batch.select("Ticker", "Date"), ["Ticker", "Date"], "left_semi")
+
     def add(self, spark: SparkSession, signed: DataFrame, batch_id: int) -> DataFrame:
         """The previous snapshot plus a batch's signed contributions."""
         sign = F.col("sign")

@@ -16,6 +16,7 @@ from marketlens.functions.payload import decode_fields, payload_text
 from marketlens.plans.duckdb_sql import json_object_sql, json_text_sql
 from marketlens.session import work_dir
 from marketlens.sources.feed import feed_stream, feed_table_stream
+from marketlens.streaming.lateness import late_report_writer
 from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
 
 LATENESS = "15 minutes"
@@ -159,6 +160,9 @@ def start_rate_views(stream_factory, folder: str, checkpoint: str, refresh: str
     ``stream_factory()`` returns a fresh feed stream for each view.  Each view
     is stored under ``folder/<name>``; read the rankings with
     ``top_per_window`` and ``heavy_tickers`` over ``VersionedTable.latest``.
+
+    The views leave out records that are later than their allowance.  The late report
+    under ``folder/late_report`` counts and keeps those, so that none is lost silently.
     """
     queries = []
     for name, (build, keys) in RATE_VIEWS.items():
@@ -167,7 +171,8 @@ def start_rate_views(stream_factory, folder: str, checkpoint: str, refresh: str
                        .option("checkpointLocation", f"{checkpoint}/{name}")
                        .foreachBatch(table.writer())
                        .trigger(processingTime=refresh).start())
-    return queries
+    report = late_report_writer(stream_factory(), f"{folder}/late_report", f"{checkpoint}/late_report", LATENESS)
+    return [*queries, report.trigger(processingTime=refresh).start()]
 
 
 def main(argv=None) -> None:

@@ -8,7 +8,7 @@ id, which is the current value of an update-mode aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -73,20 +73,43 @@ class VersionedTable:
         """Every stored per-batch version, with its ``batch_id``."""
         return self._read(spark, self.path)
 
+    def _batches(self, spark: SparkSession, first: int, last: int) -> DataFrame | None:
+        """The versions of the batches ``first`` to ``last``, listing no other folders.
+
+        Batches are numbered without gaps; should one be missing, all are listed.
+        """
+        if first > last:
+            return None
+        try:
+            return spark.read.option("basePath", self.path).parquet(*[f"{self.path}/batch_id={n}" for n in range(first, last + 1)])
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+        rows = self.versions(spark)
+        return None if rows is None else rows.where(F.col("batch_id").between(first, last))
+
+    def snapshot_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What the batch before ``batch_id`` stored, for tables that every batch writes whole."""
+        rows = self._batches(spark, batch_id - 1, batch_id - 1) if batch_id else None
+        return None if rows is None else rows.drop("batch_id")
+
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """Newest base (as versions stamped with its batch) plus the versions after it."""
-        rows = self.versions(spark)
-        if rows is not None and upto is not None:
-            rows = rows.where(F.col("batch_id") <= upto)
-        bases = self._read(spark, self.base_path)
+        bases, newest = self._read(spark, self.base_path), None
         if bases is not None:
             if upto is not None:
                 bases = bases.where(F.col("upto") <= upto)
             newest = bases.select(F.max("upto")).first()[0]
-            if newest is not None:
-                base = bases.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
-                rows = base if rows is None else base.unionByName(rows.where(F.col("batch_id") > newest))
-        return rows
+        since = -1 if newest is None else newest
+        if upto is not None:
+            rows = self._batches(spark, since + 1, upto)
+        else:
+            rows = self.versions(spark)
+            rows = None if rows is None else rows.where(F.col("batch_id") > since)
+        if newest is None:
+            return rows
+        base = bases.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
+        return base if rows is None else base.unionByName(rows)
 
     def _latest_rows(self, rows: DataFrame, keys) -> DataFrame:
         fields = [c for c in rows.columns if c not in keys and c != "batch_id"]
@@ -105,12 +128,15 @@ class VersionedTable:
             writer = writer.partitionBy(self.base_partition)
         writer.parquet(f"{self.base_path}/upto={upto}")
 
-    def latest(self, spark: SparkSession, keys, schema: str, before: int | None = None) -> DataFrame:
+    def latest(self, spark: SparkSession, keys, schema: str, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The current row per key (the highest batch id), typed by ``schema``;
-        with ``before``, as it stood before that batch was written."""
+        with ``before``, as it stood before that batch was written.  ``where`` tests
+        keys only, so that it can reach the files."""
         rows = self._current(spark, None if before is None else before - 1)
         if rows is None:
             return spark.createDataFrame([], schema)
+        if where is not None:
+            rows = rows.where(where)
         names = [f.split()[0] for f in schema.split(",")]
         return self._latest_rows(rows, keys).select(*names)
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from marketlens.operators import feed, quality
 from marketlens.operators.series import live_status
+from marketlens.plans.feed import run_quarantine
 from marketlens.schemas import MESSAGE_SCHEMA, TICK_LINE_SCHEMA
 from marketlens.sources.tick_store import bad_lines, scan_tick_lines
 
@@ -19,7 +20,7 @@ def feed_rows(spark, rows):
          for s, sh, o, t, p in rows], MESSAGE_SCHEMA)
 
 
-def test_quarantine_reasons_in_order(spark):
+def test_quarantine_reasons_in_order(spark, tmp_path):
     # Invented payloads, one per reason, plus a passing one and a redelivered copy.
     msgs = feed_rows(spark, [
         (1, 0, 0, 0, None),
@@ -31,8 +32,8 @@ def test_quarantine_reasons_in_order(spark):
         (2, 0, 1, 1, "not json"),
         (7, 0, 6, 6, '{"Date":"2024-01-02 00:00:00","Ticker":"A"}'),
     ])
-    passing, bad = feed.quarantine(msgs)
-    got = sorted((r.seq, r.reason) for r in feed.once_per_seq(bad).collect())
+    passing, bad = (spark.read.parquet(p) for p in run_quarantine(msgs, str(tmp_path / "passed"), str(tmp_path / "bad")))
+    got = sorted((r.seq, r.reason) for r in bad.collect())
     assert got == [(1, "null_value"), (2, "not_json"), (3, "no_date"), (4, "bad_date"), (5, "no_ticker"),
                    (7, "bad_date")]
     assert [r.seq for r in passing.collect()] == [6]

@@ -29,7 +29,7 @@ def test_what_json_does_not_allow_is_null(spark, payload):
 @pytest.mark.parametrize("payload, ticker, is_object", [
     ('{"Ticker": "A"}', "A", True), ('{"Ticker": 5}', None, True), ("{}", None, True), ('{"Ticker": "A"} x', None, False),
     ('{"Ticker": "A"}{"Ticker": "B"}', None, False), ('{"Ticker": "A"},{"Ticker": "B"}', None, False),
-    ('[{"Ticker": "A"}]', None, False), ('{"Ticker": "A"', None, False), ("null", None, False), ("", None, False)])
+    ('{"Ticker": "A"},{}] x', None, False), ('{"Ticker": "A"},{"end": 1}]', None, False), ('[{"Ticker": "A"}]', None, False), ('{"Ticker": "A"', None, False), ("null", None, False), ("", None, False)])
 def test_only_a_single_object_decodes_and_text_fields_need_text(spark, payload, ticker, is_object):
     frame = spark.createDataFrame([(payload,)], "t string")  # payloads made up for the test
     found = frame.select(decode_fields(F.col("t"), "Ticker string").alias("d")).first().d
