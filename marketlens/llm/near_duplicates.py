@@ -7,11 +7,15 @@ the next visit could bring, the rest of the work is skipped; most documents
 stop after one or two visits per shingle.
 
 Documents with equal sets are one class, so copies cost nothing further.
-Classes that share a band of the signature are candidates, and links are
-confirmed on full sets.  Within a band's bucket only one pivot is compared with
-all others, the member that shares most of its shingles.  Members that end up
-connected need no comparison with each other.  What remains is compared across
-components, in further pivot rounds while there are many.
+Classes that share a band of the signature with another are candidates, and links
+are confirmed on full sets.  Pages of one site share bands by the hundred thousand
+without being similar, so candidates meet by what is rare in them: similar sets
+differ in so few shingles that one of the rarest of each must be common to both.
+
+A group of near copies still shares its rare shingles.  So among the sets that have
+one, a pivot is compared with all others first.  Members that end up connected need
+no comparison with each other, and only what remains apart is compared in pairs.
+The number of steps does not depend on the data.
 
 Two bounds spare comparisons without losing a link.  A set with many shingles
 that no other candidate has cannot link to anything.  And each set carries the
@@ -29,12 +33,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import SLICE_BYTES, read_corpus_table, slices, stored
@@ -45,7 +48,6 @@ ROWS_PER_BAND = 4
 SMALL_SET = 12
 SIMILAR = 75
 CACHED_WORDS = 400_000
-PAIRS_PER_MEMBER = 64
 PARITY_WORDS = 16
 BROADCAST_ROWS = 4_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -178,64 +180,65 @@ def union_find(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shingle once per slice, with the node that has it, or null if several have."""
-    for batch in slices(batches, "shingles", 4 * SLICE_BYTES):
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set."""
+    for batch in slices(batches, "shingles", SLICE_BYTES // 2):
         sets = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
-        values, first, times = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-        owner = np.repeat(batch.column("node").to_numpy(), [len(s) for s in sets])[first]
-        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(owner, mask=times > 1)], ["shingle", "node"])
-
+        sizes = [len(s) for s in sets]
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("node").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                                          pa.array(np.concatenate(sets))], ["node", "n", "shingle"])
 
-def shared_sizes(sets: DataFrame) -> DataFrame:
-    """(node, n, shared, parity) of each set: its size, and how many of its shingles any other set has."""
-    lone = (sets.select("node", "shingles").mapInArrow(_owners, "shingle long, node long")
-                .groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node"))
-                .where("times = 1 and node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("lone")))
-    return (sets.select("node", (F.length("shingles") / 8).cast("long").alias("n"), "parity").join(lone, "node", "left")
-                .select("node", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("shared"), "parity"))
 
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """(bucket, node, n, shared): the shingles of each set by which every similar set can be met.
 
-def _may_link(a: str, b: str) -> Column:
-    """False where two sets share too little with any set at all, or differ in too many slots, to be similar."""
+    ``n`` is the size of the set and ``shared`` the number of its shingles that any other
+    set has.  In an order of all shingles, rarest first, two similar sets have one in
+    common among the first quarter of each.  Shingles of one set only come first of all.
+    """
+    held = sets.select("node", "shingles").mapInArrow(_listed, "node long, n long, shingle long")
+    times = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    own = Window.partitionBy("node")
+    ranked = held.join(times, "shingle").select(
+        F.col("shingle").alias("bucket"), "node", "n", F.count(F.lit(1)).over(own).alias("shared"),
+        F.row_number().over(own.orderBy("times", "shingle")).alias("place"))
+    first = F.floor((100 - SIMILAR) * F.col("n") / 100) + 1
+    return ranked.where(F.col("place") + F.col("n") - F.col("shared") <= first).drop("place")
+
+
+def _alike(a: str, b: str) -> Column:
+    """False where two sets differ too much in size, or share too little with any set, to be similar."""
     both, shared = F.col(f"{a}.n") + F.col(f"{b}.n"), F.least(f"{a}.shared", f"{b}.shared")
-    apart = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_WORDS))
-    return (100 * shared >= SIMILAR * (both - shared)) & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * both)
-
-
-def link_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, root) of the nodes that have links, from ``members``: the nodes of each shared bucket."""
-    links: list[DataFrame] = []
-    members = members.join(stored(shared_sizes(sets), "shared-sizes"), "node").select(
-        "bucket", F.struct("node", "n", "shared", "parity").alias("x"))
-    while True:
-        smallest = members.groupBy("bucket").agg(F.min("x.n").alias("low"))
-        members = stored(members.join(smallest, "bucket").where(  # the others have no possible partner here
-            100 * F.col("x.shared") >= SIMILAR * F.greatest("x.n", F.expr("x.n + low - x.shared"))).drop("low"), "open")
-        pivots = members.groupBy("bucket").agg(
-            F.min_by("x", F.struct(-F.col("x.shared") / F.col("x.n"), "x.node")).alias("p"))
-        against = members.join(pivots, "bucket").where("x.node <> p.node")
-        pairs = against.where(_may_link("p", "x")).select(
-            F.least("p.node", "x.node").alias("a"), F.greatest("p.node", "x.node").alias("b")).distinct()
-        links.append(stored(confirmed(pairs, sets), "similar"))
-        roots = union_find(reduce(DataFrame.union, links))
-        labelled = (against.select("bucket", "x", F.col("x.node").alias("node")).join(roots, "node", "left")
-                           .select("bucket", "x", F.coalesce("root", "node").alias("root")))
-        parts = labelled.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("k"))
-        apart = (parts.groupBy("bucket").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("k2"))
-                      .where("k * k > k2"))
-        members = stored(labelled.join(apart, "bucket"), "unsettled")
-        rows, pairs_left = members.agg(F.count(F.lit(1)), F.sum((F.col("k") - F.col("k2") / F.col("k")) / 2)).first()
-        if not rows:
-            return roots
-        if pairs_left <= PAIRS_PER_MEMBER * rows:
-            break
-        members = members.select("bucket", "x")
-    left, right = (members.select("bucket", F.col("x").alias(x), F.col("root").alias(f"{x}_root")) for x in "pq")
-    pairs = (left.join(right, "bucket").where("p_root < q_root").where(_may_link("p", "q"))
-                 .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct())
-    links.append(stored(confirmed(pairs, sets), "similar"))
-    return union_find(reduce(DataFrame.union, links))
+    return ((100 * F.least(f"{a}.n", f"{b}.n") >= SIMILAR * F.greatest(f"{a}.n", f"{b}.n"))
+            & (100 * shared >= SIMILAR * (both - shared)))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar; most others are told by their parities."""
+    marks = sets.select("node", (F.length("shingles") / 8).cast("long").alias("n"), "parity")
+    left, right = (marks.select(F.col("node").alias(x), F.struct("n", "parity").alias(f"of_{x}")) for x in "ab")
+    apart = sum(F.bit_count(F.col("of_a.parity")[i].bitwiseXOR(F.col("of_b.parity")[i])) for i in range(PARITY_WORDS))
+    close = pairs.distinct().join(left, "a").join(right, "b").where(
+        (100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("of_a.n") + F.col("of_b.n")))
+    return stored(confirmed(close.select("a", "b"), sets), "similar")
+
+
+def link_classes(sets: DataFrame) -> DataFrame:
+    """(node, root) of the sets that have links."""
+    members = stored(rarest_shingles(sets).select("bucket", F.struct("node", "n", "shared").alias("x")), "rarest-shingles")
+    pivots = members.groupBy("bucket").agg(F.min_by("x", F.struct(-F.col("x.shared") / F.col("x.n"), "x.node")).alias("p"))
+    against = members.join(pivots, "bucket").where("x.node <> p.node")
+    links = similar_pairs(against.where(_alike("p", "x")).select(
+        F.least("p.node", "x.node").alias("a"), F.greatest("p.node", "x.node").alias("b")), sets)
+    roots = union_find(links)
+    labelled = stored(against.select("bucket", "x", F.col("x.node").alias("node")).join(roots, "node", "left")
+                             .select("bucket", "x", F.coalesce("root", "node").alias("root")), "unsettled")
+    apart = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left, right = (labelled.join(apart.select("bucket"), "bucket").select("bucket", F.col("x").alias(x), F.col("root").alias(f"{x}_root"))
+                   for x in "pq")
+    rest = similar_pairs(left.join(right, "bucket").where("p_root < q_root").where(_alike("p", "q")).select(
+        F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")), sets)
+    return union_find(links.union(rest))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -254,12 +257,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = (full.select("class", F.col("doc_id").alias("node"), "bands").join(firsts, ["class", "node"], "left_semi")
                   .select("node", F.explode("bands").alias("bucket")))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
-    members = stored(banded.join(shared.select("bucket"), "bucket").distinct(), "buckets")
-    nodes = stored(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
+    nodes = stored(banded.join(shared.select("bucket"), "bucket").select(F.col("node").alias("doc_id")).distinct(), "candidates")
     wanted = F.broadcast(nodes) if nodes.count() <= BROADCAST_ROWS else nodes
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id")
                       .mapInArrow(_shingle_sets, "node long, shingles binary, parity array<long>").dropDuplicates(["node"]), "shingle-sets")
-    roots = link_classes(members, sets)
+    roots = link_classes(sets)
     labelled = firsts.join(roots, "node", "left").select("class", F.coalesce("root", "node").alias("component_id"))
     return (described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class"))
                      .join(labelled, "class", "left")
