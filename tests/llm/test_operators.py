@@ -93,9 +93,12 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_corpus(spark, documents(spark), "").columns == documents(spark).columns
 
 
-def test_apportionment_follows_the_highest_quotients():
-    assert mixing.apportion(np.array([53.0, 24, 23]), 7, np.array([9, 9, 9])).tolist() == [3, 2, 2]
-    assert mixing.apportion(np.array([53.0, 24, 23]), 7, np.array([1, 9, 9])).tolist() == [1, 3, 3]
+@pytest.mark.parametrize("votes, caps, seats, won", [
+    ([53.0, 24, 23], [9, 9, 9], 7, [3, 2, 2]), ([53.0, 24, 23], [1, 9, 9], 7, [1, 3, 3]), ([5.0] * 6, [9] * 6, 8, [2, 2, 1, 1, 1, 1]),
+    ([1e9, 1, 1, 0], [2**40] * 4, 10**9 + 1, [10**9 - 1, 1, 1, 0]), ([3.0, 2], [3, 2], 9, [3, 2])])
+def test_apportionment_follows_the_highest_quotients(spark, votes, caps, seats, won):
+    table = spark.createDataFrame(list(zip(range(len(votes)), map(float, votes), caps)), "place long, target double, cap long")
+    assert [r.won for r in mixing.apportion(table, seats).orderBy("place").collect()] == won
 
 
 def test_secrets_are_told_from_examples(spark):
