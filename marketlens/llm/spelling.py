@@ -7,8 +7,9 @@ programming over their frequencies.  All words are indexed by their three rarest
 bigrams; a word finds its neighbours by looking up its pivots there.
 
 The place of a bigram limits the search: the left pivot must have the same text
-before it in both words, or the right pivot the same text after it.  So what meets
-is a small part of the words that share a bigram, and is verified by edit distance.
+before it in both words, or the right pivot the same text after it.  Of the text on
+its other side, half is unchanged too.  So what meets is a small part of the words
+that share a bigram, and is verified by edit distance.
 """
 
 from __future__ import annotations
@@ -80,9 +81,9 @@ def _bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["gram", "n"])
 
 
-def rare_grams(word: str, rank: dict[str, int]) -> tuple[dict[str, tuple[int, int]], int]:
-    """The bigrams at the three rarest places of a word, with their first and last place, and the highest rank."""
-    places: dict[str, tuple[int, int]] = {}
+def rare_grams(word: bytes, rank: dict[bytes, int]) -> dict[bytes, tuple[int, int]]:
+    """The bigrams at the three rarest places of a word, with their first and last place."""
+    places: dict[bytes, tuple[int, int]] = {}
     counts: Counter = Counter()
     for i in range(len(word) - 1):
         gram = word[i : i + 2]
@@ -94,10 +95,10 @@ def rare_grams(word: str, rank: dict[str, int]) -> tuple[dict[str, tuple[int, in
         held += counts[gram]
         if held >= 3:
             break
-    return found, rank[gram]
+    return found
 
 
-def pivots(grams: dict[str, tuple[int, int]], n: dict[str, int]) -> tuple[int, int]:
+def pivots(grams: dict[bytes, tuple[int, int]], n: dict[bytes, int]) -> tuple[int, int]:
     """The places of two bigrams that do not overlap and are together least frequent.
 
     The left one is taken at its first place and the right one at its last.  Going
@@ -116,24 +117,38 @@ def pivots(grams: dict[str, tuple[int, int]], n: dict[str, int]) -> tuple[int, i
     return best[1], best[2]
 
 
-def _keys(n: dict[str, int]):
+def unchanged(text: bytes, same: int, length: int, side: int) -> Iterator[int]:
+    """Keys of what ``text`` may share with a word of ``length`` letters that equals it for the first ``same``.
+
+    One edit after those leaves the first or the second half of the rest as it was.
+    """
+    half = (length - same) // 2
+    seed = 4 * length + side
+    yield xxhash.xxh64_intdigest(text[: same + half], seed) >> 1
+    rest = len(text) - (length - same - half)
+    if half and rest >= same:
+        yield xxhash.xxh64_intdigest(text[:same] + b" " + text[rest:], seed + 2) >> 1
+
+
+def _keys(n: dict[bytes, int]):
     """Lists, per word, the keys it looks up and the keys it is indexed by."""
     rank = {gram: i for i, gram in enumerate(sorted(n, key=lambda g: (n[g], g)))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "word"):
-            asked, indexed, highest = [], [], []
+            asked, indexed = [], []
             for word in batch.column("word").to_pylist():
-                grams, top = rare_grams(word, rank)
+                text = word.encode("latin-1")
+                back, size = text[::-1], len(text)
+                grams = rare_grams(text, rank)
                 first, last = pivots(grams, n)
-                before = lambda i: xxhash.xxh64_intdigest(word[: i + 2].encode(), 1) >> 1
-                after = lambda i: xxhash.xxh64_intdigest(word[i:].encode(), 2) >> 1
-                asked.append([before(first), after(last)])
-                indexed.append([before(i) for i, _ in grams.values()] + [after(i) for _, i in grams.values()])
-                highest.append(top)
+                asked.append([key for length in (size - 1, size, size + 1) for read, same, side in
+                              ((text, first + 2, 0), (back, size - last, 1)) for key in unchanged(read, same, length, side)])
+                indexed.append([key for i, j in grams.values() for read, same, side in
+                                ((text, i + 2, 0), (back, size - j, 1)) if same < size for key in unchanged(read, same, size, side)])
             keys = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(highest, pa.int64()),
-                                              pa.array(asked, keys), pa.array(indexed, keys)], ["word", "n", "top", "asked", "indexed"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(asked, keys), pa.array(indexed, keys)],
+                                             ["word", "n", "asked", "indexed"])
 
     return run
 
@@ -141,15 +156,14 @@ def _keys(n: dict[str, int]):
 def near_words(words: DataFrame) -> DataFrame:
     """(a, n_a, b, n_b) for every two of ``words`` (word, n) that differ by one letter, from both sides.
 
-    Of two words, the one whose three rarest bigrams are rarer finds the other.
+    Of two words, the one whose three rarest bigrams are rarer is sure to find the other.
     """
-    grams = {r.gram: r.n for r in words.mapInArrow(_bigrams, "gram string, n long").groupBy("gram")
+    grams = {r.gram.encode("latin-1"): r.n for r in words.mapInArrow(_bigrams, "gram string, n long").groupBy("gram")
              .agg(F.sum("n").alias("n")).collect()}  # at most the square of the alphabet's 90 letters
-    keyed = stored(words.mapInArrow(_keys(grams), "word string, n long, top long, asked array<long>, indexed array<long>"), "word-keys")
-    asking, held = (keyed.select(F.explode(c).alias("key"), F.col("word").alias(w), F.col("n").alias(f"n_{w}"),
-                                 F.col("top").alias(f"top_{w}")) for c, w in (("asked", "a"), ("indexed", "b")))
-    met = asking.join(held, "key").where("a <> b and top_a <= top_b and abs(length(a) - length(b)) <= 1")
-    close = met.where(F.levenshtein("a", "b", 1) == 1).select("a", "n_a", "b", "n_b")
+    keyed = stored(words.mapInArrow(_keys(grams), "word string, n long, asked array<long>, indexed array<long>"), "word-keys")
+    asking, held = (keyed.select(F.explode(c).alias("key"), F.col("word").alias(w), F.col("n").alias(f"n_{w}"))
+                    for c, w in (("asked", "a"), ("indexed", "b")))
+    close = asking.join(held, "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).drop("key")
     return close.union(close.select("b", "n_b", "a", "n_a")).distinct()
 
 
