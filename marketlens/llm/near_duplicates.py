@@ -213,32 +213,35 @@ def _alike(a: str, b: str) -> Column:
             & (100 * shared >= SIMILAR * (both - shared)))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar; most others are told by their parities."""
-    marks = sets.select("node", (F.length("shingles") / 8).cast("long").alias("n"), "parity")
-    left, right = (marks.select(F.col("node").alias(x), F.struct("n", "parity").alias(f"of_{x}")) for x in "ab")
-    apart = sum(F.bit_count(F.col("of_a.parity")[i].bitwiseXOR(F.col("of_b.parity")[i])) for i in range(PARITY_WORDS))
-    close = pairs.distinct().join(left, "a").join(right, "b").where(
-        (100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("of_a.n") + F.col("of_b.n")))
-    return stored(confirmed(close.select("a", "b"), sets), "similar")
+def _parities_allow(a: Column, b: Column, both: Column) -> Column:
+    """False where two sets, of ``both`` shingles together, differ in too many slots to be similar."""
+    apart = sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_WORDS))
+    return (100 + SIMILAR) * apart <= (100 - SIMILAR) * both
+
+
+def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    return rows.select(F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b")).distinct()
 
 
 def link_classes(sets: DataFrame) -> DataFrame:
     """(node, root) of the sets that have links."""
+    marks = sets.select("node", (F.length("shingles") / 8).cast("long").alias("n"), "parity")
     members = stored(rarest_shingles(sets).select("bucket", F.struct("node", "n", "shared").alias("x")), "rarest-shingles")
     pivots = members.groupBy("bucket").agg(F.min_by("x", F.struct(-F.col("x.shared") / F.col("x.n"), "x.node")).alias("p"))
     against = members.join(pivots, "bucket").where("x.node <> p.node")
-    links = similar_pairs(against.where(_alike("p", "x")).select(
-        F.least("p.node", "x.node").alias("a"), F.greatest("p.node", "x.node").alias("b")), sets)
+    left, right = (marks.select(F.col("node").alias(x), F.struct("n", "parity").alias(f"of_{x}")) for x in "ab")
+    near = _pairs(against.where(_alike("p", "x")), "p", "x").join(left, "a").join(right, "b").where(
+        _parities_allow(F.col("of_a.parity"), F.col("of_b.parity"), F.col("of_a.n") + F.col("of_b.n")))
+    links = stored(confirmed(near.select("a", "b"), sets), "similar")
     roots = union_find(links)
-    labelled = stored(against.select("bucket", "x", F.col("x.node").alias("node")).join(roots, "node", "left")
-                             .select("bucket", "x", F.coalesce("root", "node").alias("root")), "unsettled")
-    apart = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left, right = (labelled.join(apart.select("bucket"), "bucket").select("bucket", F.col("x").alias(x), F.col("root").alias(f"{x}_root"))
-                   for x in "pq")
-    rest = similar_pairs(left.join(right, "bucket").where("p_root < q_root").where(_alike("p", "q")).select(
-        F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")), sets)
-    return union_find(links.union(rest))
+    labelled = stored(members.select("bucket", "x", F.col("x.node").alias("node")).join(roots, "node", "left")
+                             .select("bucket", "node", "x.n", "x.shared", F.coalesce("root", "node").alias("root")), "labelled")
+    apart = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    open_ = stored(labelled.join(apart, "bucket").join(marks.select("node", "parity"), "node"), "unsettled")
+    left, right = (open_.select("bucket", F.struct("node", "n", "shared", "parity", "root").alias(x)) for x in "pq")
+    rest = left.join(right, "bucket").where((F.col("p.root") < F.col("q.root")) & _alike("p", "q") & _parities_allow(
+        F.col("p.parity"), F.col("q.parity"), F.col("p.n") + F.col("q.n")))
+    return union_find(links.union(stored(confirmed(_pairs(rest, "p", "q"), sets), "similar")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
