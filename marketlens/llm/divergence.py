@@ -195,11 +195,13 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     """
     named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")],
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    counts = stored(named.mapInArrow(_count, "lang string, source string, term binary, n long, docs long")
-                         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
-    overall = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("d")).where(F.col("d") >= min_docs)
-    langs = overall.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n_lang").alias("lang_size"))
-    kept = counts.join(overall.drop("d"), ["lang", "term"]).drop("docs")
+    found = named.mapInArrow(_count, "lang string, source string, term binary, n long, docs long").repartition("lang", "term")
+    counts = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    same_term = Window.partitionBy("lang", "term")  # one row for each source; no further shuffle
+    kept = stored(counts.select("lang", "source", "term", "n", F.sum("n").over(same_term).alias("n_lang"),
+                                F.sum("docs").over(same_term).alias("docs")).where(F.col("docs") >= min_docs).drop("docs"), "term-counts")
+    langs = kept.groupBy("lang", "term").agg(F.first("n_lang").alias("n")).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("terms"), F.sum("n").alias("lang_size"))
     sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     number = F.row_number().over(Window.partitionBy("lang").orderBy("source")).cast("long") - 1
     none = F.lit(0).cast("long")
