@@ -4,9 +4,7 @@
   an update-mode aggregate refreshed every few seconds;
 * a running daily sector rollup over those current bars, kept by adding each
   changed bar's contribution (the old bar retracted, the new one added);
-* the merged price series, history under live bars, as a stored table;
-* the feed with redelivered copies removed, emitted as soon as a first copy
-  arrives.
+* the merged price series, history under live bars, as a stored table.
 
 No watermark is put on the trading ``Date``: the feed replays old bars at any
 time, so state is keyed by ticker-day and kept in RocksDB.
@@ -20,7 +18,6 @@ from pyspark.sql import functions as F
 from marketlens.operators.series import SERIES_COLUMNS, history_slice, keep_winner, live_slice
 from marketlens.plans import inputs
 from marketlens.plans.duckdb_sql import DECODED_MESSAGES_CTE, TYPED_BARS_CTE, merged_series_sql
-from marketlens.schemas import MESSAGE_SCHEMA
 from marketlens.session import work_dir
 from marketlens.sources.feed import dated_ticks, feed_stream, feed_table_stream
 from marketlens.streaming.sinks import VersionedTable, run_available, use_rocksdb_state
@@ -211,22 +208,6 @@ def live_sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_live_sector_daily(spark, out)
 
 
-def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Each message once, emitted when its first copy arrives (state keyed by seq)."""
-    return stream.dropDuplicates(["seq"])
-
-
-def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed table streamed through the dedup; each seq once, read back from the sink."""
-    out = work_dir(spark, "dedup")
-    writer = (dedup_stream(feed_table_stream(spark, data_dir))
-              .writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{out}/checkpoint")
-              .option("path", f"{out}/messages"))
-    run_available(writer, spark)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/messages")
-
-
 # DuckDB restatements of the final results, used to check the streams.
 LIVE_LATEST_BARS_SQL = f"""WITH {DECODED_MESSAGES_CTE}
 SELECT Ticker, Date, Open, High, Low, Close, Volume, seq, ingest_ts FROM current_live"""
@@ -241,9 +222,6 @@ SELECT Date AS Date_Only, CASE WHEN Sector = '' THEN NULL ELSE Sector END AS Sec
        avg(Close) AS Avg_Close_Price, CAST(sum(Volume) AS BIGINT) AS Total_Volume
 FROM current_live GROUP BY ALL"""
 
-DEDUP_REDELIVERED_MESSAGES_SQL = """SELECT seq, topic, shard, msg_offset, key, value, ingest_ts FROM bar_messages
-QUALIFY row_number() OVER (PARTITION BY seq) = 1"""
-
 
 def main(argv=None) -> None:
     """Command-line entry point: keep the current bars (and optionally the

@@ -4,7 +4,7 @@ import pytest
 
 from marketlens.operators.feed import current_live_bars
 from marketlens.plans.inputs import messages
-from marketlens.streaming import live, rates
+from marketlens.streaming import live, rates, redelivery
 from marketlens.streaming.ingest import restart_check
 from marketlens.session import work_dir
 
@@ -51,7 +51,7 @@ def test_heavy_tickers_cover_all_heavy_and_no_light(spark, data_root, name):
 
 
 def test_dedup_keeps_one_row_per_seq(spark, sf001):
-    out = live.dedup_redelivered_messages(spark, sf001)
+    out = redelivery.dedup_redelivered_messages(spark, sf001)
     assert out.count() == messages(spark, sf001).select("seq").distinct().count()
 
 
