@@ -8,8 +8,11 @@ passes on only the best peers of each ticker.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from marketlens.plans.series import daily_returns
 from marketlens.session import checkpoint_root
 
 BLOCK_TICKERS = 512
+BLOCK_CHANGES = 1 << 20
 STEPS_AT_ONCE = 1024
 PEERS = 5
 LEAST_DAYS = 250
@@ -37,25 +41,46 @@ def change_rows(series: DataFrame) -> DataFrame:
                 .select("Ticker", F.col("days.step").alias("steps"), F.col("days.ret").alias("changes")))
 
 
-def correlations(left: list, right: list) -> tuple[np.ndarray, np.ndarray]:
-    """Correlation and shared days of each ticker of ``left`` with each of ``right``, both lists of (steps, changes).
+@dataclass(frozen=True)
+class Changes:
+    """The changes of several tickers one after the other, ``sizes`` of them each; ``owner`` has each change's ticker."""
+
+    names: list[str]
+    sizes: np.ndarray
+    owner: np.ndarray
+    steps: np.ndarray
+    changes: np.ndarray
+
+
+def block_changes(table: pa.Table, block: int) -> Changes:
+    """The tickers of one block by name.  Changes stay in flat arrays, as an object for each would take several times the room."""
+    rows = table.filter(pc.equal(table.column("block"), block)).drop_columns("block").sort_by("Ticker").combine_chunks()
+    sizes = pc.list_value_length(rows.column("steps")).to_numpy().astype(np.int64)
+    steps, changes = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("steps", "changes"))
+    return Changes(rows.column("Ticker").to_pylist(), sizes, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), steps, changes)
+
+
+def correlations(left: Changes, right: Changes) -> tuple[np.ndarray, np.ndarray]:
+    """Correlation and shared days of each ticker of ``left`` with each of ``right``.
 
     NaN where the changes of either hardly vary.  Changes count from their ticker's median,
     which keeps the sums exact enough for tickers with a few wild days.
     """
     sides = []
-    for rows in (left, right):
-        owner = np.repeat(np.arange(len(rows)), [len(s) for s, _ in rows])
-        sides.append((len(rows), owner, np.concatenate([s for s, _ in rows]), np.concatenate([c - np.median(c) for _, c in rows])))
-    shared = np.intersect1d(sides[0][2], sides[1][2])
-    sums = np.zeros((6, len(left), len(right)))
+    for side in (left, right):
+        middle = [np.median(c) for c in np.split(side.changes, np.cumsum(side.sizes)[:-1])]
+        sides.append((len(side.sizes), side.owner, side.steps, side.changes - np.repeat(middle, side.sizes)))
+    shared = np.intersect1d(left.steps, right.steps)
+    sums = np.zeros((6, len(left.sizes), len(right.sizes)))
     for at in range(0, len(shared), STEPS_AT_ONCE):
         steps, dense = shared[at : at + STEPS_AT_ONCE], []
         for n, owner, step, change in sides:
-            place = np.minimum(np.searchsorted(steps, step), len(steps) - 1)
-            here = steps[place] == step
+            near = np.flatnonzero((step >= steps[0]) & (step <= steps[-1]))
+            place = np.searchsorted(steps, step[near])
+            here = steps[place] == step[near]
+            near, place = near[here], place[here]
             there, x = np.zeros((2, n, len(steps)))
-            there[owner[here], place[here]], x[owner[here], place[here]] = 1, change[here]
+            there[owner[near], place], x[owner[near], place] = 1, change[near]
             dense.append((there, x))
         (m, x), (k, y) = dense
         for total, (a, b) in zip(sums, ((m, k), (x, k), (m, y), (x * x, k), (m, y * y), (x, y)), strict=True):
@@ -70,17 +95,15 @@ def correlations(left: list, right: list) -> tuple[np.ndarray, np.ndarray]:
 def _best_in_tile(peers: int, least_days: int):
     def run(key: tuple[pa.Scalar, pa.Scalar], table: pa.Table) -> pa.Table:
         first, second = (k.as_py() for k in key)
-        rows = sorted(zip(*(table.column(c).to_pylist() for c in ("Ticker", "block", "steps", "changes")), strict=True),
-                      key=lambda r: r[0].encode())
-        sides = [[r for r in rows if r[1] == block] for block in (first, second)]
+        sides = [block_changes(table, block) for block in (first, second)]
         out: list[tuple] = []
-        if all(sides):
-            found, days = correlations(*([(np.array(s, np.int64), np.array(c)) for _, _, s, c in side] for side in sides))
+        if all(side.names for side in sides):
+            found, days = correlations(*sides)
             if first == second:  # each pair once, so that both sides read the same figure
                 found = np.triu(found, 1) + np.triu(found, 1).T
                 np.fill_diagonal(found, np.nan)
             found = np.where(days >= least_days, np.round(found, 6), np.nan)
-            names = [[r[0] for r in side] for side in sides]
+            names = [side.names for side in sides]
             ways = [(found, days, *names)] + ([(found.T, days.T, *names[::-1])] if first != second else [])
             for r, n, own, other in ways:
                 order = np.argsort(-r, axis=1, kind="stable")[:, :peers]  # NaN last, ties by name
@@ -96,7 +119,8 @@ def closest_peers(series: DataFrame, peers: int = PEERS, least_days: int = LEAST
     """For every ticker, the ``peers`` others whose daily changes correlate most with its own."""
     checkpoint_root(series.sparkSession)
     rows = change_rows(series).checkpoint(eager=True)
-    blocks = -(-rows.count() // block) or 1
+    tickers, changes = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("steps")), F.lit(0))).first()
+    blocks = max(-(-tickers // block), -(-changes // BLOCK_CHANGES), 1)  # a long calendar makes blocks of fewer tickers
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("Ticker"), F.lit(blocks)).cast("int"))
     other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     tiles = other.groupBy(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))

@@ -1,10 +1,14 @@
 """The move forecast beats plain guesses and never looks ahead; peers do not depend on how tickers are dealt."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.plans import inputs
-from marketlens.plans.co_movement import closest_peers
+from marketlens.plans.co_movement import _best_in_tile, closest_peers
 from marketlens.plans.forecast import daily_moves, forecast_moves
 
 from compare import same_rows
@@ -44,3 +48,18 @@ def test_peers_are_the_same_in_one_block_or_many(spark, sf001):
     whole, dealt = (closest_peers(series, block=n).collect() for n in (512, 3))
     assert len(whole) > 0
     assert same_rows([tuple(r) for r in whole], [tuple(r) for r in dealt]) is None
+
+
+def test_a_tile_of_tickers_holds_its_changes_in_flat_arrays():
+    tickers, days = 20, 20_000
+    starts = pa.array(np.arange(tickers + 1) * days, pa.int32())
+    steps = np.tile(np.arange(days), tickers)
+    table = pa.table({"Ticker": [f"T{i:02d}" for i in range(tickers)], "block": pa.array([i % 2 for i in range(tickers)], pa.int32()),
+                      "steps": pa.ListArray.from_arrays(starts, steps),
+                      "changes": pa.ListArray.from_arrays(starts, np.random.default_rng(3).normal(size=len(steps)))})  # invented
+    tracemalloc.start()
+    found = _best_in_tile(5, 250)((pa.scalar(0), pa.scalar(1)), table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 5 * tickers and set(found.column("days").to_pylist()) == {days}
+    assert peak < 48 * len(steps), f"{peak / len(steps):.0f} bytes a change"
